@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -20,6 +21,8 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return ("nan",) if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
