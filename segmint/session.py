@@ -16,6 +16,8 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that write tables need a shared folder; "
