@@ -123,7 +123,9 @@ means AS (
   FROM subscriber_kpis
 )"""
 
-_IMPUTED_CTE = _MEANS_CTE + """,
+def imputed_cte(source: str = "subscriber_kpis") -> str:
+    """Means over the extract, applied to the rows of `source`, as CTEs `means` and `imputed`."""
+    return _MEANS_CTE + f""",
 imputed AS (
   SELECT k.*,
          CASE WHEN k.avg_thp_dl_mbps IS NULL OR isnan(k.avg_thp_dl_mbps) THEN m.m_thp ELSE k.avg_thp_dl_mbps END AS i_thp,
@@ -131,9 +133,12 @@ imputed AS (
          coalesce(k.data_records_sum, m.f_rec) AS i_rec,
          coalesce(k.LTE_data_records_sum, m.f_lte) AS i_lte,
          coalesce(k.data_volume_sum, m.f_vol) AS i_vol
-  FROM subscriber_kpis k CROSS JOIN means m
+  FROM {source} k CROSS JOIN means m
 )"""
 
+
+_IMPUTED_CTE = imputed_cte()
+
 COLUMN_MEANS_SQL = "WITH" + _MEANS_CTE + """
 SELECT m_thp AS mean_avg_thp_dl_mbps, m_vol AS mean_data_volume_sum, m_calls AS mean_calls_sum,
        m_rec AS mean_data_records_sum, m_lte AS mean_LTE_data_records_sum FROM means
@@ -176,9 +181,11 @@ SELECT user_id, CASE WHEN kuendigung3_12 = 3 THEN 1 ELSE 0 END AS kuendigung3_12
        CASE WHEN kuendigung3_12 = 13 THEN 1 ELSE 0 END AS kuendigung3_12_13 FROM subscriber_kpis
 """
 
-# The prepared table, as a CTE named `prepared` (26 columns).
-PREPARED_CTE = _IMPUTED_CTE + ",\nprepared AS (\n  SELECT user_id, " + ", ".join(
-    f"{_filled_rate(c)} AS {c}" for c in spec.CEX_RATES) + """,
+def prepared_cte(source: str = "subscriber_kpis", extra: tuple[str, ...] = ()) -> str:
+    """The prepared rows of `source` (26 columns, then `extra`), as a CTE named `prepared`."""
+    carried = "".join(f", {c}" for c in extra)
+    return imputed_cte(source) + ",\nprepared AS (\n  SELECT user_id, " + ", ".join(
+        f"{_filled_rate(c)} AS {c}" for c in spec.CEX_RATES) + """,
          i_thp AS avg_thp_dl_mbps, i_calls AS calls_sum, i_rec AS data_records_sum,
          i_lte AS LTE_data_records_sum, CAST(i_vol AS DOUBLE) / 1073741824.0 AS data_volume_sum,
          CASE WHEN clv_agg = -1 THEN 1 ELSE clv_agg END AS clv_agg, magenta1, streaming_streamon,
@@ -187,10 +194,13 @@ PREPARED_CTE = _IMPUTED_CTE + ",\nprepared AS (\n  SELECT user_id, " + ", ".join
          coalesce(CAST(i_vol AS DOUBLE) / NULLIF(i_rec, 0), 0.0) / 1048576.0 AS data_sessions,
          coalesce(CAST(i_lte AS DOUBLE) / NULLIF(i_rec, 0), 0.0) AS lte_ratio,
          CASE WHEN kuendigung3_12 = 3 THEN 1 ELSE 0 END AS kuendigung3_12_3,
-         CASE WHEN kuendigung3_12 = 13 THEN 1 ELSE 0 END AS kuendigung3_12_13
+         CASE WHEN kuendigung3_12 = 13 THEN 1 ELSE 0 END AS kuendigung3_12_13""" + carried + """
   FROM imputed
 )"""
 
+
+PREPARED_CTE = prepared_cte()
+
 PREPARE_KPIS_SQL = "WITH" + PREPARED_CTE + "\nSELECT * FROM prepared"
 
 SELECTED_LIST = ", ".join(spec.SELECTED_COLUMNS)

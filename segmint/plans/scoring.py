@@ -113,3 +113,57 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return selected(kpis(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _z_sql(dim: spec.Dimension, scaling: str = "feature_scaling") -> list[str]:
+    out = []
+    for j, f in enumerate(dim.features):
+        cell = f"(SELECT {{}} FROM {scaling} WHERE dimension = '{dim.name}' AND position = {j} LIMIT 1)"
+        x = f"CAST({f} AS DOUBLE)"
+        logged = f"CASE WHEN {x} > -1 THEN ln({x} + 1) END"
+        v = f"CASE WHEN {cell.format('logged')} THEN {logged} ELSE {x} END"
+        out.append(f"((CASE WHEN ({v}) IS NULL OR isnan({v}) THEN 0.0 ELSE {v} END) - {cell.format('mean')})"
+                   f" / {cell.format('stddev')}")
+    return out
+
+
+def nearest_sql(dim: spec.Dimension, zs: list[str], centres: str = "segment_centres") -> str:
+    """Correlated subquery: the cluster of `centres` nearest to the vector `zs`, ties to the lowest."""
+    dist = " + ".join(f"({z} - c.centre[{j + 1}]) * ({z} - c.centre[{j + 1}])" for j, z in enumerate(zs))
+    return (f"(SELECT c.cluster FROM {centres} c WHERE c.dimension = '{dim.name}' "
+            f"ORDER BY {dist}, c.cluster LIMIT 1)")
+
+
+def score_sql(source: str = "subscriber_kpis", extra: tuple[str, ...] = ()) -> str:
+    """Rows of `source` with a key, prepared with the extract's means and labelled by the saved model."""
+    from segmint.plans.preparation import prepared_cte
+    zcols = ", ".join(f"{z} AS z_{d.name}_{j}" for d in spec.CLUSTERED_DIMENSIONS
+                      for j, z in enumerate(_z_sql(d)))
+    labels = ", ".join(
+        nearest_sql(d, [f"z_{d.name}_{j}" for j in range(len(d.features))]) + f" AS {d.label}"
+        for d in spec.CLUSTERED_DIMENSIONS)
+    keep = "".join(f"{c}, " for c in extra)
+    return ("WITH" + prepared_cte(source, extra) +
+            f",\nz AS (SELECT {keep}user_id, {zcols} FROM prepared WHERE user_id IS NOT NULL)\n"
+            f"SELECT {keep}user_id, {labels} FROM z")
+
+
+SCORE_SUBSCRIBERS_SQL = score_sql()
+
+
+def _migration_sql() -> str:
+    from segmint.plans.labelled import CURRENT_LABELS_CTE
+    scored = score_sql()
+    body = scored[len("WITH"):]
+    head, select = body.rsplit("\nSELECT ", 1)
+    pairs = " UNION ALL ".join(
+        f"SELECT '{d.name}' AS dimension, p.{d.label} AS previous_cluster, s.{d.label} AS current_cluster "
+        f"FROM scored s JOIN current p ON s.user_id = p.user_id" for d in spec.CLUSTERED_DIMENSIONS)
+    return ("WITH" + head + ",\nscored AS (SELECT " + select + ")," + CURRENT_LABELS_CTE +
+            f"\nSELECT dimension, previous_cluster, current_cluster, count(*) AS rows FROM ({pairs}) GROUP BY 1, 2, 3")
+
+
+SEGMENT_MIGRATION_SQL = _migration_sql()

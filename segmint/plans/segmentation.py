@@ -177,3 +177,22 @@ def segment_current_snapshot(spark: SparkSession, data_dir: str, out_dir: str |
     snapshot = merge_kpi_updates(spark, data_dir, posixpath.join(out_dir, "snapshot"))
     return segment(snapshot.drop("update_id"), posixpath.join(out_dir, "segmentation"),
                    SegmentationSettings("given_starts"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_EXTRACT = ", ".join(spec.EXTRACT_COLUMNS)
+
+MERGE_KPI_UPDATES_SQL = f"""
+WITH winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id
+                                 ORDER BY measured_at DESC, arrived_at DESC, update_id DESC) AS rn
+    FROM kpi_updates WHERE user_id IS NOT NULL) WHERE rn = 1
+)
+SELECT {_EXTRACT}, update_id FROM winners
+UNION ALL
+SELECT {", ".join("k." + c for c in spec.EXTRACT_COLUMNS)}, CAST(NULL AS BIGINT) AS update_id
+FROM subscriber_kpis k
+WHERE k.user_id IS NULL OR k.user_id NOT IN (SELECT user_id FROM winners)
+"""

@@ -185,3 +185,29 @@ def stream_merge_kpi_updates(spark: SparkSession, data_dir: str, out_dir: str |
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return read_snapshot(spark, root).select(*spec.EXTRACT_COLUMNS, "update_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _scored_updates_sql() -> str:
+    from segmint.plans.scoring import score_sql
+    distinct = "(SELECT DISTINCT ON (update_id) * FROM kpi_updates WHERE user_id IS NOT NULL ORDER BY update_id)"
+    inner = score_sql(distinct, ("update_id", "measured_at"))
+    labels = ", ".join(d.label for d in spec.CLUSTERED_DIMENSIONS)
+    return f"SELECT update_id, user_id, measured_at, {labels} FROM ({inner})"
+
+
+STREAM_SCORE_UPDATES_SQL = _scored_updates_sql()
+
+STREAM_SEGMENT_COUNTS_SQL = "SELECT day, dimension, cluster, count(*) AS updates FROM (" + " UNION ALL ".join(
+    f"SELECT CAST(timezone('UTC', measured_at) AS DATE) AS day, '{d.name}' AS dimension, {d.label} AS cluster "
+    f"FROM ({STREAM_SCORE_UPDATES_SQL})" for d in spec.CLUSTERED_DIMENSIONS) + ") GROUP BY 1, 2, 3"
+
+
+def _merge_sql() -> str:
+    from segmint.plans.segmentation import MERGE_KPI_UPDATES_SQL
+    return MERGE_KPI_UPDATES_SQL
+
+
+STREAM_MERGE_KPI_UPDATES_SQL = _merge_sql()
