@@ -1,8 +1,10 @@
-"""Vector arithmetic as column expressions.
+"""Nearest-centre expressions over feature columns.
 
 Feature vectors travel as plain double columns inside the jobs, so distances to
 a handful of centres compile into straight-line generated code. Centres are
-model-sized (k x d numbers) and enter plans as literals.
+model-sized (k x d numbers) and enter plans as literals. The expression is
+written as one SQL text and parsed once by Spark, which is much cheaper than
+assembling thousands of column objects one call at a time.
 """
 
 from __future__ import annotations
@@ -17,18 +19,27 @@ from pyspark.sql import functions as F
 MAX_CENTRE_VALUES = 100_000
 
 
-def squared_distance(xs: Sequence[Column], centre: Sequence[float]) -> Column:
-    """Sum over j of (x_j - c_j)^2."""
-    if len(xs) != len(centre):
-        raise ValueError(f"centre has {len(centre)} values, vector has {len(xs)}")
-    terms = [(x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(xs, centre)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
+def double_literal(v: float) -> str:
+    """A Spark SQL double literal that reads back as exactly `v`."""
+    return f"{float(v)!r}D"
 
 
-def nearest(xs: Sequence[Column], centres: Sequence[Sequence[float]],
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def squared_distance_sql(names: Sequence[str], centre: Sequence[float]) -> str:
+    """SQL text of the sum over j of (x_j - c_j)^2, added left to right."""
+    if len(names) != len(centre):
+        raise ValueError(f"centre has {len(centre)} values, vector has {len(names)}")
+    terms = []
+    for n, c in zip(names, centre):
+        diff = f"({_quoted(n)} - {double_literal(c)})"
+        terms.append(f"{diff} * {diff}")
+    return " + ".join(terms)
+
+
+def nearest(names: Sequence[str], centres: Sequence[Sequence[float]],
             ids: Sequence[int] | None = None) -> Column:
     """Struct (d, i) of the nearest centre: smallest squared distance, ties to the lowest id.
 
@@ -40,14 +51,5 @@ def nearest(xs: Sequence[Column], centres: Sequence[Sequence[float]],
     if len(centres) * len(centres[0]) > MAX_CENTRE_VALUES:
         raise ValueError("model too large to inline as literals")
     ids = list(range(len(centres))) if ids is None else list(ids)
-    cands = [F.struct(squared_distance(xs, c).alias("d"), F.lit(int(i)).alias("i"))
-             for c, i in zip(centres, ids)]
-    return cands[0] if len(cands) == 1 else F.least(*cands)
-
-
-def as_array(cols: Sequence[Column | str]) -> Column:
-    return F.array(*[F.col(c) if isinstance(c, str) else c for c in cols])
-
-
-def elements(array_col: str, n: int) -> list[Column]:
-    return [F.col(array_col).getItem(i) for i in range(n)]
+    cands = [f"named_struct('d', {squared_distance_sql(names, c)}, 'i', {int(i)})" for c, i in zip(centres, ids)]
+    return F.expr(cands[0] if len(cands) == 1 else "least(" + ", ".join(cands) + ")")

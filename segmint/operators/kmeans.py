@@ -21,6 +21,7 @@ step would cost more than the step itself on small inputs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,9 +33,13 @@ from pyspark.sql import functions as F
 from segmint import spec
 from segmint.functions.vectors import nearest
 from segmint.operators.features import to_ml_vector
+from segmint.sources.tables import spread
 
 Centres = list[list[float]]
 
+# Independent MLlib fits run side by side from this many driver threads.
+FIT_CONCURRENCY = 4
+
 # Rows fetched per probe when looking for the first k distinct vectors; past the
 # largest probe the search switches to a distributed distinct.
 _FIRST_PROBE = 256
@@ -58,20 +63,9 @@ class Model:
 # ---------------------------------------------------------------- labels, cost
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has fewer partitions.
-
-    Iterative fits scan their input many times; one cheap shuffle up front keeps
-    every core busy in every pass. Inputs that already have enough partitions
-    are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def label_column(features: Sequence[str], centres: Centres) -> F.Column:
     """Index of the nearest centre (ties to the lowest index), as int."""
-    return nearest([F.col(c) for c in features], centres).getField("i").cast("int")
+    return nearest(list(features), centres).getField("i").cast("int")
 
 
 def assign(df: DataFrame, features: Sequence[str], centres: Centres, out: str = "prediction") -> DataFrame:
@@ -240,9 +234,24 @@ def cost_sweep_given_starts(df: DataFrame, features: Sequence[str], lower: int,
     return list(zip(range(lower, upper + 1), costs(df, fitted)))
 
 
+def fit_mllib_many(df: DataFrame, specs: Sequence[tuple[str, Sequence[str], int]], seed: int = 1,
+                   concurrency: int = FIT_CONCURRENCY) -> list[Model]:
+    """Independent MLlib fits, submitted from a few driver threads at once.
+
+    Each fit is a sequence of small Spark jobs; running several side by side
+    keeps the executors busy between one fit's jobs. Results do not depend on
+    the concurrency.
+    """
+    def fit(item):
+        name, features, k = item
+        return Model(name, tuple(features), fit_mllib(df, features, k, seed))
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        return list(pool.map(fit, specs))
+
+
 def cost_sweep_mllib(df: DataFrame, features: Sequence[str], lower: int, upper: int,
                      seed: int = 1) -> list[tuple[int, float]]:
     """MLlib k-means for every k in [lower, upper]; costs from the returned centres, in one pass."""
-    models = [Model(str(k), tuple(features), fit_mllib(df, features, k, seed))
-              for k in range(lower, upper + 1)]
+    models = fit_mllib_many(df, [(str(k), features, k) for k in range(lower, upper + 1)], seed)
     return list(zip(range(lower, upper + 1), costs(df, models)))

@@ -43,9 +43,9 @@ class DimensionModel:
             out.append((v - F.lit(m)) / F.lit(s))
         return out
 
-    def label(self, xs: list[Column] | None = None) -> Column:
-        xs = self.z() if xs is None else xs
-        return nearest(xs, [list(c) for c in self.centres], self.clusters).getField("i").cast("int")
+    def label(self, names: list[str]) -> Column:
+        """Cluster of the nearest centre to the vector held in the named columns."""
+        return nearest(names, [list(c) for c in self.centres], self.clusters).getField("i").cast("int")
 
 
 def _bounded_collect(df: DataFrame, what: str):
@@ -84,8 +84,15 @@ def score(prepared_rows: DataFrame, models: dict[str, DimensionModel], keep: lis
           key: str = spec.KEY) -> DataFrame:
     """Label every keyed prepared row with the saved model of each clustered dimension."""
     keep = keep or [key]
-    labels = [models[d.name].label().alias(d.label) for d in spec.CLUSTERED_DIMENSIONS]
-    return prepared_rows.where(F.col(key).isNotNull()).select(*keep, *labels)
+    dims = [(d, models[d.name]) for d in spec.CLUSTERED_DIMENSIONS]
+    # z-scores get their own projection, so each is computed once per row and
+    # the distance terms reference a column instead of repeating the expression.
+    zs = {f"__z_{d.name}_{j}": z for d, m in dims for j, z in enumerate(m.z())}
+    standardized = prepared_rows.where(F.col(key).isNotNull()).select(
+        *keep, *[z.alias(name) for name, z in zs.items()])
+    labels = [m.label([f"__z_{d.name}_{j}" for j in range(len(m.features))]).alias(d.label)
+              for d, m in dims]
+    return standardized.select(*keep, *labels)
 
 
 def score_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

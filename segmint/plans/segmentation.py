@@ -83,8 +83,7 @@ def fit_dimensions(filled: DataFrame, settings: SegmentationSettings,
     try:
         dims = [(spec.dimension(name), k) for name, k in settings.k]
         if settings.fit == "mllib":
-            models = [km.Model(d.name, d.features, km.fit_mllib(rows, d.features, k, settings.seed))
-                      for d, k in dims]
+            models = km.fit_mllib_many(rows, [(d.name, d.features, k) for d, k in dims], settings.seed)
         else:
             models = km.fit_given_starts(rows, [(d.name, d.features, k) for d, k in dims], settings.steps, key)
     finally:
@@ -94,11 +93,13 @@ def fit_dimensions(filled: DataFrame, settings: SegmentationSettings,
 
 def label_in_place(rows: DataFrame, scaler: feat.Scaler, models: dict[str, km.Model]) -> DataFrame:
     """Append cluster_<dimension> to every row: the nearest centre of that dimension's model."""
-    labels = {}
-    for name, m in models.items():
-        labels[spec.dimension(name).label] = nearest(z_expressions(scaler, m.features), m.centres) \
-            .getField("i").cast("int")
-    return rows.withColumns(labels)
+    features = list(dict.fromkeys(f for m in models.values() for f in m.features))
+    z_names = {f: f"__z_{i}" for i, f in enumerate(features)}
+    # z-scores get their own projection, so the distance terms reference columns.
+    with_z = rows.withColumns({z_names[f]: z for f, z in zip(features, z_expressions(scaler, tuple(features)))})
+    labels = {spec.dimension(name).label: nearest([z_names[f] for f in m.features], m.centres)
+              .getField("i").cast("int") for name, m in models.items()}
+    return with_z.withColumns(labels).drop(*z_names.values())
 
 
 def segment(kpi_rows: DataFrame, out_dir: str, settings: SegmentationSettings = SegmentationSettings(),
