@@ -109,7 +109,8 @@ FILL_CONSTANT_SQL = "SELECT user_id, " + ", ".join(
 ) + " FROM subscriber_kpis"
 
 # Means over present values; integer totals are summed exactly.
-_MEANS_CTE = """
+def means_cte(source: str = "subscriber_kpis") -> str:
+    return f"""
 means AS (
   SELECT avg(CASE WHEN isnan(avg_thp_dl_mbps) THEN NULL ELSE avg_thp_dl_mbps END) AS m_thp,
          CAST(sum(data_volume_sum) AS DOUBLE) / count(data_volume_sum) AS m_vol,
@@ -120,12 +121,16 @@ means AS (
          CAST(trunc(CAST(sum(calls_sum) AS HUGEINT) / count(calls_sum)) AS BIGINT) AS f_calls,
          CAST(trunc(CAST(sum(data_records_sum) AS HUGEINT) / count(data_records_sum)) AS BIGINT) AS f_rec,
          CAST(trunc(CAST(sum(LTE_data_records_sum) AS HUGEINT) / count(LTE_data_records_sum)) AS BIGINT) AS f_lte
-  FROM subscriber_kpis
+  FROM {source}
 )"""
 
-def imputed_cte(source: str = "subscriber_kpis") -> str:
-    """Means over the extract, applied to the rows of `source`, as CTEs `means` and `imputed`."""
-    return _MEANS_CTE + f""",
+
+_MEANS_CTE = means_cte()
+
+
+def imputed_cte(source: str = "subscriber_kpis", means_source: str = "subscriber_kpis") -> str:
+    """Means over `means_source`, applied to the rows of `source`, as CTEs `means` and `imputed`."""
+    return means_cte(means_source) + f""",
 imputed AS (
   SELECT k.*,
          CASE WHEN k.avg_thp_dl_mbps IS NULL OR isnan(k.avg_thp_dl_mbps) THEN m.m_thp ELSE k.avg_thp_dl_mbps END AS i_thp,
@@ -181,10 +186,11 @@ SELECT user_id, CASE WHEN kuendigung3_12 = 3 THEN 1 ELSE 0 END AS kuendigung3_12
        CASE WHEN kuendigung3_12 = 13 THEN 1 ELSE 0 END AS kuendigung3_12_13 FROM subscriber_kpis
 """
 
-def prepared_cte(source: str = "subscriber_kpis", extra: tuple[str, ...] = ()) -> str:
+def prepared_cte(source: str = "subscriber_kpis", extra: tuple[str, ...] = (),
+                 means_source: str = "subscriber_kpis") -> str:
     """The prepared rows of `source` (26 columns, then `extra`), as a CTE named `prepared`."""
     carried = "".join(f", {c}" for c in extra)
-    return imputed_cte(source) + ",\nprepared AS (\n  SELECT user_id, " + ", ".join(
+    return imputed_cte(source, means_source) + ",\nprepared AS (\n  SELECT user_id, " + ", ".join(
         f"{_filled_rate(c)} AS {c}" for c in spec.CEX_RATES) + """,
          i_thp AS avg_thp_dl_mbps, i_calls AS calls_sum, i_rec AS data_records_sum,
          i_lte AS LTE_data_records_sum, CAST(i_vol AS DOUBLE) / 1073741824.0 AS data_volume_sum,

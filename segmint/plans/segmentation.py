@@ -184,16 +184,49 @@ def segment_current_snapshot(spark: SparkSession, data_dir: str, out_dir: str |
 
 _EXTRACT = ", ".join(spec.EXTRACT_COLUMNS)
 
-MERGE_KPI_UPDATES_SQL = f"""
-WITH winners AS (
+WINNERS_CTE = """
+winners AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id
                                  ORDER BY measured_at DESC, arrived_at DESC, update_id DESC) AS rn
     FROM kpi_updates WHERE user_id IS NOT NULL) WHERE rn = 1
-)
+)"""
+
+MERGED_SELECT = f"""
 SELECT {_EXTRACT}, update_id FROM winners
 UNION ALL
 SELECT {", ".join("k." + c for c in spec.EXTRACT_COLUMNS)}, CAST(NULL AS BIGINT) AS update_id
 FROM subscriber_kpis k
 WHERE k.user_id IS NULL OR k.user_id NOT IN (SELECT user_id FROM winners)
 """
+
+MERGE_KPI_UPDATES_SQL = "WITH" + WINNERS_CTE + MERGED_SELECT
+
+
+def seeded_segmentation_sql(source: str = "subscriber_kpis", preamble: str = "") -> str:
+    """The labelled table of the reproducible segmentation over `source`, as one query."""
+    from segmint.plans.clustering import GIVEN_START_STEPS, lloyd_ctes, nearest_label_sql
+    from segmint.plans.features import _logged_filled
+    from segmint.plans.preparation import prepared_cte
+    cols = ", ".join(spec.SELECTED_COLUMNS)
+    logged = ", ".join(f"{_logged_filled(f)} AS l_{f}" for f in spec.ALL_FEATURES)
+    zs = ", ".join(f"CASE WHEN coalesce(stddev_samp(l_{f}) OVER (), 0) = 0 THEN 0.0 "
+                   f"ELSE (l_{f} - avg(l_{f}) OVER ()) / stddev_samp(l_{f}) OVER () END AS z_{f}"
+                   for f in spec.ALL_FEATURES)
+    parts = [prepared_cte(source, means_source=source),
+             f"\nlogged AS (SELECT {cols}, {logged} FROM prepared WHERE user_id IS NOT NULL)",
+             f"\nzf AS MATERIALIZED (SELECT {cols}, {zs} FROM logged)"]
+    labels = []
+    for d in spec.CLUSTERED_DIMENSIONS:
+        zcols = [f"z_{f}" for f in d.features]
+        ctes, centres = lloyd_ctes("zf", "user_id", zcols, d.k, GIVEN_START_STEPS, f"g_{d.name}")
+        parts.append("\n" + ctes)
+        labels.append(f"{nearest_label_sql(zcols, centres)} AS {d.label}")
+    return ("WITH " + preamble + ",".join(parts) +
+            f"\nSELECT {', '.join('t.' + c for c in spec.SELECTED_COLUMNS)}, {', '.join(labels)} FROM zf t")
+
+
+SEGMENT_SUBSCRIBERS_SEEDED_SQL = seeded_segmentation_sql()
+
+SEGMENT_CURRENT_SNAPSHOT_SQL = seeded_segmentation_sql(
+    "snapshot", WINNERS_CTE.strip() + ",\nsnapshot AS MATERIALIZED (" + MERGED_SELECT + "),")
