@@ -6,7 +6,8 @@ holding all its values in one task does not scale, so the rank is found by
 narrowing a value range:
 
 1. `percentile_approx` (rank error <= n / accuracy) proposes two pivots around
-   the target rank inside the current range;
+   the target rank inside the current range; targets on the same column and
+   range share one sketch, so the first round builds one sketch per column;
 2. exact counts below and within the new range check that it still holds the
    target rank (otherwise the range keeps the side that does);
 3. once a range holds few values, or stops shrinking, its distinct values with
@@ -14,7 +15,8 @@ narrowing a value range:
 
 Each round is one aggregate over all columns and quantiles at once, and each
 round shrinks a range by a factor of about accuracy / 4, so a few rounds reach
-the exact answer at any size.
+the exact answer at any size (about four rounds for 10^12 values at the default
+accuracy). The caller persists the input when it is expensive to recompute.
 """
 
 from __future__ import annotations
@@ -52,10 +54,15 @@ class _Target:
 
 
 def exact_quantiles(values: DataFrame, columns: Sequence[str], qs: Sequence[float],
-                    accuracy: int = 10_000, max_candidates: int = 50_000,
-                    max_rounds: int = 12) -> dict[tuple[str, float], float | None]:
-    """Exact quantiles of double columns whose missing values are NULL."""
-    counts = values.agg(*[F.count(c).alias(c) for c in columns]).first()
+                    accuracy: int = 1_000, max_candidates: int = 50_000,
+                    max_rounds: int = 12, counts: dict[str, int] | None = None
+                    ) -> dict[tuple[str, float], float | None]:
+    """Exact quantiles of double columns whose missing values are NULL.
+
+    `counts` (present values per column) saves a pass when the caller has them.
+    """
+    if counts is None:
+        counts = values.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
     targets: list[_Target] = []
     out: dict[tuple[str, float], float | None] = {}
     for c in columns:
@@ -119,13 +126,26 @@ def _resolve(values: DataFrame, targets: list[_Target], limit: int | None) -> No
 def _narrow(values: DataFrame, targets: list[_Target], accuracy: int) -> None:
     """One round: approximate pivots around each target rank, then exact counts to check them."""
     margin = 2.0 / accuracy
-    aggs = []
+    sketches: dict[tuple, list[int]] = {}
     for i, t in enumerate(targets):
-        rel = (t.rank - t.below) / t.inside
-        lo_p, hi_p = max(0.0, rel - margin), min(1.0, rel + margin)
-        aggs.append(F.percentile_approx(F.when(t.in_range(t.column), F.col(t.column)), [lo_p, hi_p], accuracy)
-                    .alias(f"p{i}"))
-    pivots = values.agg(*aggs).first()
+        sketches.setdefault((t.column, t.lo, t.lo_inclusive, t.hi), []).append(i)
+    aggs, percentages = [], []
+    for j, members in enumerate(sketches.values()):
+        fractions = []
+        for i in members:
+            t = targets[i]
+            rel = (t.rank - t.below) / t.inside
+            fractions += [max(0.0, rel - margin), min(1.0, rel + margin)]
+        t = targets[members[0]]
+        aggs.append(F.percentile_approx(F.when(t.in_range(t.column), F.col(t.column)), fractions, accuracy)
+                    .alias(f"s{j}"))
+        percentages.append(members)
+    row = values.agg(*aggs).first()
+    pivots: dict[str, list | None] = {}
+    for j, members in enumerate(percentages):
+        got = row[f"s{j}"]
+        for n, i in enumerate(members):
+            pivots[f"p{i}"] = None if got is None else got[2 * n: 2 * n + 2]
     checks = []
     for i, t in enumerate(targets):
         p = pivots[f"p{i}"]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +63,20 @@ def summary_stats(df: DataFrame, columns: Sequence[str] | None = None, accuracy:
 def summary_stats_exact(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """As `summary_stats`, with exact quartiles: the smallest v with at least q n values <= v."""
     columns = list(columns or df.columns)
-    moments = df.agg(*_moment_aggs(df, columns))
     values = df.select(*[_present(df, c).cast("double").alias(c) for c in columns])
-    quartiles = exact_quantiles(values, columns, QUARTILES)
-    extra = [F.lit(quartiles[(c, q)]).cast("double").alias(f"{name}__{c}")
-             for c in columns for q, name in zip(QUARTILES, ("25%", "50%", "75%"))]
-    return _stack_statistics(moments.select("*", *extra), columns)
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        moments = values.agg(*_moment_aggs(values, columns)).first().asDict()
+        quartiles = exact_quantiles(values, columns, QUARTILES,
+                                    counts={c: moments[f"count__{c}"] for c in columns})
+    finally:
+        values.unpersist()
+    spark = df.sparkSession
+    one = spark.range(1).select(
+        *[F.lit(v).cast("double").alias(k) for k, v in moments.items()],
+        *[F.lit(quartiles[(c, q)]).cast("double").alias(f"{name}__{c}")
+          for c in columns for q, name in zip(QUARTILES, ("25%", "50%", "75%"))])
+    return _stack_statistics(one, columns)
 
 
 # ------------------------------------------------------------ labelled reports
