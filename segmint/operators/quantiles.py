@@ -11,7 +11,9 @@ narrowing a value range:
 2. exact counts below and within the new range check that it still holds the
    target rank (otherwise the range keeps the side that does);
 3. once a range holds few values, or stops shrinking, its distinct values with
-   their counts are collected (bounded) and the rank is read off exactly.
+   their counts are collected (bounded) and the rank is read off exactly;
+4. if the rounds run out, the remaining range is sorted (distributed) and the
+   value at the rank is taken, so nothing unbounded reaches the driver.
 
 Each round is one aggregate over all columns and quantiles at once, and each
 round shrinks a range by a factor of about accuracy / 4, so a few rounds reach
@@ -85,14 +87,25 @@ def exact_quantiles(values: DataFrame, columns: Sequence[str], qs: Sequence[floa
             break
         _narrow(values, active, accuracy)
     else:
-        _resolve(values, [t for t in targets if not t.done], None)
+        for t in targets:
+            if not t.done:
+                _select_by_sorting(values, t)
 
     for t in targets:
         out[(t.column, t.q)] = t.value
     return out
 
 
-def _resolve(values: DataFrame, targets: list[_Target], limit: int | None) -> None:
+def _select_by_sorting(values: DataFrame, t: _Target) -> None:
+    """Last resort when narrowing stalls: a distributed sort of the range, then the value at the rank."""
+    position = t.rank - t.below - 1
+    ranked = (values.where(t.in_range(t.column)).select(t.column).orderBy(t.column).rdd
+              .zipWithIndex().filter(lambda pair: pair[1] == position).map(lambda pair: pair[0][0]))
+    found = ranked.take(1)
+    t.value, t.done = (float(found[0]) if found else None), True
+
+
+def _resolve(values: DataFrame, targets: list[_Target], limit: int) -> None:
     """Collect the distinct values (with counts) in each target's range and read off the rank."""
     if not targets:
         return
@@ -101,15 +114,12 @@ def _resolve(values: DataFrame, targets: list[_Target], limit: int | None) -> No
     grouped = (values.select(F.explode(pairs).alias("p")).where(F.col("p").isNotNull())
                .select("p.t", "p.v").groupBy("t", "v").count())
     per_target: dict[int, list[tuple[float, int]]] = {}
-    if limit is None:
-        rows = grouped.collect()
-    else:
-        rows = grouped.limit(limit * len(targets) + 1).collect()
-        if len(rows) > limit * len(targets):
-            # Too many distinct values for a bounded collect: keep narrowing instead.
-            for t in targets:
-                t.stalled = False
-            return
+    rows = grouped.limit(limit * len(targets) + 1).collect()
+    if len(rows) > limit * len(targets):
+        # Too many distinct values for a bounded collect: keep narrowing instead.
+        for t in targets:
+            t.stalled = False
+        return
     for r in rows:
         per_target.setdefault(r["t"], []).append((r["v"], r["count"]))
     for i, t in enumerate(targets):

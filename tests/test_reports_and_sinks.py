@@ -37,6 +37,17 @@ def test_exact_quantiles_match_sorting(spark, seed):
         assert got[("b", q)] == _lower_quantile(present_b, q)
 
 
+@pytest.mark.parametrize("rounds", [0, 1])
+def test_exact_quantiles_when_rounds_run_out(spark, rounds):
+    # No round, or one round that cannot finish: the sorted range gives the exact value.
+    rng = np.random.default_rng(7)
+    a = rng.normal(size=3000)
+    df = spark.createDataFrame([(float(x),) for x in a] + [(None,)], "a double")
+    got = exact_quantiles(df, ["a"], [0.1, 0.5, 0.9], accuracy=10, max_candidates=5, max_rounds=rounds)
+    for q in (0.1, 0.5, 0.9):
+        assert got[("a", q)] == _lower_quantile(a, q)
+
+
 def test_exact_quantiles_of_empty_column(spark):
     df = spark.createDataFrame([(None,), (None,)], "a double")
     assert exact_quantiles(df, ["a"], [0.5]) == {("a", 0.5): None}
