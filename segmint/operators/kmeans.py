@@ -186,25 +186,41 @@ def costs(df: DataFrame, models: Sequence[Model]) -> list[float]:
     return total
 
 
-def lloyd(df: DataFrame, models: Sequence[Model], steps: int) -> list[Model]:
+def lloyd(df: DataFrame, models: Sequence[Model], steps: int,
+          trace: list[list[float]] | None = None) -> list[Model]:
     """Run `steps` Lloyd steps on every model at once; return the moved models.
 
     A step assigns each row to its nearest centre (ties to the lowest index) and
     moves each centre to the mean of its rows; a centre without rows stays. The
     loop ends early once no centre moves, which leaves the result unchanged.
     `df` should be persisted by the caller: it is scanned once per step.
+
+    With `trace`, the cost of every model's centres after 0, 1, ..., `steps`
+    steps is appended to it (one list per step). The assignment pass of a step
+    already yields the cost of the centres it starts from, so only the final
+    centres need one more pass.
     """
     current = [Model(m.name, tuple(m.features), [list(c) for c in m.centres]) for m in models]
-    for _ in range(steps):
+    for done in range(steps):
         moved = False
-        for r in cluster_stats(df, current):
+        stats = cluster_stats(df, current)
+        if trace is not None:
+            step_cost = [0.0] * len(current)
+            for r in stats:
+                step_cost[r["m"]] += r["cost"]
+            trace.append(step_cost)
+        for r in stats:
             m = current[r["m"]]
             new = [r[f"s{j}"] / r["n"] for j in range(len(m.features))]
             if new != m.centres[r["c"]]:
                 m.centres[r["c"]] = new
                 moved = True
         if not moved:
-            break
+            if trace is not None:
+                trace.extend([list(trace[-1]) for _ in range(steps - done)])
+            return current
+    if trace is not None:
+        trace.append(costs(df, current))
     return current
 
 

@@ -80,6 +80,22 @@ def test_given_starts_match_brute_force(spark):
     assert km.costs(df, [model])[0] == pytest.approx(want_cost)
 
 
+@pytest.mark.parametrize("steps", [0, 1, 5, 40])
+def test_lloyd_trace_gives_the_cost_after_every_step(spark, steps):
+    rng = np.random.default_rng(11)
+    x = np.round(rng.normal(size=(300, 2)) * 2, 1)
+    keys = rng.integers(0, 100, size=300)  # repeated keys, made up for the test
+    df = spark.createDataFrame([(int(k), *map(float, v)) for k, v in zip(keys, x)],
+                               "user_id bigint, a double, b double").repartition(3)
+    trace = []
+    start = km.given_start_models(df, [("m", ("a", "b"), 5)])
+    km.lloyd(df, start, steps, trace=trace)
+    assert len(trace) == steps + 1
+    for done, (cost,) in enumerate(trace):
+        assert cost == pytest.approx(_numpy_lloyd(x, keys, 5, done)[2])
+    assert all(b <= a + 1e-9 for (a,), (b,) in zip(trace, trace[1:]))
+
+
 def test_sweep_shares_passes_and_matches_single_fits(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 2))
