@@ -143,8 +143,9 @@ def indicator_flags(df: DataFrame, column: str = spec.CANCELLATION_COLUMN,
 # ------------------------------------------------------------ composite
 
 
-def prepare_kpis(kpis: DataFrame, state: ImputationMeans | None = None) -> DataFrame:
-    """The full preparation: 21 raw columns in, 26 prepared columns out.
+def prepare_kpis(kpis: DataFrame, state: ImputationMeans | None = None,
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """The full preparation: 21 raw columns in, 26 prepared columns out (then `carry`, unchanged).
 
     Order matters: ratios see imputed values and the volume in bytes; rates are
     rescaled after their fill. `state` defaults to means fitted on `kpis` itself.
@@ -160,7 +161,7 @@ def prepare_kpis(kpis: DataFrame, state: ImputationMeans | None = None) -> DataF
             .transform(rescale)
             .transform(convert_units)
             .transform(indicator_flags)
-            .select(*spec.PREPARED_COLUMNS))
+            .select(*spec.PREPARED_COLUMNS, *carry))
 
 
 def select_features(prepared: DataFrame, columns: Sequence[str] = spec.SELECTED_COLUMNS) -> DataFrame:

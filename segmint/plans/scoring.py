@@ -18,8 +18,9 @@ from segmint.functions.columns import ln1p, zero_if_missing
 from segmint.functions.vectors import nearest
 from segmint.operators import prepare as prep
 from segmint.operators.labels import current_labels, skew_safe_join
+from segmint.operators.updates import merge_updates
 from segmint.plans.common import kpis, selected
-from segmint.sources.tables import read_table
+from segmint.sources.tables import read_table, spread
 
 # Largest saved model accepted for inlining (rows of either model table).
 MAX_MODEL_ROWS = 10_000
@@ -101,6 +102,20 @@ def score_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(prep.prepare_kpis(rows), read_model(spark, data_dir))
 
 
+def score_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved-model segments of the current KPI snapshot: the extract with the update feed applied.
+
+    The snapshot is prepared with its own imputation means, as the monthly cycle
+    on corrected data does, and labelled without refitting. `update_id` names the
+    update that replaced a subscriber's rows (NULL where the extract row stands),
+    so corrected rows can be compared with the labels of the uncorrected extract.
+    """
+    snapshot = merge_updates(read_table(spark, data_dir, "subscriber_kpis"),
+                             read_table(spark, data_dir, "kpi_updates"))
+    prepared_rows = prep.prepare_kpis(spread(snapshot), carry=["update_id"])
+    return score(prepared_rows, read_model(spark, data_dir), keep=[spec.KEY, "update_id"])
+
+
 def migration(previous: DataFrame, current: DataFrame, key: str = spec.KEY) -> DataFrame:
     """(dimension, previous_cluster, current_cluster, rows) over rows with a previous label row."""
     prev = previous.select(key, *[F.col(d.label).alias(f"prev_{d.label}") for d in spec.CLUSTERED_DIMENSIONS])
@@ -144,8 +159,12 @@ def nearest_sql(dim: spec.Dimension, zs: list[str], centres: str = "segment_cent
             f"ORDER BY {dist}, c.cluster LIMIT 1)")
 
 
-def score_sql(source: str = "subscriber_kpis", extra: tuple[str, ...] = ()) -> str:
-    """Rows of `source` with a key, prepared with the extract's means and labelled by the saved model."""
+def score_sql(source: str = "subscriber_kpis", extra: tuple[str, ...] = (), preamble: str = "",
+              means_source: str = "subscriber_kpis") -> str:
+    """Rows of `source` with a key, prepared with the means of `means_source`, labelled by the saved model.
+
+    `preamble` holds CTEs (each followed by a comma) that define `source`.
+    """
     from segmint.plans.preparation import prepared_cte
     zcols = ", ".join(f"{z} AS z_{d.name}_{j}" for d in spec.CLUSTERED_DIMENSIONS
                       for j, z in enumerate(_z_sql(d)))
@@ -153,7 +172,7 @@ def score_sql(source: str = "subscriber_kpis", extra: tuple[str, ...] = ()) -> s
         nearest_sql(d, [f"z_{d.name}_{j}" for j in range(len(d.features))]) + f" AS {d.label}"
         for d in spec.CLUSTERED_DIMENSIONS)
     keep = "".join(f"{c}, " for c in extra)
-    return ("WITH" + prepared_cte(source, extra) +
+    return ("WITH " + preamble + prepared_cte(source, extra, means_source=means_source) +
             f",\nz AS (SELECT {keep}user_id, {zcols} FROM prepared WHERE user_id IS NOT NULL)\n"
             f"SELECT {keep}user_id, {labels} FROM z")
 
@@ -161,6 +180,17 @@ def score_sql(source: str = "subscriber_kpis", extra: tuple[str, ...] = ()) -> s
 SCORE_SUBSCRIBERS_SQL = score_sql()
 
 
+def _snapshot_score_sql() -> str:
+    from segmint.plans.segmentation import MERGED_SELECT, WINNERS_CTE
+    labels = ", ".join(d.label for d in spec.CLUSTERED_DIMENSIONS)
+    scored = score_sql("snapshot", ("update_id",),
+                       WINNERS_CTE.strip() + ",\nsnapshot AS MATERIALIZED (" + MERGED_SELECT + "),", "snapshot")
+    return f"SELECT user_id, update_id, {labels} FROM ({scored})"
+
+
+SCORE_CURRENT_SNAPSHOT_SQL = _snapshot_score_sql()
+
+
 def _migration_sql() -> str:
     from segmint.plans.labelled import CURRENT_LABELS_CTE
     scored = score_sql()
