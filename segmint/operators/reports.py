@@ -162,3 +162,41 @@ def profiles_to_long(reports: Sequence[tuple[spec.Dimension, DataFrame]]) -> Dat
 
 def is_numeric_report_column(df: DataFrame, c: str) -> bool:
     return is_floating(df.schema[c].dataType)
+
+
+def profile_drift(rows: DataFrame, earlier: Sequence[str], current: Sequence[str],
+                  dimensions: Sequence[spec.Dimension] = spec.CLUSTERED_DIMENSIONS) -> DataFrame:
+    """How each segment's profile moved between two labellings of the same rows.
+
+    `earlier` and `current` name one label column per dimension. Output, per
+    (dimension, cluster, measure) seen under either labelling: the mean of the
+    measure and the segment size under each, and the change of the mean.
+    A segment missing from one labelling has size 0 and NULL mean there.
+
+    One scan: every row is counted once per dimension and labelling, and one
+    aggregate per (dimension, cluster) with conditional means gives both
+    profiles, so no join of the two reports is needed.
+    """
+    measures = list(dict.fromkeys(c for d in dimensions for c in d.profile))
+    keyed = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.lit(run).alias("run"), F.col(col).alias("cluster"))
+                      for d, e, c in zip(dimensions, earlier, current)
+                      for run, col in (("earlier", e), ("current", c))])
+    is_earlier = F.col("run") == "earlier"
+    per_segment = (rows.select(F.inline(keyed), *[_present(rows, c).cast("double").alias(c) for c in measures])
+                   .where(F.col("cluster").isNotNull())
+                   .groupBy("dimension", "cluster")
+                   .agg(*[F.avg(F.when(is_earlier, F.col(c))).alias(f"e__{c}") for c in measures],
+                        *[F.avg(F.when(~is_earlier, F.col(c))).alias(f"c__{c}") for c in measures],
+                        F.count(F.when(is_earlier, 1)).alias("earlier_count"),
+                        F.count(F.when(~is_earlier, 1)).alias("current_count")))
+    entries = [F.when(F.col("dimension") == d.name,
+                      F.struct(F.lit(c).alias("measure"), F.col(f"e__{c}").alias("earlier_value"),
+                               F.col(f"c__{c}").alias("current_value")))
+               for d in dimensions for c in d.profile]
+    return (per_segment
+            .select("dimension", "cluster", "earlier_count", "current_count", F.explode(F.array(*entries)).alias("e"))
+            .where(F.col("e").isNotNull())
+            .select("dimension", "cluster", F.col("e.measure").alias("measure"),
+                    F.col("e.earlier_value").alias("earlier_value"), F.col("e.current_value").alias("current_value"),
+                    (F.col("e.current_value") - F.col("e.earlier_value")).alias("change"),
+                    "earlier_count", "current_count"))

@@ -17,6 +17,7 @@ from segmint import spec
 from segmint.functions.columns import ln1p, zero_if_missing
 from segmint.functions.vectors import nearest
 from segmint.operators import prepare as prep
+from segmint.operators import reports
 from segmint.operators.labels import current_labels, skew_safe_join
 from segmint.operators.updates import merge_updates
 from segmint.plans.common import kpis, selected
@@ -133,6 +134,23 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration(previous, score_subscribers(spark, data_dir))
 
 
+def segment_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How segment profiles move from the kept run's labels to the saved model's labels.
+
+    Rows are the selected, prepared rows of the extract with a key. The earlier
+    labelling is the latest kept label row of each subscriber (rows without one
+    are unlabelled there); the current one is the saved model. Per dimension,
+    segment and profile column: both means, the change and both segment sizes.
+    """
+    stored = current_labels(read_table(spark, data_dir, "segment_labels")).select(
+        spec.KEY, *[F.col(d.label).alias(f"earlier_{d.label}") for d in spec.CLUSTERED_DIMENSIONS])
+    rows = selected(kpis(spark, data_dir)).where(F.col(spec.KEY).isNotNull())
+    both = skew_safe_join(rows, stored, spec.KEY, "left")
+    scored = score(both, read_model(spark, data_dir), keep=both.columns)
+    return reports.profile_drift(scored, [f"earlier_{d.label}" for d in spec.CLUSTERED_DIMENSIONS],
+                                 [d.label for d in spec.CLUSTERED_DIMENSIONS])
+
+
 def selected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return selected(kpis(spark, data_dir))
 
@@ -204,3 +222,34 @@ def _migration_sql() -> str:
 
 
 SEGMENT_MIGRATION_SQL = _migration_sql()
+
+
+def _drift_sql() -> str:
+    from segmint.plans.labelled import CURRENT_LABELS_CTE, _avg_sql
+    from segmint.plans.preparation import prepared_cte
+    dims = spec.CLUSTERED_DIMENSIONS
+    cols = ", ".join("p." + c for c in spec.SELECTED_COLUMNS)
+    earlier = ", ".join(f"c.{d.label} AS earlier_{d.label}" for d in dims)
+    zcols = ", ".join(f"{z} AS z_{d.name}_{j}" for d in dims for j, z in enumerate(_z_sql(d)))
+    labels = ", ".join(nearest_sql(d, [f"z_{d.name}_{j}" for j in range(len(d.features))]) + f" AS {d.label}"
+                       for d in dims)
+    parts = [f"SELECT '{d.name}' AS dimension, {col} AS cluster, '{c}' AS measure, '{run}' AS run, "
+             f"{_avg_sql(c)} AS value, count(*) AS n FROM scored WHERE {col} IS NOT NULL GROUP BY 2"
+             for d in dims for c in d.profile
+             for run, col in (("earlier", f"earlier_{d.label}"), ("current", d.label))]
+    return ("WITH" + prepared_cte() + "," + CURRENT_LABELS_CTE + f""",
+paired AS (SELECT {cols}, {earlier} FROM prepared p LEFT JOIN current c ON p.user_id = c.user_id
+         WHERE p.user_id IS NOT NULL),
+zt AS (SELECT *, {zcols} FROM paired),
+scored AS MATERIALIZED (SELECT *, {labels} FROM zt),
+prof AS (""" + "\nUNION ALL\n".join(parts) + """)
+SELECT coalesce(e.dimension, c.dimension) AS dimension, coalesce(e.cluster, c.cluster) AS cluster,
+       coalesce(e.measure, c.measure) AS measure, e.value AS earlier_value, c.value AS current_value,
+       c.value - e.value AS change, CAST(coalesce(e.n, 0) AS BIGINT) AS earlier_count,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS current_count
+FROM (SELECT * FROM prof WHERE run = 'earlier') e
+FULL OUTER JOIN (SELECT * FROM prof WHERE run = 'current') c
+  ON e.dimension = c.dimension AND e.cluster = c.cluster AND e.measure = c.measure""")
+
+
+SEGMENT_PROFILE_DRIFT_SQL = _drift_sql()
