@@ -118,26 +118,42 @@ def cluster_profile(labelled: DataFrame, dim: spec.Dimension) -> DataFrame:
             .orderBy(dim.label))
 
 
-def long_profiles(labelled: DataFrame, dimensions: Sequence[spec.Dimension] = spec.CLUSTERED_DIMENSIONS) -> DataFrame:
-    """All profiles in one long table: (dimension, cluster, measure, value, count).
+def segment_aggregates(labelled: DataFrame,
+                       dimensions: Sequence[spec.Dimension] = spec.CLUSTERED_DIMENSIONS) -> DataFrame:
+    """(dimension, cluster, avg_<column>..., count) for every labelled segment of every dimension.
 
-    One scan: every row is counted once per dimension under its label, with the
-    union of the profile columns, and one aggregate gives every segment's means;
-    each dimension then keeps only its own measures.
+    One scan: every row is counted once per dimension under its label (NULL
+    labels left out), with the union of the profile columns, and one aggregate
+    gives every segment's means. At most the sum of the k values in rows.
     """
     measures = list(dict.fromkeys(c for d in dimensions for c in d.profile))
     keyed = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.col(d.label).alias("cluster"))
                       for d in dimensions])
-    per_segment = (labelled.select(F.inline(keyed), *[_present(labelled, c).alias(c) for c in measures])
-                   .where(F.col("cluster").isNotNull())
-                   .groupBy("dimension", "cluster")
-                   .agg(*[F.avg(c).alias(c) for c in measures], F.count(F.lit(1)).alias("count")))
+    return (labelled.select(F.inline(keyed), *[_present(labelled, c).alias(c) for c in measures])
+            .where(F.col("cluster").isNotNull())
+            .groupBy("dimension", "cluster")
+            .agg(*[F.avg(c).alias(f"avg_{c}") for c in measures], F.count(F.lit(1)).alias("count")))
+
+
+def profile_from_segments(per_segment: DataFrame, dim: spec.Dimension) -> DataFrame:
+    """The `cluster_profile` report of one dimension, cut from `segment_aggregates`."""
+    return (per_segment.where(F.col("dimension") == dim.name)
+            .select(F.col("cluster").alias(dim.label), *[f"avg_{c}" for c in dim.profile], "count")
+            .orderBy(dim.label))
+
+
+def long_profiles(labelled: DataFrame, dimensions: Sequence[spec.Dimension] = spec.CLUSTERED_DIMENSIONS) -> DataFrame:
+    """All profiles in one long table: (dimension, cluster, measure, value, count).
+
+    One scan and one aggregate (`segment_aggregates`); each dimension then keeps
+    only its own measures.
+    """
     entries = []
     for d in dimensions:
         for c in d.profile:
             entries.append(F.when(F.col("dimension") == d.name,
-                                  F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))))
-    return (per_segment
+                                  F.struct(F.lit(c).alias("measure"), F.col(f"avg_{c}").cast("double").alias("value"))))
+    return (segment_aggregates(labelled, dimensions)
             .select("dimension", "cluster", "count", F.explode(F.array(*entries)).alias("e"))
             .where(F.col("e").isNotNull())
             .select("dimension", "cluster", F.col("e.measure").alias("measure"),

@@ -13,7 +13,7 @@ Plan shape, for large inputs:
 * fits read a persisted copy of only the key and 12 features;
 * the reports are aggregates over the written labelled table, so the k-means
   assignment is computed once and a lost executor recomputes from files, not
-  from the fits;
+  from the fits; the profiles of all dimensions share one scan and aggregate;
 * every output is written with overwrite, so a re-run after a stop leaves each
   output complete exactly once.
 """
@@ -124,9 +124,14 @@ def segment(kpi_rows: DataFrame, out_dir: str, settings: SegmentationSettings =
     sinks.write_table(labelled, table)
     written = labelled.sparkSession.read.parquet(table)
 
-    for name in models:
-        dim = spec.dimension(name)
-        sinks.write_report(reports.cluster_profile(written, dim), posixpath.join(out_dir, f"profile_{name}"), fmt)
+    # The profiles of all dimensions come from one scan of the labelled table.
+    per_segment = reports.segment_aggregates(written, [spec.dimension(n) for n in models]).persist()
+    try:
+        for name in models:
+            sinks.write_report(reports.profile_from_segments(per_segment, spec.dimension(name)),
+                               posixpath.join(out_dir, f"profile_{name}"), fmt)
+    finally:
+        per_segment.unpersist()
     if {"cpx", "usage"} <= set(models):
         sinks.write_report(reports.cross_counts(written), posixpath.join(out_dir, "cross_counts"), fmt)
     return written

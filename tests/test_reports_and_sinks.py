@@ -136,3 +136,18 @@ def test_bad_format_and_mode_rejected():
         sinks.check_format("xlsx")
     with pytest.raises(ValueError):
         sinks.check_mode("merge")
+
+
+def test_profiles_cut_from_one_aggregate_equal_single_reports(spark):
+    from compare import _norm
+    from conftest import data_root
+    from segmint.operators import reports
+    rows = labelled.attach_labels(spark, os.path.join(data_root(), "odd"))
+    per_segment = reports.segment_aggregates(rows)
+    for dim in spec.CLUSTERED_DIMENSIONS:
+        cut = reports.profile_from_segments(per_segment, dim)
+        alone = reports.cluster_profile(rows, dim)
+        assert cut.columns == alone.columns and cut.schema == alone.schema
+        got = [tuple(_norm(v) for v in r) for r in cut.collect()]
+        want = [tuple(_norm(v) for v in r) for r in alone.collect()]
+        assert got == want
