@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
+from compare import _norm, assert_same_rows
 from segmint import spec
 from segmint.operators import kmeans as km
 from segmint.plans import clustering, features, preparation, scoring, segmentation
@@ -147,3 +147,43 @@ def test_scoring_plan_has_no_join_or_python(spark, small_dir):
     plan = scoring.score_subscribers(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Python" not in plan
     assert "ReadSchema" in plan and "kek_4" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def _feed_in_parts(small_dir: str, parts: int) -> str:
+    """A copy of the tables whose update feed is a folder of `parts` files in arrival order.
+
+    Rows are split by arrival, and every part's file is written after the one
+    before it, so each micro-batch sees later arrivals than the last; copies of a
+    message may land in different parts.
+    """
+    import shutil
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    folder = _fresh()
+    for name in ("subscriber_kpis", "feature_scaling", "segment_centres", "segment_labels"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), folder)
+    feed = pq.read_table(os.path.join(small_dir, "kpi_updates.parquet"))
+    feed = feed.take(pc.sort_indices(feed, [("arrived_at", "ascending"), ("update_id", "ascending")]))
+    target = os.path.join(folder, "kpi_updates.parquet")
+    os.mkdir(target)
+    step = -(-feed.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(feed.slice(i * step, step), os.path.join(target, f"part-{i:05d}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_merge_over_several_batches_equals_batch_merge(spark, scale):
+    from conftest import data_root
+    data_dir = _feed_in_parts(os.path.join(data_root(), scale), 4)
+    out = _fresh()
+    streamed = streams.stream_merge_kpi_updates(spark, data_dir, out)
+    assert len(os.listdir(os.path.join(out, "versions"))) == 5  # the extract, then one per micro-batch
+    batch = segmentation.merge_kpi_updates(spark, data_dir, _fresh())
+
+    def rows(df):
+        return sorted((tuple(_norm(v) for v in r) for r in df.select(*streamed.columns).collect()), key=repr)
+
+    assert rows(streamed) == rows(batch)
