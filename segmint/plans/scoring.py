@@ -19,8 +19,8 @@ from segmint.functions.vectors import nearest
 from segmint.operators import prepare as prep
 from segmint.operators import reports
 from segmint.operators.labels import current_labels, skew_safe_join
-from segmint.operators.updates import merge_updates
 from segmint.plans.common import kpis, selected
+from segmint.session import job_dir
 from segmint.sources.tables import read_table, spread
 
 # Largest saved model accepted for inlining (rows of either model table).
@@ -103,16 +103,18 @@ def score_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(prep.prepare_kpis(rows), read_model(spark, data_dir))
 
 
-def score_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_current_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Saved-model segments of the current KPI snapshot: the extract with the update feed applied.
 
     The snapshot is prepared with its own imputation means, as the monthly cycle
     on corrected data does, and labelled without refitting. `update_id` names the
     update that replaced a subscriber's rows (NULL where the extract row stands),
     so corrected rows can be compared with the labels of the uncorrected extract.
+    The snapshot is written to `out_dir` (under the shared folder by default)
+    first, so the merge runs once although the means and the labels both read it.
     """
-    snapshot = merge_updates(read_table(spark, data_dir, "subscriber_kpis"),
-                             read_table(spark, data_dir, "kpi_updates"))
+    from segmint.plans.segmentation import merge_kpi_updates
+    snapshot = merge_kpi_updates(spark, data_dir, out_dir or job_dir(spark, "scoring", "current_snapshot"))
     prepared_rows = prep.prepare_kpis(spread(snapshot), carry=["update_id"])
     return score(prepared_rows, read_model(spark, data_dir), keep=[spec.KEY, "update_id"])
 
