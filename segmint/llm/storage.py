@@ -31,5 +31,5 @@ def extended(df: DataFrame, **types: str) -> StructType:
     """The schema of `df` with further columns."""
     schema = StructType(list(df.schema.fields))
     for name, kind in types.items():
-        schema.add(name, kind)
+        schema.add(name, StructType.fromDDL(f"value {kind}")["value"].dataType)
     return schema
