@@ -39,14 +39,14 @@ def split_words(text: Column) -> Column:
 
 
 def shingles(texts: DataFrame, key: str, sizes: list[int]) -> DataFrame:
-    """Rows (key, at, hash): every run of words of each length in `sizes`, from place 1."""
+    """Rows (key, at, size, hash): every run of words of each length in `sizes`, from place 1."""
     def runs(size: int) -> Column:
         starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - size + 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i, F.lit(size))).alias("hash")))
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.lit(size).alias("size"), F.xxhash64(F.slice("words", i, F.lit(size))).alias("hash")))
 
     # The words are a column of their own: inside the function above they would be split anew for each run.
     held = texts.select(key, split_words(F.col("text")).alias("words"))
-    return held.select(key, F.explode(F.concat(*map(runs, sizes))).alias("s")).select(key, "s.at", "s.hash")
+    return held.select(key, F.explode(F.concat(*map(runs, sizes))).alias("s")).select(key, "s.at", "s.size", "s.hash")
 
 
 def fingerprint(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -88,17 +88,17 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
     for more in per_size[1:]:
         parts = parts.unionByName(more)
     parts = stored(parts, "benchmark-shingles")
-    lengths = parts.groupBy("item").agg(F.count(F.lit(1)).alias("length"))
+    lengths = parts.groupBy("item", "size").agg(F.count(F.lit(1)).alias("length"))
 
     texts = documents.where("text is not null").select(text_key().alias("text_key"), "text")
-    lined_up = shingles(texts, "text_key", sizes).join(sized(parts.withColumnRenamed("at", "item_at")), "hash")
+    lined_up = shingles(texts, "text_key", sizes).join(sized(parts.withColumnRenamed("at", "item_at")), ["hash", "size"])
     windows = stored(lined_up.select("text_key", "item", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start")).distinct()
                      .join(lengths, "item"), "benchmark-windows")
 
     touched = windows.select("text_key").distinct()
     held = shingles(texts.join(sized(touched), "text_key", "left_semi").dropDuplicates(["text_key"]), "text_key", sizes)
     places = windows.withColumn("at", F.explode(F.expr("sequence(start + 1, start + int(length))")))
-    inside = stored(places.join(held, ["text_key", "at"]).select("text_key", "item", "start", "length", "hash"), "benchmark-contents")
+    inside = stored(places.join(held, ["text_key", "at", "size"]).select("text_key", "item", "start", "length", "hash"), "benchmark-contents")
 
     window = ["text_key", "item", "start", "length"]
     index = _blocks(fingerprint(parts, ["item"])).withColumnRenamed("print", "item_print")
