@@ -29,7 +29,7 @@ from segmint.llm.storage import extended
 from segmint.llm.words import mix, power_tables
 from segmint.sources.tables import read_table
 
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 19
 CACHED_WORDS = 400_000
 LETTER, NUMBER, OTHER, SPACE, SPECIAL = range(1, 6)
 WHITE_SPACE = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)

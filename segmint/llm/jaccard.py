@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from segmint.llm.components import components
 from segmint.llm.decontaminate import sized
@@ -97,18 +98,17 @@ def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     _, tokens, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = np.add.reduceat((seen[tokens] > 1).astype(np.int64), starts[:-1])
     left = np.flatnonzero(shared * 100 >= SHARE * sizes)  # the others link with nothing here
-    mark = np.zeros(len(seen), bool)
+    order = np.argsort(tokens, kind="stable")
+    owners = np.repeat(np.arange(len(sets)), sizes)[order]  # the sets that hold each shingle, by shingle
+    first = np.cumsum(seen) - seen
     out = []
 
     def common(pivot: int, others: np.ndarray) -> np.ndarray:
         mine = tokens[starts[pivot]:starts[pivot + 1]]
-        mark[mine] = True
-        lengths = sizes[others]
-        ends = np.cumsum(lengths)
-        at = np.repeat(starts[others] - ends + lengths, lengths) + np.arange(ends[-1])
-        both = np.add.reduceat(mark[tokens[at]].astype(np.int64), ends - lengths)
-        mark[mine] = False
-        return both
+        mine = mine[seen[mine] > 1]
+        ends = np.cumsum(seen[mine])
+        at = np.repeat(first[mine] - ends + seen[mine], seen[mine]) + np.arange(ends[-1] if len(ends) else 0)
+        return np.bincount(owners[at], minlength=len(sets))[others]
 
     def near(pivot: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each set links with the pivot, and its distance."""
@@ -137,7 +137,7 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for a, b in zip(batch["shingles"].to_pylist(), batch["pivot_shingles"].to_pylist(), strict=True):
             a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
+            both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
             found.append(1 - both / (len(a) + len(b) - both))
         yield pa.RecordBatch.from_arrays([batch["region"], batch["key"], batch["pivot"], pa.array(found, pa.float64())], ["region", "key", "pivot", "distance"])
 
@@ -203,15 +203,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sizes = stored(texts.mapInArrow(_sizes, "doc_id long, key long, n_shingles long"), "set-sizes")
     signs = texts.where("text is not null").select("key", "text").mapInArrow(_signs, "sign long, key long, needed int")
     led = signs.repartition("sign").sortWithinPartitions("sign", "key").mapInArrow(_lead, "key long, leader long, needed int")
-    members = stored(led.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed"), F.collect_set("leader").alias("leaders"))
-                     .where("n >= needed").select("key", "leaders"), "region-members")
-    regions = members.select(F.explode("leaders").alias("region"), "key")
+    counts = led.groupBy("key", "leader").agg(F.count(F.lit(1)).alias("n"), F.max("needed").alias("needed"))
+    of_text = Window.partitionBy("key")
+    # Two texts that link share at least `needed` signs of either. Each may leave the regions
+    # that account for less than half of these, and they still meet in one.
+    rarest = F.sum("n").over(of_text.orderBy("n", "leader").rowsBetween(Window.unboundedPreceding, 0))
+    regions = stored(counts.withColumn("all", F.sum("n").over(of_text)).withColumn("rarest", rarest)
+                     .where("all >= needed and rarest * 2 > needed - 1").select(F.col("leader").alias("region"), "key"), "regions")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, hashes, bounds in _sets(batches):
             yield pa.RecordBatch.from_arrays([part["key"], pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["key", "shingles"])
 
-    held = texts.select("key", "text").join(sized(members.select("key")), "key", "left_semi").dropDuplicates(["key"])
+    held = texts.select("key", "text").join(sized(stored(regions.select("key").distinct(), "region-members")), "key", "left_semi").dropDuplicates(["key"])
     shingles = stored(held.mapInArrow(pack, "key long, shingles binary"), "region-shingles")
     links = (bounded_regions(regions, shingles).join(shingles, "key").select("region", "key", "shingles")
              .groupBy("region").applyInArrow(_region_links, "a long, b long"))

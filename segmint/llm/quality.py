@@ -24,7 +24,7 @@ from segmint.llm.storage import extended
 from segmint.llm.words import Words, mix, word_slices
 from segmint.sources.tables import read_table
 
-SAMPLE = 20_000
+SAMPLE = 10_000
 BUCKETS = 1 << 18
 LEAST_EXCESS = 5.0  # standard deviations by which a feature must prefer bad or good documents
 STEM_BYTES = 5

@@ -1,7 +1,7 @@
 """Word and shingle hashes of whole texts, computed for many documents at once.
 
 Words are the longest runs of characters other than space and U+0009 to U+000D.
-All functions work on slices of an Arrow column of a few megabytes, so memory
+All functions work on slices of an Arrow column of half a megabyte, so memory
 stays flat; only a single text longer than that makes a larger slice.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 _ODD = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20_240_611).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
