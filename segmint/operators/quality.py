@@ -39,11 +39,11 @@ def input_check(df: DataFrame, required: Sequence[str] = spec.REQUIRED_COLUMNS,
     per_key = distinct_rows_per_key(df, key)
     k = F.col(key)
     return per_key.agg(
-        F.sum("rows").cast("long").alias("rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(k.isNull(), F.col("rows"))), F.lit(0)).cast("long").alias("null_keys"),
         F.count(k).alias("distinct_keys"),
         F.count(F.when(k.isNotNull() & (F.col("rows") > 1), 1)).alias("repeated_keys"),
-        (F.sum("rows") - F.sum("distinct_rows")).cast("long").alias("repeated_rows"),
+        F.coalesce(F.sum("rows") - F.sum("distinct_rows"), F.lit(0)).cast("long").alias("repeated_rows"),
     ).select("*", F.array(*[F.lit(c) for c in lacking]).cast("array<string>").alias("missing_columns"))
 
 

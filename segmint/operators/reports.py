@@ -176,10 +176,6 @@ def profiles_to_long(reports: Sequence[tuple[spec.Dimension, DataFrame]]) -> Dat
     return out.select("dimension", "cluster", "measure", "value", "count")
 
 
-def is_numeric_report_column(df: DataFrame, c: str) -> bool:
-    return is_floating(df.schema[c].dataType)
-
-
 def profile_drift(rows: DataFrame, earlier: Sequence[str], current: Sequence[str],
                   dimensions: Sequence[spec.Dimension] = spec.CLUSTERED_DIMENSIONS) -> DataFrame:
     """How each segment's profile moved between two labellings of the same rows.

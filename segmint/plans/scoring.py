@@ -42,7 +42,7 @@ class DimensionModel:
         out = []
         for f, lg, m, s in zip(self.features, self.logged, self.means, self.stddevs):
             v = zero_if_missing(ln1p(f) if lg else F.col(f))
-            out.append((v - F.lit(m)) / F.lit(s))
+            out.append((v - F.lit(m)) / F.lit(s) if s else F.lit(0.0))  # a constant feature
         return out
 
     def label(self, names: list[str]) -> Column:
@@ -153,10 +153,6 @@ def segment_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
                                  [d.label for d in spec.CLUSTERED_DIMENSIONS])
 
 
-def selected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selected(kpis(spark, data_dir))
-
-
 # ---------------------------------------------------------------- reference SQL
 
 

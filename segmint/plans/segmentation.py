@@ -144,14 +144,18 @@ def segment_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None
                         report_format: str = "parquet") -> DataFrame:
     """The monthly segmentation with MLlib k-means (seed 1): k = 10, 10 and 20."""
     out_dir = out_dir or job_dir(spark, "segmentation", "mllib")
-    return segment(kpis(spark, data_dir), out_dir, SegmentationSettings("mllib", report_format))
+    settings = SegmentationSettings("mllib", report_format)
+    settings.check()
+    return segment(kpis(spark, data_dir), out_dir, settings)
 
 
 def segment_subscribers_seeded(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                report_format: str = "parquet") -> DataFrame:
     """The monthly segmentation with reproducible k-means (given starts, 20 steps)."""
     out_dir = out_dir or job_dir(spark, "segmentation", "given_starts")
-    return segment(kpis(spark, data_dir), out_dir, SegmentationSettings("given_starts", report_format))
+    settings = SegmentationSettings("given_starts", report_format)
+    settings.check()
+    return segment(kpis(spark, data_dir), out_dir, settings)
 
 
 def usage_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

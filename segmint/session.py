@@ -28,10 +28,3 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A stable sub-folder of the shared folder for one job's outputs."""
     return posixpath.join(shared_dir(spark), "segmint", *parts)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD/DataFrame checkpoints at the shared folder if the context has none yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(job_dir(spark, "checkpoints"))

@@ -60,10 +60,3 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def read_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full 23-column extract, for jobs that copy rows unchanged."""
-    df = read_table(spark, data_dir, "subscriber_kpis")
-    require_columns(df, spec.REQUIRED_COLUMNS, "KPI extract")
-    return df

@@ -34,13 +34,9 @@ from segmint.plans.scoring import read_model, score
 from segmint.session import job_dir
 from segmint.sources.tables import read_table, table_path
 
-# How far arrival times may run behind the newest arrival seen before a copy of
-# a message is treated as late and dropped (it was then already delivered).
-REDELIVERY_WINDOW = "7 days"
-
 # Part of every default stream folder: a change to a query's plan takes a new
 # number, so a restart never resumes from a checkpoint of a different plan.
-PLAN_VERSION = 1
+PLAN_VERSION = 2
 
 
 def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -67,12 +63,15 @@ def update_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1
 
 
 def scored_updates(spark: SparkSession, data_dir: str, updates: DataFrame) -> DataFrame:
-    """Distinct keyed messages, prepared with the extract's means and labelled by the saved model."""
+    """Distinct keyed messages, prepared with the extract's means and labelled by the saved model.
+
+    A message counts however late it arrives, so the ids of all messages are kept as
+    state; for long feeds use the RocksDB state store.
+    """
     state = prep.fit_imputer(read_table(spark, data_dir, "subscriber_kpis").select(*spec.REQUIRED_COLUMNS))
     model = read_model(spark, data_dir)
     distinct = (updates.where(F.col(spec.KEY).isNotNull())
-                .withWatermark("arrived_at", REDELIVERY_WINDOW)
-                .dropDuplicatesWithinWatermark(["update_id"]))
+                .dropDuplicates(["update_id"]))
     carried = distinct.select("update_id", "measured_at", *spec.REQUIRED_COLUMNS)
     return score(_prepare_keeping(carried, state), model, keep=["update_id", spec.KEY, "measured_at"])
 
