@@ -73,7 +73,7 @@ def load_model(scaling: DataFrame, centres: DataFrame) -> dict[str, DimensionMod
                                  f"expected {len(feats)}")
         models[name] = DimensionModel(
             name, tuple(r["feature"] for r in feats), tuple(bool(r["logged"]) for r in feats),
-            tuple(float(r["mean"]) for r in feats), tuple(float(r["stddev"]) for r in feats),
+            tuple(float(r["mean"]) for r in feats), tuple(float(r["stddev"] or 0) for r in feats),
             tuple(int(c["cluster"]) for c in cents), tuple(tuple(float(v) for v in c["centre"]) for c in cents))
     return models
 
