@@ -133,12 +133,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     rows do not repeat each other.
     """
     none = 2**63 - 1
-    texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), F.coalesce("doc_id", F.lit(none)).alias("order")).repartition("key")
-    source = documents.select("text", F.xxhash64("doc_id", "text").alias("key"), F.coalesce("doc_id", F.lit(none)).alias("order"))
+    source = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    texts = source.repartition("key")  # both joins below need the same columns, so Spark deals the texts once
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            orders, keys = batch["order"].to_numpy(), batch["key"].to_numpy()
+            orders, keys = batch["doc_id"].fill_null(none).to_numpy(), batch["key"].to_numpy()
             for words in word_slices(batch["text"]):
                 runs, chosen, _, _ = anchors(words)
                 at = np.flatnonzero(chosen)
@@ -150,7 +150,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            orders, keys, places = batch["order"].to_numpy(), batch["key"].to_numpy(), batch["places"]
+            orders, keys, places = batch["doc_id"].fill_null(none).to_numpy(), batch["key"].to_numpy(), batch["places"]
             for words in word_slices(batch["text"]):
                 runs, _, starts, least = anchors(words)
                 part = places.slice(words.first, words.last - words.first)
@@ -163,7 +163,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 yield _sent(hashes[found], orders[words.first + row], keys[words.first + row], first[found] - words.bounds[row])
 
     marked = texts.join(_per_document(_repeated(source.mapInArrow(find_anchors, _PLACES), True)), "key")
-    windows = marked.select("key", "order", "text", "places").mapInArrow(send_windows, _PLACES)
+    windows = marked.select("doc_id", "text", "key", "places").mapInArrow(send_windows, _PLACES)
     return texts.join(_per_document(_repeated(windows, False)), "key", "left").select("doc_id", "text", "places")
 
 
