@@ -323,7 +323,7 @@ def token_digests(rows: DataFrame, vocabulary: str | None = None) -> DataFrame:
             for part, texts in text_slices(batch, "text"):
                 ids, bounds = coder.encode(texts)
                 decoded = coder.decode(ids, bounds)
-                lists = pa.LargeListArray.from_arrays(pa.array(bounds, pa.int64()), pc.cast(pa.array(ids), pa.large_string()))
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pc.cast(pa.array(ids, pa.int32()), pa.string()))
                 listed = pc.binary_join(lists, ",").to_pylist()
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(np.diff(bounds), pa.int64()),
