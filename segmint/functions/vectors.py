@@ -1,55 +1,63 @@
-"""Nearest-centre expressions over feature columns.
+"""Nearest centres of feature vectors, computed with NumPy on Arrow batches.
 
-Feature vectors travel as plain double columns inside the jobs, so distances to
-a handful of centres compile into straight-line generated code. Centres are
-model-sized (k x d numbers) and enter plans as literals. The expression is
-written as one SQL text and parsed once by Spark, which is much cheaper than
-assembling thousands of column objects one call at a time.
+Feature vectors travel as plain double columns. A model's centres are k x d numbers
+that every task holds, so labelling needs no join and no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# Largest number of centre coordinates a nearest-centre expression accepts; a
-# larger model should be scored with a join against a centre table instead.
-MAX_CENTRE_VALUES = 100_000
-
-
-def double_literal(v: float) -> str:
-    """A Spark SQL double literal that reads back as exactly `v`."""
-    return f"{float(v)!r}D"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def squared_distance_sql(names: Sequence[str], centre: Sequence[float]) -> str:
-    """SQL text of the sum over j of (x_j - c_j)^2, added left to right."""
-    if len(names) != len(centre):
-        raise ValueError(f"centre has {len(centre)} values, vector has {len(names)}")
-    terms = []
-    for n, c in zip(names, centre):
-        diff = f"({_quoted(n)} - {double_literal(c)})"
-        terms.append(f"{diff} * {diff}")
-    return " + ".join(terms)
-
-
-def nearest(names: Sequence[str], centres: Sequence[Sequence[float]],
-            ids: Sequence[int] | None = None) -> Column:
-    """Struct (d, i) of the nearest centre: smallest squared distance, ties to the lowest id.
-
-    `least` over structs compares the distance first and the id second, which is
-    exactly the tie rule, and keeps the expression linear in the number of centres.
-    """
-    if not centres:
-        raise ValueError("no centres")
-    if len(centres) * len(centres[0]) > MAX_CENTRE_VALUES:
-        raise ValueError("model too large to inline as literals")
-    ids = list(range(len(centres))) if ids is None else list(ids)
-    cands = [f"named_struct('d', {squared_distance_sql(names, c)}, 'i', {int(i)})" for c, i in zip(centres, ids)]
-    return F.expr(cands[0] if len(cands) == 1 else "least(" + ", ".join(cands) + ")")
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegerType, StructType
+
+
+@dataclass(frozen=True)
+class Labeller:
+    """Labels the vectors held in `features`; cluster `ids` count from 0 unless given."""
+
+    features: Sequence[str]
+    centres: Sequence[Sequence[float]]
+    ids: Sequence[int] | None = None
+
+
+def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every row to every centre, added feature by feature from left to right."""
+    d = np.zeros((len(x), len(centres)))
+    for j in range(centres.shape[1]):
+        diff = x[:, j:j + 1] - centres[None, :, j]
+        d += diff * diff
+    return d
+
+
+def add_labels(df: DataFrame, labellers: Mapping[str, Labeller], drop: Sequence[str] = ()) -> DataFrame:
+    """Append one int column per labeller with the nearest centre's id, ties to the lowest; leave out `drop`."""
+    plans = []
+    for labeller in labellers.values():
+        centres = np.asarray(labeller.centres, dtype=float)
+        if not len(centres):
+            raise ValueError("no centres")
+        if centres.shape[1] != len(labeller.features):
+            raise ValueError(f"centre has {centres.shape[1]} values, vector has {len(labeller.features)}")
+        ids = np.arange(len(centres)) if labeller.ids is None else np.asarray(labeller.ids)
+        order = np.argsort(ids, kind="stable")
+        plans.append((list(labeller.features), centres[order], ids[order].astype(np.int32)))
+    left_out = {*drop, *labellers}
+    kept = [f for f in df.schema.fields if f.name not in left_out]
+    schema = StructType(kept)
+    for name in labellers:
+        schema = schema.add(name, IntegerType())
+    names = schema.names
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch[n] for n in names[:len(names) - len(plans)]]
+            for features, centres, ids in plans:
+                x = np.column_stack([batch[f].to_numpy(zero_copy_only=False).astype(float) for f in features])
+                columns.append(pa.array(ids[squared_distances(x, centres).argmin(axis=1)]))
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return df.mapInArrow(label, schema)

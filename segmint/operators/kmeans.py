@@ -12,10 +12,8 @@ Two ways to fit:
   grouped sum per (model, cluster) brings the new centres back. The result is
   fixed by the input.
 
-Labels are a projection with the centres inlined as literals, so labelling needs
-no join and no shuffle of the rows. The iterative steps use per-partition NumPy
-instead: literal centres change every step, and recompiling generated code each
-step would cost more than the step itself on small inputs.
+Every task labels its rows against the same few centres with NumPy, so labelling
+needs no join and no shuffle of the rows. Steps and labels share one distance function.
 """
 
 from __future__ import annotations
@@ -31,20 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmint import spec
-from segmint.functions.vectors import nearest
+from segmint.functions.vectors import Labeller, add_labels, squared_distances
 from segmint.operators.features import to_ml_vector
-from segmint.sources.tables import spread
 
 Centres = list[list[float]]
 
 # Independent MLlib fits run side by side from this many driver threads.
 FIT_CONCURRENCY = 4
 
-# Rows fetched per probe when looking for the first k distinct vectors; past the
-# largest probe the search switches to a distributed distinct.
-_FIRST_PROBE = 256
-_LARGEST_PROBE = 65_536
-
 
 @dataclass
 class Model:
@@ -63,20 +55,14 @@ class Model:
 # ---------------------------------------------------------------- labels, cost
 
 
-def label_column(features: Sequence[str], centres: Centres) -> F.Column:
-    """Index of the nearest centre (ties to the lowest index), as int."""
-    return nearest(list(features), centres).getField("i").cast("int")
-
-
 def assign(df: DataFrame, features: Sequence[str], centres: Centres, out: str = "prediction") -> DataFrame:
-    """Append the index of the nearest centre."""
-    return df.withColumn(out, label_column(features, centres))
+    """Append the index of the nearest centre (ties to the lowest index), as int."""
+    return add_labels(df, {out: Labeller(features, centres)})
 
 
 def sizes(df: DataFrame, model: Model) -> dict[int, int]:
     """Rows per nearest centre."""
-    rows = (df.select(label_column(model.features, model.centres).alias("c"))
-            .groupBy("c").count().collect())
+    rows = assign(df.select(*model.features), model.features, model.centres, "c").groupBy("c").count().collect()
     return {r["c"]: r["count"] for r in rows}
 
 
@@ -101,33 +87,29 @@ def first_distinct_vectors(df: DataFrame, features: Sequence[str], k: int,
                            key: str = spec.KEY) -> Centres:
     """The first k distinct vectors when rows are ordered by key, then by the elements.
 
-    Fetches a growing top-m by that order (a per-partition top-m, merged on one
-    task) and keeps the distinct vectors. If m grows past a bound, the search
-    falls back to a distributed distinct: the first occurrence of a vector is
-    (smallest key with that vector, the vector).
+    Each task passes on the first k distinct vectors of its rows; those of all tasks
+    are then merged.
     """
-    order = [F.col(key).asc_nulls_last(), *[F.col(c).asc() for c in features]]
-    m = _FIRST_PROBE
-    while m <= _LARGEST_PROBE:
-        rows = df.select(key, *features).orderBy(*order).limit(m).collect()
-        seen: dict[tuple, None] = {}
-        for r in rows:
-            seen.setdefault(tuple(float(r[c]) for c in features), None)
-            if len(seen) == k:
-                break
-        if len(seen) >= k or len(rows) < m:
-            return [list(v) for v in seen][:k]
-        m *= 8
-    firsts = (df.groupBy(*features).agg(F.min(key).alias(key))
-              .orderBy(*order).limit(k).collect())
-    return [[float(r[c]) for c in features] for r in firsts]
+    names = [key, *features]
+
+    def firsts(batches):
+        held = None
+        for pdf in batches:
+            rows = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
+            held = rows.sort_values(names, na_position="last").drop_duplicates(list(features)).head(k)
+        if held is not None:
+            yield held
+
+    rows = df.select(*names)
+    merged = (rows.mapInPandas(firsts, rows.schema).groupBy(*features).agg(F.min(key).alias(key))
+              .orderBy(F.col(key).asc_nulls_last(), *[F.col(c).asc() for c in features]).limit(k).collect())
+    return [[float(r[c]) for c in features] for r in merged]
 
 
 def _partition_stats(models: Sequence[Model]):
     """A mapInPandas function: per-partition counts, sums and costs of every model's clusters.
 
-    Distances are accumulated feature by feature, left to right, the same
-    arithmetic as the `squared_distance` expression used for final labels.
+    Distances are those of the final labels.
     """
     plans = [(list(m.features), np.asarray(m.centres, dtype=float)) for m in models]
     width = max(len(m.features) for m in models)
@@ -139,10 +121,7 @@ def _partition_stats(models: Sequence[Model]):
         for pdf in batches:
             for i, (cols, centres) in enumerate(plans):
                 x = pdf[cols].to_numpy(dtype=float)
-                d = np.zeros((len(x), len(centres)))
-                for j in range(len(cols)):
-                    diff = x[:, j:j + 1] - centres[None, :, j]
-                    d += diff * diff
+                d = squared_distances(x, centres)
                 lab = d.argmin(axis=1)
                 k = len(centres)
                 for j in range(len(cols)):

@@ -8,6 +8,7 @@ number is bounded by the hot-key threshold.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,6 @@ from segmint import spec
 # A key is hot when it holds at least this share of a join's probe side. At most
 # 1 / share keys can qualify, which bounds what is broadcast for them.
 HOT_KEY_SHARE = 0.01
-# Hot-key detection is skipped for inputs below this many rows.
-HOT_KEY_MIN_ROWS = 100_000
 
 
 def current_labels(labels: DataFrame, key: str = spec.KEY, time_col: str = "labelled_at",
@@ -39,36 +38,37 @@ def current_labels(labels: DataFrame, key: str = spec.KEY, time_col: str = "labe
             .select(key, F.col("best.t").alias(time_col), *[F.col(f"best.{c}").alias(c) for c in label_cols]))
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
-             min_rows: int = HOT_KEY_MIN_ROWS) -> list:
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     """Keys holding at least `share` of the rows (at most 1 / share of them)."""
-    total = df.count()
-    if total < min_rows:
-        return []
-    threshold = max(1, int(total * share))
+    threshold = max(1, math.ceil(df.count() * share))
     rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") >= threshold).select(key).limit(int(1 / share) + 1).collect())
+            .where(F.col("count") >= threshold).select(key).collect())
     return [r[key] for r in rows]
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                   share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+                   share: float = HOT_KEY_SHARE) -> DataFrame:
     """Equi-join on `key` that keeps hot keys of `big` out of the shuffle.
 
     `small` must hold at most one row per key. Rows of `big` with a hot key are
     joined against a broadcast of `small`'s rows for those keys (at most
     1 / share rows); all other rows take the ordinary shuffle join, with
-    adaptive skew handling as a second line of defence.
+    adaptive skew handling as a second line of defence. Rows without a key match
+    nothing, so they never enter a join.
     """
     if how not in ("inner", "left", "left_anti", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(big, key, share, min_rows)
-    if not hot:
-        return big.join(small, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    hot = hot_keys(big, key, share)
+    keyed = big.where(F.col(key).isNotNull())
+    if hot:
+        is_hot = F.col(key).isin(hot)
+        joined = (keyed.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
+                  .unionByName(keyed.where(~is_hot).join(small.where(~is_hot), key, how)))
+    else:
+        joined = keyed.join(small, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(big.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def attach_labels(rows: DataFrame, labels: DataFrame, key: str = spec.KEY) -> DataFrame:

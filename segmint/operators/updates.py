@@ -58,7 +58,7 @@ def merge_into_snapshot(snapshot: DataFrame, batch: DataFrame, columns: Sequence
                .select(key, *[F.col(c).alias(f"cur_{c}") for c in ORDER_COLUMNS]))
     challenger = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
     incumbent = F.struct(*[F.col(f"cur_{c}") for c in ORDER_COLUMNS])
-    accepted = (skew_safe_join(winners, current, key, "left")
+    accepted = (winners.join(current, key, "left")
                 .where(F.col("cur_update_id").isNull() | (challenger > incumbent))
                 .select(*columns, *ORDER_COLUMNS))
     kept = skew_safe_join(snapshot, accepted.select(key), key, "left_anti")

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from segmint import spec
 from segmint.operators import features as feat
 from segmint.operators import prepare as prep
-from segmint.sources.tables import read_kpis, spread, table_path
+from segmint.sources.tables import read_kpis, table_path
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 21 required columns of the extract, spread over the cores."""
-    return spread(read_kpis(spark, table_path(data_dir, "subscriber_kpis")))
+    """The 21 required columns of the extract."""
+    return read_kpis(spark, table_path(data_dir, "subscriber_kpis"))
 
 
 def prepared(kpi_rows: DataFrame, state: prep.ImputationMeans | None = None) -> DataFrame:

@@ -3,11 +3,12 @@
 A saved model is two small tables: the scaler (`feature_scaling`: dimension,
 position, feature, logged, mean, stddev) and the centres (`segment_centres`:
 dimension, cluster, centre). Both are model-sized; their sizes are checked
-before they are brought to the driver and inlined into the scoring projection.
+before they are brought to the driver and sent to the tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 
 from segmint import spec
 from segmint.functions.columns import ln1p, zero_if_missing
-from segmint.functions.vectors import nearest
+from segmint.functions.vectors import Labeller, add_labels
 from segmint.operators import prepare as prep
 from segmint.operators import reports
 from segmint.operators.labels import current_labels, skew_safe_join
 from segmint.plans.common import kpis, selected
 from segmint.session import job_dir
-from segmint.sources.tables import read_table, spread
+from segmint.sources.tables import read_table
 
 # Largest saved model accepted for inlining (rows of either model table).
 MAX_MODEL_ROWS = 10_000
@@ -45,9 +46,9 @@ class DimensionModel:
             out.append((v - F.lit(m)) / F.lit(s) if s else F.lit(0.0))  # a constant feature
         return out
 
-    def label(self, names: list[str]) -> Column:
-        """Cluster of the nearest centre to the vector held in the named columns."""
-        return nearest(names, [list(c) for c in self.centres], self.clusters).getField("i").cast("int")
+    def labeller(self, names: Sequence[str]) -> Labeller:
+        """Labels the standardised vectors held in the named columns."""
+        return Labeller(names, self.centres, self.clusters)
 
 
 def _bounded_collect(df: DataFrame, what: str):
@@ -87,14 +88,11 @@ def score(prepared_rows: DataFrame, models: dict[str, DimensionModel], keep: lis
     """Label every keyed prepared row with the saved model of each clustered dimension."""
     keep = keep or [key]
     dims = [(d, models[d.name]) for d in spec.CLUSTERED_DIMENSIONS]
-    # z-scores get their own projection, so each is computed once per row and
-    # the distance terms reference a column instead of repeating the expression.
     zs = {f"__z_{d.name}_{j}": z for d, m in dims for j, z in enumerate(m.z())}
     standardized = prepared_rows.where(F.col(key).isNotNull()).select(
         *keep, *[z.alias(name) for name, z in zs.items()])
-    labels = [m.label([f"__z_{d.name}_{j}" for j in range(len(m.features))]).alias(d.label)
-              for d, m in dims]
-    return standardized.select(*keep, *labels)
+    labels = {d.label: m.labeller([f"__z_{d.name}_{j}" for j in range(len(m.features))]) for d, m in dims}
+    return add_labels(standardized, labels, drop=list(zs))
 
 
 def score_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +113,7 @@ def score_current_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     from segmint.plans.segmentation import merge_kpi_updates
     snapshot = merge_kpi_updates(spark, data_dir, out_dir or job_dir(spark, "scoring", "current_snapshot"))
-    prepared_rows = prep.prepare_kpis(spread(snapshot), carry=["update_id"])
+    prepared_rows = prep.prepare_kpis(snapshot, carry=["update_id"])
     return score(prepared_rows, read_model(spark, data_dir), keep=[spec.KEY, "update_id"])
 
 

@@ -8,8 +8,8 @@ from the written table.
 
 Plan shape, for large inputs:
 
-* labels are a projection over the prepared rows with the centres inlined, so
-  labelling needs no join and keeps repeated keys as they are;
+* every task labels its prepared rows against the centres, so labelling needs no
+  join and keeps repeated keys as they are;
 * fits read a persisted copy of only the key and 12 features;
 * the reports are aggregates over the written labelled table, so the k-means
   assignment is computed once and a lost executor recomputes from files, not
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from segmint import spec
 from segmint.functions.columns import ln1p, zero_if_missing
-from segmint.functions.vectors import nearest
+from segmint.functions.vectors import Labeller, add_labels
 from segmint.operators import features as feat
 from segmint.operators import kmeans as km
 from segmint.operators import prepare as prep
@@ -45,18 +45,24 @@ FITS = ("mllib", "given_starts")
 
 @dataclass(frozen=True)
 class SegmentationSettings:
-    """Arguments of a segmentation run; checked before any job starts."""
+    """Arguments of a segmentation run; checked before any job starts.
+
+    `partitions` deals the fits' input anew, for extracts stored in few row groups.
+    """
 
     fit: str = "mllib"
     report_format: str = "parquet"
     steps: int = 20
     seed: int = 1
+    partitions: int | None = None
     k: tuple[tuple[str, int], ...] = tuple((d.name, d.k) for d in spec.CLUSTERED_DIMENSIONS)
 
     def check(self) -> None:
         if self.fit not in FITS:
             raise ValueError(f"unknown fit {self.fit!r}; choose one of {', '.join(FITS)}")
         sinks.check_format(self.report_format)
+        if self.partitions is not None and self.partitions < 1:
+            raise ValueError("partitions must be at least 1")
         if self.steps < 1:
             raise ValueError("steps must be at least 1")
         for name, k in self.k:
@@ -79,7 +85,10 @@ def fit_dimensions(filled: DataFrame, settings: SegmentationSettings,
                    key: str = spec.KEY) -> tuple[feat.Scaler, dict[str, km.Model]]:
     """Fit the scaler once over all features, then one k-means model per dimension."""
     scaler = feat.fit_scaler(filled, spec.ALL_FEATURES)
-    rows = km.spread(feat.standardize_columns(filled, scaler)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = feat.standardize_columns(filled, scaler)
+    if settings.partitions:
+        rows = rows.repartition(settings.partitions)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dims = [(spec.dimension(name), k) for name, k in settings.k]
         if settings.fit == "mllib":
@@ -95,11 +104,10 @@ def label_in_place(rows: DataFrame, scaler: feat.Scaler, models: dict[str, km.Mo
     """Append cluster_<dimension> to every row: the nearest centre of that dimension's model."""
     features = list(dict.fromkeys(f for m in models.values() for f in m.features))
     z_names = {f: f"__z_{i}" for i, f in enumerate(features)}
-    # z-scores get their own projection, so the distance terms reference columns.
     with_z = rows.withColumns({z_names[f]: z for f, z in zip(features, z_expressions(scaler, tuple(features)))})
-    labels = {spec.dimension(name).label: nearest([z_names[f] for f in m.features], m.centres)
-              .getField("i").cast("int") for name, m in models.items()}
-    return with_z.withColumns(labels).drop(*z_names.values())
+    labels = {spec.dimension(name).label: Labeller([z_names[f] for f in m.features], m.centres)
+              for name, m in models.items()}
+    return add_labels(with_z, labels, drop=list(z_names.values()))
 
 
 def segment(kpi_rows: DataFrame, out_dir: str, settings: SegmentationSettings = SegmentationSettings(),

@@ -47,16 +47,3 @@ def scan_kpis(df: DataFrame) -> DataFrame:
 def read_kpis(spark: SparkSession, path: str) -> DataFrame:
     """Read a KPI extract from a Parquet file or folder, keeping the required columns."""
     return scan_kpis(spark.read.parquet(path))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has fewer partitions.
-
-    A small extract stored as one Parquet row group is scanned by a single task;
-    the per-row work of preparation, scoring and iterative fits then runs on one
-    core. One cheap shuffle up front keeps every core busy. Inputs that already
-    have at least one partition per core, as any large extract does, are left
-    as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

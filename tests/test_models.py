@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from segmint import spec
 from segmint.operators import features as feat
 from segmint.operators import kmeans as km
 from segmint.operators import pca as pca_ops
@@ -145,8 +146,31 @@ def test_one_hot_rejects_invalid_indices(spark, bad):
         feat.one_hot(df, "band").collect()
 
 
-def test_labels_are_a_projection(blobs):
+def test_labelling_needs_no_shuffle_or_join(blobs):
     labelled = km.assign(blobs, ["x", "y"], [[1.0, 1.0], [11.0, 11.0]])
     plan = labelled._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and "Join" not in plan and "Python" not in plan
+    assert "Exchange" not in plan and "Join" not in plan and "EvalPython" not in plan
     assert labelled.where(F.col("prediction") == 1).count() == 4
+
+
+def test_first_vectors_are_distinct_and_ordered_by_key(spark):
+    rows = [(5, 1.0, 2.0), (1, 3.0, 3.0), (2, 3.0, 3.0), (2, 0.0, 9.0), (2, 0.0, 1.0), (9, 1.0, 2.0)]
+    df = spark.createDataFrame(rows, "user_id bigint, x double, y double").repartition(3)
+    assert km.first_distinct_vectors(df, ["x", "y"], 3) == [[3.0, 3.0], [0.0, 1.0], [0.0, 9.0]]
+    assert len(km.first_distinct_vectors(df, ["x", "y"], 10)) == 4
+
+
+@pytest.mark.parametrize("name", ["kmeans_assign", "kmeans_cost"])
+def test_saved_centres_match_numpy(spark, small_dir, name):
+    from segmint.plans import clustering, common, scoring
+    rows = common.standard_features(common.selected(common.kpis(spark, small_dir))).rows.toPandas()
+    models = scoring.read_model(spark, small_dir)
+    got = getattr(clustering, name)(spark, small_dir).toPandas()
+    for dimension in spec.CLUSTERED_DIMENSIONS:
+        x, centres = rows[list(dimension.features)].to_numpy(), np.array(models[dimension.name].centres)
+        distances = ((x[:, None] - centres[None]) ** 2).sum(axis=2)
+        if name == "kmeans_cost":
+            assert got.set_index("dimension").cost[dimension.name] == pytest.approx(distances.min(axis=1).sum())
+        else:
+            chosen = distances[np.arange(len(x)), got[dimension.label]]
+            assert chosen == pytest.approx(distances.min(axis=1))

@@ -143,9 +143,9 @@ def test_summary_reports_agree_outside_quartiles(spark, small_dir):
             assert (a is None and b is None) or a == pytest.approx(b)
 
 
-def test_scoring_plan_has_no_join_or_python(spark, small_dir):
+def test_scoring_plan_has_no_join_or_row_udf(spark, small_dir):
     plan = scoring.score_subscribers(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "Join" not in plan and "Python" not in plan
+    assert "Join" not in plan and "EvalPython" not in plan
     assert "ReadSchema" in plan and "kek_4" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 

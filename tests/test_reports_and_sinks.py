@@ -71,10 +71,10 @@ def test_current_labels_tie_rules(spark):
 def test_skew_safe_join_splits_hot_key(spark):
     big = spark.range(20000).selectExpr("CASE WHEN id % 3 = 0 THEN 42 ELSE id END AS user_id", "id AS v")
     small = spark.range(20000).selectExpr("id AS user_id", "id * 2 AS w")
-    joined = lab.skew_safe_join(big, small, "user_id", "inner", share=0.1, min_rows=100)
+    joined = lab.skew_safe_join(big, small, "user_id", "inner", share=0.1)
     assert joined.count() == big.join(small, "user_id").count()
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    anti = lab.skew_safe_join(big, small.where("user_id = 42"), "user_id", "left_anti", share=0.1, min_rows=100)
+    anti = lab.skew_safe_join(big, small.where("user_id = 42"), "user_id", "left_anti", share=0.1)
     assert anti.count() == big.where("user_id <> 42").count()
 
 
