@@ -9,10 +9,10 @@ pivots settle most pairs:
    smallest among them. Those with too few shared shingles to link with anything drop out.
 2. A region that is too large for one task is cut by pivots into Voronoi cells. A
    document goes to its nearest pivot, and also to each one at most 0.4 further away: only
-   there can documents that link with it have gone. Those far from all pivots share a
-   cell. Cells are cut again in the same way.
-3. Within a region, all that lies within 0.2 of a pivot links to it. Others are compared with
-   these only where distances to the pivot differ by at most 0.2, and go on to the next pivot.
+   there can documents that link with it have gone. Those more than 0.3 from all pivots share a
+   cell, and no cell reaches further than 0.5. Cells are cut again in the same way.
+3. Within a region, documents are compared only where their distances to each of a few
+   pivots differ by at most 0.2 and they share one of their rarest shingles.
 
 Copies count once throughout. Links are found as far as components need them.
 """
@@ -35,9 +35,11 @@ from segmint.sources.tables import read_table
 
 WORDS = 5
 SHARE = 80  # percent of the union
-REGION = 2000
+REACH = 1 - SHARE / 100 + 1e-9  # the largest distance of two texts that link
+REGION = 8000
 PIVOTS = 16
-DEPTH = 3
+NEAR = 0.3
+DEPTH = 2
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -90,45 +92,56 @@ def _lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect exactly the sets that are connected by pairs with enough in common."""
-    sizes = np.array([len(s) for s in sets])
+    """Links that connect exactly the sets that are connected by pairs with enough in common.
+
+    Two sets that link have one of their rarest shingles in common, and their distances to any
+    pivot differ by at most 0.2. What passes both tests is compared in full, unless it is connected already.
+    """
+    sizes = np.array([len(s) for s in sets], np.int64)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     if not starts[-1]:
         return []
     _, tokens, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = np.add.reduceat((seen[tokens] > 1).astype(np.int64), starts[:-1])
-    left = np.flatnonzero(shared * 100 >= SHARE * sizes)  # the others link with nothing here
-    order = np.argsort(tokens, kind="stable")
-    owners = np.repeat(np.arange(len(sets)), sizes)[order]  # the sets that hold each shingle, by shingle
-    first = np.cumsum(seen) - seen
-    out = []
-
-    def common(pivot: int, others: np.ndarray) -> np.ndarray:
-        mine = tokens[starts[pivot]:starts[pivot + 1]]
-        mine = mine[seen[mine] > 1]
-        ends = np.cumsum(seen[mine])
-        at = np.repeat(first[mine] - ends + seen[mine], seen[mine]) + np.arange(ends[-1] if len(ends) else 0)
-        return np.bincount(owners[at], minlength=len(sets))[others]
-
-    def near(pivot: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each set links with the pivot, and its distance."""
-        both = common(pivot, others)
-        union = sizes[pivot] + sizes[others] - both
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((tokens, seen[tokens], owners))  # rare shingles first within each set
+    tokens = tokens[order]
+    rare = np.arange(len(tokens)) - starts[owners] <= (sizes - (SHARE * sizes + 99) // 100)[owners]
+    rare &= seen[tokens] > 1
+    by_token = np.flatnonzero(rare)[np.argsort(tokens[rare], kind="stable")]
+    holders = owners[by_token]  # the sets that have a shingle among their rarest, by shingle
+    count = np.bincount(tokens[by_token], minlength=len(seen))
+    first = np.cumsum(count) - count
+    mark = np.zeros(len(seen), bool)
+
+    def distances(one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each of the others links with a set, and its distance."""
+        mark[tokens[starts[one]:starts[one + 1]]] = True
+        n = sizes[others]
+        begins = np.cumsum(n) - n
+        both = np.add.reduceat(mark[tokens[np.repeat(starts[others] - begins, n) + np.arange(n.sum())]].astype(np.int64), begins)
+        mark[tokens[starts[one]:starts[one + 1]]] = False
+        union = sizes[one] + n - both
         return both * 100 >= SHARE * union, 1 - both / union
 
-    most = 1 - SHARE / 100 + 1e-9
-    while len(left) > 1:
-        pivot, rest = left[0], left[1:]
-        links, distance = near(pivot, rest)
-        out += [(int(pivot), int(x)) for x in rest[links]]
-        inside, inside_at = rest[links], distance[links]
-        left, left_at = rest[~links], distance[~links]
-        for x in np.flatnonzero(left_at <= 2 * most) if len(inside) else ():
-            window = inside[inside_at >= left_at[x] - most]
-            if len(window):
-                found, _ = near(left[x], window)
-                if found.any():  # one link joins it to all of them
-                    out.append((int(left[x]), int(window[found.argmax()])))
+    filled = np.flatnonzero(sizes)
+    pivots = filled[np.linspace(0, len(filled) - 1, min(len(filled), 4)).astype(int)]
+    away = np.ones((len(pivots), len(sets)))
+    for row, pivot in zip(away, pivots, strict=True):
+        row[filled] = distances(pivot, filled)[1]
+    group = np.arange(len(sets))
+    out = []
+    for one in filled:
+        mine = tokens[starts[one]:starts[one + 1]][rare[starts[one]:starts[one + 1]]]
+        n = count[mine]
+        begins = np.cumsum(n) - n
+        met = np.unique(holders[np.repeat(first[mine] - begins, n) + np.arange(n.sum())])
+        met = met[group[met] != group[one]]
+        met = met[(np.abs(away[:, met] - away[:, [one]]) <= REACH).all(0)]
+        if len(met):
+            met = met[distances(one, met)[0]]
+            groups, at = np.unique(group[met], return_index=True)
+            out += [(int(one), int(other)) for other in met[at]]
+            group[np.isin(group, groups)] = group[one]
     return out
 
 
@@ -151,13 +164,15 @@ def _cells(regions: DataFrame, shingles: DataFrame) -> DataFrame:
     pivots = pivots.join(shingles.select(F.col("key").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
     pairs = regions.join(shingles, "key").join(pivots, "region").select("region", "key", "shingles", "pivot", "pivot_shingles")
     measured = stored(pairs.mapInArrow(_distances, "region long, key long, pivot long, distance double"), "pivot-distances")
+    # Of pivots close to each other one is enough: else their surroundings would be in the cells of all.
+    chosen = measured.where("key = pivot").select("region", "key").distinct()
+    spare = (measured.where((F.col("pivot") < F.col("key")) & (F.col("distance") <= NEAR + REACH)).join(chosen, ["region", "key"], "left_semi")
+             .select("region", F.col("key").alias("pivot")).distinct())
+    measured = measured.join(spare, ["region", "pivot"], "left_anti")
     nearest = measured.groupBy("region", "key").agg(F.min("distance").alias("nearest"))
-    reach = 1 - SHARE / 100 + 1e-9
-    # What links with a text closer than 1 - reach to its pivot shares shingles with that pivot. All
-    # that lie further from every pivot form one more cell.
     cells = (measured.join(nearest, ["region", "key"])
-             .where((F.col("distance") < 1) & (F.col("distance") <= F.col("nearest") + 2 * reach)).select("region", "pivot", "key"))
-    far = nearest.where(F.col("nearest") >= 1 - reach).select("region", F.lit(None).cast("long").alias("pivot"), "key")
+             .where((F.col("distance") <= NEAR + REACH) & (F.col("distance") <= F.col("nearest") + 2 * REACH)).select("region", "pivot", "key"))
+    far = nearest.where(F.col("nearest") > NEAR).select("region", F.lit(None).cast("long").alias("pivot"), "key")
     return cells.unionByName(far).select(F.xxhash64("region", "pivot", F.col("pivot").isNull()).alias("region"), "key")
 
 
