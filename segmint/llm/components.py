@@ -14,7 +14,9 @@ def components(links: DataFrame) -> DataFrame:
     Every round takes the smallest label of a node's neighbours, then the label of
     that label, so long chains shrink quickly. Rounds end when no label changes.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    # Written first: computed once for each direction, links could differ between the two.
+    links = stored(links.select("a", "b"), "found-links")
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = stored(both.where("a != b").distinct(), "links")
     labels = stored(edges.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("component")), "labels")
     while True:

@@ -202,6 +202,7 @@ def bounded_regions(regions: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def _region_links(table: pa.Table) -> pa.Table:
+    table = table.sort_by("key")  # rows arrive in any order, and a repeated task must find the same links
     keys = table["key"].to_pylist()
     pairs = linked([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()])
     return pa.table({"a": pa.array([keys[a] for a, _ in pairs], pa.int64()), "b": pa.array([keys[b] for _, b in pairs], pa.int64())})

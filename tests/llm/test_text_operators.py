@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,19 @@ def test_families_are_the_components_of_all_similar_pairs(documents, monkeypatch
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_links_do_not_depend_on_the_order_of_rows():
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 2**60, 60)
+    sets = []
+    for _ in range(80):
+        changed = base.copy()
+        changed[rng.integers(0, 60, 6)] = rng.integers(0, 2**60, 6)
+        sets.append(np.unique(changed).astype(np.uint64).tobytes())
+    rows = pa.table({"region": [1] * 80, "key": range(80), "shingles": sets})
+    found = jaccard._region_links(rows)
+    assert found.num_rows and found == jaccard._region_links(rows.take(rng.permutation(80)))
+
+
 def test_words_in_repeated_windows_go(documents):
     rows, table = documents
     place = lambda doc_id: 2**63 - 1 if doc_id is None else doc_id
