@@ -57,7 +57,7 @@ def test_links_do_not_depend_on_the_order_of_rows():
     sets = []
     for _ in range(80):
         changed = base.copy()
-        changed[rng.integers(0, 60, 6)] = rng.integers(0, 2**60, 6)
+        changed[rng.integers(0, 60, 3)] = rng.integers(0, 2**60, 3)
         sets.append(np.unique(changed).astype(np.uint64).tobytes())
     rows = pa.table({"region": [1] * 80, "key": range(80), "shingles": sets})
     found = jaccard._region_links(rows)
