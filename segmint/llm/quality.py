@@ -2,6 +2,8 @@
 
 Overlapping labelers each call some documents bad: shouting, sprinkled signs,
 repetition, insults, and the ratings in a table of labels. None is fully reliable.
+Repetition means few different words in each stretch of a text, or that more than half of its runs
+of five words repeat an earlier one. A longer text is held to the same measure as a short one.
 Expectation-maximisation estimates how often each fires on good and on bad documents, and
 with that how likely each document is bad. A linear scorer over hashed words and word
 beginnings learns these likelihoods, so it also knows the words that the heuristics don't.
@@ -21,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm.storage import extended
-from segmint.llm.words import Words, mix, word_slices
+from segmint.llm.words import Words, mix, run_hashes, word_slices
 from segmint.sources.tables import read_table
 
 SAMPLE = 10_000
 BUCKETS = 1 << 18
 LEAST_EXCESS = 5.0  # standard deviations by which a feature must prefer bad or good documents
 STEM_BYTES = 5
+STRETCH = 2000  # words; the share of different words falls with length, so longer texts are measured piece by piece
+RUN = 5
 SIGNS = b"*#$%&!|"
 INSULTS = ("idiot", "moron", "clown", "pathetic", "worthless", "stupid", "loser")
 LABELERS = ("rating", "shouting", "signs", "repetition", "insults")
@@ -38,6 +42,15 @@ def _sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags)])[bounds])
 
 
+def _different(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """How many different hashes each of `count` rows has."""
+    order = np.lexsort((hashes, rows))
+    hashes, rows = hashes[order], rows[order]
+    fresh = np.ones(len(rows), bool)
+    fresh[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
+    return np.bincount(rows[fresh], minlength=count)
+
+
 def features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (row, bucket) of a slice, each once: its words and their first bytes."""
     stems = np.minimum(words.ends - words.starts, STEM_BYTES)
@@ -60,10 +73,13 @@ def fired(words: Words) -> np.ndarray:
     capital = ((data >= 65) & (data <= 90)) | (np.append(False, data[:-1] == 0xC3)[:len(data)] & (data >= 0x80) & (data <= 0x9E))
     shouted = per_word(capital) >= 2
     signed = per_word(np.isin(data, np.frombuffer(SIGNS, np.uint8))) >= 1
-    pairs = np.unique(np.stack([words.word_rows().astype(np.uint64), words.hashes]), axis=1)[0].astype(np.int64) if len(words.starts) else np.zeros(0, np.int64)
-    distinct = np.bincount(pairs, minlength=rows)
+    row = words.word_rows()
+    stretch = (np.arange(len(row)) - words.bounds[row]) // STRETCH
+    distinct = _different(words.hashes + stretch.astype(np.uint64), row, rows)
+    runs, at = run_hashes(words, RUN)
+    repeated = (distinct < 0.35 * count) | (_different(runs, row[at], rows) < 0.5 * (count - RUN + 1))
     return np.stack([_sums(shouted, words.bounds) > 0.2 * count, _sums(signed, words.bounds) > 0.2 * count,
-                     (distinct < 0.35 * count) & (count >= 20) & (count < 2000),
+                     repeated & (count >= 20),
                      _sums(np.isin(words.hashes, _insults), words.bounds) > 0], axis=1)
 
 

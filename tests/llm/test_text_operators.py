@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmint.llm import bpe, chat, decontaminate, jaccard, pii, quality, repeats, search, sharding, warc
+from segmint.llm.words import word_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -176,6 +177,15 @@ def test_scorer_agrees_with_ratings_that_it_has_not_seen(spark, mid_dir):
     assert clean.rejected.mean() < 0.03 and rated[rated.quality == 0].rejected.mean() > 0.8
 
 
+def test_repetition_is_seen_at_any_length():
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    repeated = ["x " * 19, "x " * 20, "x " * 1999, "x " * 2000, "x " * 50_000, " ".join(words * 4), " ".join(rng.choices(words[:100], k=9000))]
+    varied = [" ".join(rng.choices(words, k=size)) for size in (20, 1999, 2000, 30_000)]
+    votes = np.concatenate([quality.fired(w) for w in word_slices(pa.array([*repeated, *varied, "", None]))])
+    assert votes[:, quality.LABELERS.index("repetition") - 1].tolist() == [False] + [True] * 6 + [False] * 6
+
+
 def test_checksums_are_those_of_utf8(spark, small_dir):
     row = sharding.shard_documents(spark, small_dir).orderBy("doc_id").first()
     text = spark.read.parquet(f"{small_dir}/documents.parquet").orderBy("doc_id").first().text
