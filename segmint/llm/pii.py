@@ -174,13 +174,17 @@ def personal_spans(texts: DataFrame, model: SpanModel, column: str = "text", out
 
 
 def mask_spans(text: Column, spans: Column) -> Column:
-    """Put the kind in brackets in place of every span; of overlapping spans, the first counts."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    """Put the kind in brackets in place of every span.
+
+    Overlapping spans are masked as one, up to the furthest end, with the kind of the first; of
+    those that start together, the longest is the first.
+    """
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], (-s["end"]).alias("back"), s["end"], s["kind"])))
 
     def step(state: Column, s: Column) -> Column:
         size = F.greatest(s["start"] - state["at"], F.lit(0)).cast("int")
         gap = F.substring(text, (state["at"] + 1).cast("int"), size)
-        return F.when(s["start"] < state["at"], state).otherwise(
+        return F.when(s["start"] < state["at"], F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["done"].alias("done"))).otherwise(
             F.struct(s["end"].alias("at"), F.concat(state["done"], gap, F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("done")))
 
     first = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("done"))

@@ -160,6 +160,15 @@ def test_personal_data_is_found_and_masked(spark):
     assert (rows[1].masked, rows[1].spans, rows[2].masked) == (None, [], "")
 
 
+def test_overlapping_personal_data_is_masked_whole(spark):
+    # Addresses and numbers are made up for the test.
+    texts = ["call +1 555 123 4567 2pac@example.org now", "10.0.0.1.jane@example.org", "a@example.org,b@example.org", "jo.10.0.0.1.x@example.org, ok"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pii.personal_spans(table, pii.fit_span_model([]))
+    masked = found.orderBy("doc_id").select(pii.mask_spans(F.col("text"), F.col("spans"))).collect()
+    assert [r[0] for r in masked] == ["call [PHONE] now", "[EMAIL]", "[EMAIL],[EMAIL]", "[EMAIL], ok"]
+
+
 def test_quoted_benchmark_items_are_found(spark):
     words = [f"w{i}" for i in range(80)]
     item, near = " ".join(words[:40]), " ".join(words[:39] + ["other"])
