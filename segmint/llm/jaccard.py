@@ -209,11 +209,12 @@ def _region_links(table: pa.Table) -> pa.Table:
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Rows (doc_id, n_shingles, component_id, key) for documents (doc_id, text); `key` is a hash of the text.
+    """Rows (doc_id, n_shingles, component_id, key, leads) for documents (doc_id, text); `key` is a hash of the text.
 
     component_id is the smallest doc_id that links lead to, the document's own
     included. Documents without words or text have no shingles and link with nothing. Letters
-    A-Z count as lower case. Rows that repeat a doc_id are linked like any others.
+    A-Z count as lower case. Rows that repeat a doc_id are linked like any others. `leads` marks the
+    smallest pair of doc_id and key in each component, NULL being the largest doc_id.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("key"))
     sizes = stored(texts.mapInArrow(_sizes, "doc_id long, key long, n_shingles long"), "set-sizes")
@@ -238,21 +239,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = components(links)
     named = (sizes.join(groups, sizes["key"] == groups["node"], "left")
              .select("doc_id", "n_shingles", "key", F.when(F.col("n_shingles") > 0, F.coalesce("component", "key")).alias("group")))
-    smallest = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    return named.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "key")
+    pair = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    smallest = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"), F.min(pair).alias("leader"))
+    return named.join(smallest, "group", "left").select(
+        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "key",
+        (F.col("group").isNull() | F.col("leader").eqNullSafe(pair)).alias("leads"))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """`documents` with one row of each family: the smallest doc_id; of equal rows, one."""
+    """`documents` with one row of each family: the smallest doc_id, NULL last; of rows that share it, one.
+
+    Documents without words have no family; of those with equal doc_id and text, one stays.
+    """
     found = stored(near_duplicates(documents), "families")
     marked = documents.withColumn("_id", F.struct("doc_id", F.xxhash64("text").alias("key")))
     row = F.struct("doc_id", "key").alias("_id")
-    other = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(row).distinct()
-    again = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "key").count().where("count > 1").select(row)
+    other = found.where(~F.col("leads")).select(row).distinct()
+    again = found.where("leads").groupBy("doc_id", "key").count().where("count > 1").select(row)
     kept = marked.join(sized(stored(other.unionByName(again), "dropped-rows")), "_id", "left_anti")
     return kept.unionByName(marked.join(sized(stored(again, "repeated-rows")), "_id", "left_semi").dropDuplicates(["_id"])).drop("_id")
 
 
 def document_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of shingles and its family of near duplicates."""
-    return near_duplicates(read_table(spark, data_dir, "documents")).drop("key")
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("key", "leads")

@@ -52,6 +52,16 @@ def test_families_are_the_components_of_all_similar_pairs(documents, monkeypatch
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_one_row_of_each_family_stays(spark):
+    text = lambda name, last: " ".join([f"{name}{i}" for i in range(60)] + [last])
+    rows = [(1, text("a", "x")), (1, text("a", "y")), (1, text("a", "y")), (2, text("a", "z")), (None, text("a", "z")),
+            (None, text("b", "x")), (None, text("b", "y")), (None, text("b", "y")), (None, text("c", "x")), (1, text("d", "x")),
+            (3, ""), (3, ""), (4, ""), (None, None), (None, None)]
+    kept = jaccard.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    found = sorted((str(r.doc_id), (r.text or "-")[0]) for r in kept)
+    assert found == [("1", "a"), ("1", "d"), ("3", "-"), ("4", "-"), ("None", "-"), ("None", "b"), ("None", "c")]
+
+
 def test_links_do_not_depend_on_the_order_of_rows():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**60, 60)
