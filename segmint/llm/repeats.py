@@ -1,9 +1,8 @@
-"""Remove passages that already stand in an earlier text, by relative Lempel-Ziv factors.
+"""Remove passages that already stand in an earlier text, by hashes of 20-word windows.
 
-A window is 20 consecutive words. Documents are factored against all earlier text: a
-factor is a longest run of words each of whose windows starts earlier too, in a smaller doc_id
-or further up in the same document. Every factor is at least a window long, and its
-words go. At the border of two factors each window counts by itself.
+A window is 20 consecutive words. It repeats if an equal one starts earlier, in a smaller doc_id
+or further up in the same document. The words of all repeated windows go. Repeated windows that
+overlap or touch are joined into factors; the windows of a factor can repeat different places.
 
 The reference index is cut into blocks by the hash of the windows, and every document
 meets every block through the windows it sends there. Few are sent: each window has an
