@@ -34,11 +34,11 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![0-9A-Za-z])(?=[0-9]{0,40}[A-Za-z])(?=[A-Za-z]{0,40}[0-9])[0-9A-Za-z]{16,}+",
+    "secret": r"(?<![0-9A-Za-z])(?=[0-9]*+[A-Za-z])(?=[A-Za-z]*+[0-9])[0-9A-Za-z]{16,}+",
 }
 #: A text without this has no span of the kind.
 HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}",
-         "phone": r"\+[0-9]", "secret": r"(?<![0-9A-Za-z])(?=[A-Za-z]{0,40}[0-9])[0-9A-Za-z]{16}"}
+         "phone": r"\+[0-9]", "secret": r"(?<![0-9A-Za-z])(?=[A-Za-z]*+[0-9])[0-9A-Za-z]{16}"}
 WORDS = {
     "email": r"mail|contact|write", "ip": r"\bip\b|address|host|server", "card": r"card|visa|master|amex|pay",
     "phone": r"phone|tel|call|mobile|fax", "secret": r"password|passwd|pwd|secret|token|key|credential|auth",

@@ -179,6 +179,15 @@ def test_overlapping_personal_data_is_masked_whole(spark):
     assert [r[0] for r in masked] == ["call [PHONE] now", "[EMAIL]", "[EMAIL],[EMAIL]", "[EMAIL], ok"]
 
 
+def test_secrets_are_proposed_wherever_their_first_digit_or_letter_is(spark):
+    # Keys are made up for the test.
+    keys = ["k" * 60 + "7abc", "7" * 60 + "k", "k" * 300_000 + "7", "k" * 300_000, "7" * 300_000, "k7" * 7]
+    table = spark.createDataFrame([(i, f"token={key} end") for i, key in enumerate(keys)], "doc_id long, text string")
+    spans = F.filter(pii.candidate_spans(F.col("text")), lambda s: s["kind"] == "secret")
+    found = table.select("doc_id", spans.alias("spans")).orderBy("doc_id").collect()
+    assert [[(s.start, s.end) for s in r.spans] for r in found] == [[(6, 6 + len(key))] for key in keys[:3]] + [[]] * 3
+
+
 def test_quoted_benchmark_items_are_found(spark):
     words = [f"w{i}" for i in range(80)]
     item, near = " ".join(words[:40]), " ".join(words[:39] + ["other"])
