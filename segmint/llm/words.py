@@ -49,6 +49,7 @@ class Words:
     data: np.ndarray  # the bytes of the slice
     starts: np.ndarray  # first byte of each word in data
     ends: np.ndarray  # byte after each word
+    offsets: np.ndarray  # row i has the bytes offsets[i] to offsets[i + 1]
 
     def word_rows(self) -> np.ndarray:
         """For each word, its row within the slice."""
@@ -88,7 +89,7 @@ def _words(first: int, last: int, data: np.ndarray, offsets: np.ndarray, lower:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[:-1], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(first, last, hashes, np.searchsorted(starts, offsets), data, starts, ends)
+    return Words(first, last, hashes, np.searchsorted(starts, offsets), data, starts, ends, offsets)
 
 
 def run_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
