@@ -7,7 +7,7 @@ sets count as one throughout. The work has three steps:
    an order of its own. Neighbours with a common prefix of two hashes form a region, and those whose whole
    signatures agree in enough places become candidates. A region with many sets goes on to deeper prefixes,
    in several new orders at once, so that a pair that links still meets. A region whose sets are alike
-   anyway would not get smaller; there, each set and its neighbour are candidates.
+   anyway would not get smaller and stays together as it is.
 2. Candidates are joined into clusters. No link leads out of a cluster.
 3. Within each cluster, full shingle sets decide. A cluster too large for one task is cut into parts, and
    every two parts meet in a task.
@@ -112,8 +112,16 @@ def spanning_links(size: int, similar: Callable[[int, np.ndarray], np.ndarray])
     return found
 
 
-def _region_pairs(signs: np.ndarray) -> list[tuple[int, int]]:
-    return spanning_links(len(signs), lambda one, others: (signs[others] == signs[one]).sum(1) >= AGREE)
+def _stars(keys: np.ndarray, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    """Pairs that link each row with the smallest key that links lead to; trees that find the same group give the same pairs."""
+    centre = keys
+    while True:
+        nearer = centre.copy()
+        np.minimum.at(nearer, one, centre[other])
+        np.minimum.at(nearer, other, nearer[one])
+        if (nearer == centre).all():
+            return _rows(centre[centre != keys], keys[centre != keys])
+        centre = nearer
 
 
 def _grow(last_level: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -129,12 +137,12 @@ def _grow(last_level: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         new = mix(values + mix(np.array([seed], np.uint64)))
         return _rows(new.ravel().view(np.int64), np.repeat(keys, BRANCHES), np.repeat(signs, BRANCHES, axis=0))
 
-    def chain(keys: np.ndarray) -> pa.RecordBatch:
-        return _rows(keys[:-1], keys[1:])
+    def together(keys: np.ndarray) -> pa.RecordBatch:
+        return _rows(np.repeat(keys[:1], len(keys) - 1), keys[1:])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = (0, np.zeros((0, HASHES), np.uint8), np.zeros(0, np.int64))  # the rows of the last region so far
-        large = None  # what happens to the rest of a large region: "deeper" or "chain"
+        large = None  # what happens to the rest of a large region: "deeper" or "together"
         for batch in batches:
             if not len(batch):
                 continue
@@ -152,35 +160,36 @@ def _grow(last_level: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 yield from settle_many(cuts[1:-1], regions, signs, keys)
             a = cuts[-2]
             held = (regions[a], signs[a:], keys[a:])
-            if len(keys) - a > REGION:  # pass on what is there and keep the last row as the neighbour of the next one
+            if len(keys) - a > REGION:  # pass on what is there but for the first row, which the next ones need
                 large = large or choose(signs[a:])
-                yield deeper(regions[a], signs[a:-1], keys[a:-1]) if large == "deeper" else chain(keys[a:])
-                held = (regions[a], signs[-1:], keys[-1:])
+                yield deeper(regions[a], signs[a + 1:], keys[a + 1:]) if large == "deeper" else together(keys[a:])
+                held = (regions[a], signs[a:a + 1], keys[a:a + 1])
         if len(held[2]):
             yield from settle(*held, large)
 
     def choose(signs: np.ndarray) -> str:
         half = len(signs) // 2
-        return "chain" if last_level or (signs[:half] == signs[half:2 * half]).mean() >= ALIKE else "deeper"
+        return "together" if last_level or (signs[:half] == signs[half:2 * half]).mean() >= ALIKE else "deeper"
 
     def settle(region: int, signs: np.ndarray, keys: np.ndarray, large: str | None) -> Iterator[pa.RecordBatch]:
         if large or len(keys) > REGION:
-            yield deeper(region, signs, keys) if (large or choose(signs)) == "deeper" else chain(keys)
+            yield deeper(region, signs, keys) if (large or choose(signs)) == "deeper" else together(keys)
         elif len(keys) > 1:
-            pairs = np.array(_region_pairs(signs), np.int64).reshape(-1, 2)
-            yield _rows(keys[pairs[:, 0]], keys[pairs[:, 1]])
+            pairs = spanning_links(len(signs), lambda one, others: (signs[others] == signs[one]).sum(1) >= AGREE)
+            yield _stars(keys, *np.array(pairs, np.int64).reshape(-1, 2).T)
 
     def settle_many(cuts: np.ndarray, regions: np.ndarray, signs: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Regions between the cuts: small ones all at once, by the distance of their rows."""
         sizes = np.diff(cuts)
         for a, size in zip(cuts[:-1][sizes > 8], sizes[sizes > 8], strict=True):
             yield from settle(regions[a], signs[a:a + size], keys[a:a + size], None)
+        found = []
         for apart in range(1, 8):
             some = (sizes > apart) & (sizes <= 8)
             n = sizes[some] - apart
             one = np.repeat(cuts[:-1][some] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            one = one[(signs[one] == signs[one + apart]).sum(1) >= AGREE]
-            yield _rows(keys[one], keys[one + apart])
+            found.append((one[(signs[one] == signs[one + apart]).sum(1) >= AGREE], apart))
+        yield _stars(keys, np.concatenate([one for one, _ in found]), np.concatenate([one + apart for one, apart in found]))
 
     return walk
 
