@@ -20,10 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,12 +41,12 @@ FIT_CONCURRENCY = 4
 
 @dataclass
 class Model:
-    """One k-means model: its name, feature columns and current centres."""
+    """One k-means model: its name, feature columns, current centres and, once known, its cost."""
 
     name: str
     features: tuple[str, ...]
     centres: Centres
-    sizes: list[int] = field(default_factory=list)
+    cost: float | None = None
 
     @property
     def k(self) -> int:
@@ -69,15 +70,13 @@ def sizes(df: DataFrame, model: Model) -> dict[int, int]:
 # ---------------------------------------------------------------- MLlib fit
 
 
-def fit_mllib(df: DataFrame, features: Sequence[str], k: int, seed: int = 1, **params) -> Centres:
+def fit_mllib(df: DataFrame, features: Sequence[str], k: int, seed: int = 1) -> Centres:
     """Fit MLlib k-means on the given (filled) columns; return the centres.
 
     With fewer distinct points than k, MLlib returns fewer centres.
     """
-    vec = "__kmeans_features"
-    data = to_ml_vector(df.select(*features), features, vec)
-    model = KMeans(k=k, seed=seed, featuresCol=vec, **params).fit(data)
-    return [[float(v) for v in c] for c in model.clusterCenters()]
+    (model,) = fit_mllib_many(df, [("", features, k)], seed)
+    return model.centres
 
 
 # ---------------------------------------------------------------- given starts
@@ -235,14 +234,23 @@ def fit_mllib_many(df: DataFrame, specs: Sequence[tuple[str, Sequence[str], int]
 
     Each fit is a sequence of small Spark jobs; running several side by side
     keeps the executors busy between one fit's jobs. Results do not depend on
-    the concurrency.
+    the concurrency. Fits of the same features share one cached column of vectors;
+    MLlib would cache a copy for each fit otherwise.
     """
+    vectors = {f: to_ml_vector(df.select(*f), f).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+               for f in {tuple(features) for _, features, _ in specs}}
+
     def fit(item):
         name, features, k = item
-        return Model(name, tuple(features), fit_mllib(df, features, k, seed))
-
-    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        return list(pool.map(fit, specs))
+        model = KMeans(k=k, seed=seed).fit(vectors[tuple(features)])
+        return Model(name, tuple(features), [[float(v) for v in c] for c in model.clusterCenters()])
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            return list(pool.map(fit, specs))
+    finally:
+        for column in vectors.values():
+            column.unpersist()
 
 
 def cost_sweep_mllib(df: DataFrame, features: Sequence[str], lower: int, upper: int,

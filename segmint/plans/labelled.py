@@ -11,7 +11,7 @@ from segmint.operators import prepare as prep
 from segmint.operators import reports
 from segmint.plans.common import kpis, selected
 from segmint.plans.preparation import PREPARED_CTE
-from segmint.session import job_dir
+from segmint.session import result_dir
 from segmint.sources import sinks
 from segmint.sources.tables import read_table
 
@@ -75,14 +75,14 @@ def contract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the cpx x usage cross counts as one CSV file with a header, then read it back."""
-    folder = folder or job_dir(spark, "reports", "cross_counts")
+    folder = folder or result_dir(spark, data_dir, "reports", "cross_counts")
     sinks.write_report(cross_counts(spark, data_dir), folder, "csv")
     return sinks.read_report(spark, folder, "cluster_cpx int, cluster_usage int, count bigint", "csv")
 
 
 def report_set_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the three profiles, one Parquet folder each, and read them back in long form."""
-    folder = folder or job_dir(spark, "reports", "profiles")
+    folder = folder or result_dir(spark, data_dir, "reports", "profiles")
     labelled = attach_labels(spark, data_dir)
     dims = {d.name: d for d in spec.CLUSTERED_DIMENSIONS}
     paths = sinks.write_report_set({name: reports.cluster_profile(labelled, d) for name, d in dims.items()}, folder)
@@ -91,7 +91,7 @@ def report_set_roundtrip(spark: SparkSession, data_dir: str, folder: str | None
 
 def result_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the labelled table as Parquet, replacing any earlier one, and read it back."""
-    folder = folder or job_dir(spark, "labelled")
+    folder = folder or result_dir(spark, data_dir, "labelled")
     sinks.write_table(attach_labels(spark, data_dir), folder)
     return spark.read.parquet(folder)
 

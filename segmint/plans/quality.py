@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmint import spec
 from segmint.operators import quality
-from segmint.session import job_dir
+from segmint.session import result_dir
 from segmint.sources.sinks import write_table
 from segmint.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_null_keys(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the rows without a key to a quarantine folder (replacing it) and read them back."""
-    folder = folder or job_dir(spark, "quarantine", "null_keys")
+    folder = folder or result_dir(spark, data_dir, "quarantine", "null_keys")
     extract = read_table(spark, data_dir, "subscriber_kpis")
     write_table(quality.null_key_rows(extract), folder)
     return spark.read.parquet(folder)

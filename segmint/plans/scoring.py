@@ -21,7 +21,7 @@ from segmint.operators import prepare as prep
 from segmint.operators import reports
 from segmint.operators.labels import current_labels, skew_safe_join
 from segmint.plans.common import kpis, selected
-from segmint.session import job_dir
+from segmint.session import result_dir
 from segmint.sources.tables import read_table
 
 # Largest saved model accepted for inlining (rows of either model table).
@@ -83,16 +83,20 @@ def read_model(spark: SparkSession, data_dir: str) -> dict[str, DimensionModel]:
     return load_model(read_table(spark, data_dir, "feature_scaling"), read_table(spark, data_dir, "segment_centres"))
 
 
-def score(prepared_rows: DataFrame, models: dict[str, DimensionModel], keep: list[str] | None = None,
+def standardized(prepared_rows: DataFrame, models: dict[str, DimensionModel], keep: Sequence[str] = (spec.KEY,),
+                 key: str = spec.KEY) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The keyed rows with every dimension's standardised vector, and the names of its columns."""
+    names = {d.name: [f"__z_{d.name}_{j}" for j in range(len(models[d.name].features))] for d in spec.CLUSTERED_DIMENSIONS}
+    zs = [z.alias(name) for d, columns in names.items() for name, z in zip(columns, models[d].z(), strict=True)]
+    return prepared_rows.where(F.col(key).isNotNull()).select(*keep, *zs), names
+
+
+def score(prepared_rows: DataFrame, models: dict[str, DimensionModel], keep: Sequence[str] = (spec.KEY,),
           key: str = spec.KEY) -> DataFrame:
     """Label every keyed prepared row with the saved model of each clustered dimension."""
-    keep = keep or [key]
-    dims = [(d, models[d.name]) for d in spec.CLUSTERED_DIMENSIONS]
-    zs = {f"__z_{d.name}_{j}": z for d, m in dims for j, z in enumerate(m.z())}
-    standardized = prepared_rows.where(F.col(key).isNotNull()).select(
-        *keep, *[z.alias(name) for name, z in zs.items()])
-    labels = {d.label: m.labeller([f"__z_{d.name}_{j}" for j in range(len(m.features))]) for d, m in dims}
-    return add_labels(standardized, labels, drop=list(zs))
+    rows, names = standardized(prepared_rows, models, keep, key)
+    labels = {spec.dimension(d).label: models[d].labeller(columns) for d, columns in names.items()}
+    return add_labels(rows, labels, drop=[c for columns in names.values() for c in columns])
 
 
 def score_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +116,7 @@ def score_current_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
     first, so the merge runs once although the means and the labels both read it.
     """
     from segmint.plans.segmentation import merge_kpi_updates
-    snapshot = merge_kpi_updates(spark, data_dir, out_dir or job_dir(spark, "scoring", "current_snapshot"))
+    snapshot = merge_kpi_updates(spark, data_dir, out_dir or result_dir(spark, data_dir, "scoring", "current_snapshot"))
     prepared_rows = prep.prepare_kpis(snapshot, carry=["update_id"])
     return score(prepared_rows, read_model(spark, data_dir), keep=[spec.KEY, "update_id"])
 

@@ -21,6 +21,8 @@ Plan shape, for large inputs:
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,9 +36,12 @@ from segmint.operators import features as feat
 from segmint.operators import kmeans as km
 from segmint.operators import prepare as prep
 from segmint.operators import reports
+from segmint.operators.separation import cluster_quality
 from segmint.operators.updates import merge_updates
 from segmint.plans.common import filled_logged_features, kpis
-from segmint.session import job_dir
+from segmint.plans.saved_model import model_folder, save_model
+from segmint.plans.scoring import load_model, score
+from segmint.session import result_dir
 from segmint.sources import sinks
 from segmint.sources.tables import read_table, scan_kpis
 
@@ -81,9 +86,13 @@ def z_expressions(scaler: feat.Scaler, features: tuple[str, ...]) -> list[Column
     return out
 
 
-def fit_dimensions(filled: DataFrame, settings: SegmentationSettings,
-                   key: str = spec.KEY) -> tuple[feat.Scaler, dict[str, km.Model]]:
-    """Fit the scaler once over all features, then one k-means model per dimension."""
+@contextmanager
+def fitted_dimensions(filled: DataFrame, settings: SegmentationSettings,
+                      key: str = spec.KEY) -> Iterator[tuple[DataFrame, feat.Scaler, dict[str, km.Model]]]:
+    """Fit the scaler once over all features, then one k-means model per dimension.
+
+    Gives the standardised rows too, which stay persisted within the context.
+    """
     scaler = feat.fit_scaler(filled, spec.ALL_FEATURES)
     rows = feat.standardize_columns(filled, scaler)
     if settings.partitions:
@@ -95,9 +104,18 @@ def fit_dimensions(filled: DataFrame, settings: SegmentationSettings,
             models = km.fit_mllib_many(rows, [(d.name, d.features, k) for d, k in dims], settings.seed)
         else:
             models = km.fit_given_starts(rows, [(d.name, d.features, k) for d, k in dims], settings.steps, key)
+        yield rows, scaler, {m.name: m for m in models}
     finally:
         rows.unpersist()
-    return scaler, {m.name: m for m in models}
+
+
+def fit_dimensions(filled: DataFrame, settings: SegmentationSettings,
+                   key: str = spec.KEY) -> tuple[feat.Scaler, dict[str, km.Model]]:
+    """The scaler and the model of each dimension, with the cost of each fit."""
+    with fitted_dimensions(filled, settings, key) as (rows, scaler, models):
+        for m, cost in zip(models.values(), km.costs(rows, list(models.values()))):
+            m.cost = cost
+    return scaler, models
 
 
 def label_in_place(rows: DataFrame, scaler: feat.Scaler, models: dict[str, km.Model]) -> DataFrame:
@@ -114,8 +132,8 @@ def segment(kpi_rows: DataFrame, out_dir: str, settings: SegmentationSettings =
             key: str = spec.KEY) -> DataFrame:
     """Run the segmentation and write its outputs under `out_dir`; return the labelled table.
 
-    Outputs: summary/, labelled/ (Parquet), profile_cpx/, profile_usage/,
-    profile_All/, cross_counts/ (reports in the chosen format).
+    Outputs: summary/, model/ (scaler, centres and costs), labelled/ (Parquet), profile_cpx/,
+    profile_usage/, profile_All/, cross_counts/ (reports in the chosen format).
     """
     settings.check()
     kpi_rows = scan_kpis(kpi_rows)
@@ -126,6 +144,7 @@ def segment(kpi_rows: DataFrame, out_dir: str, settings: SegmentationSettings =
     sinks.write_report(reports.summary_stats(selected), posixpath.join(out_dir, "summary"), fmt)
 
     scaler, models = fit_dimensions(filled_logged_features(selected, key), settings, key)
+    save_model(kpi_rows.sparkSession, model_folder(out_dir), scaler, models)
     labelled = label_in_place(selected.where(F.col(key).isNotNull()), scaler, models)
     labelled = labelled.select(*spec.SELECTED_COLUMNS, *[spec.dimension(n).label for n in models])
     table = posixpath.join(out_dir, "labelled")
@@ -151,7 +170,7 @@ def segment(kpi_rows: DataFrame, out_dir: str, settings: SegmentationSettings =
 def segment_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         report_format: str = "parquet") -> DataFrame:
     """The monthly segmentation with MLlib k-means (seed 1): k = 10, 10 and 20."""
-    out_dir = out_dir or job_dir(spark, "segmentation", "mllib")
+    out_dir = out_dir or result_dir(spark, data_dir, "segmentation", "mllib")
     settings = SegmentationSettings("mllib", report_format)
     settings.check()
     return segment(kpis(spark, data_dir), out_dir, settings)
@@ -160,7 +179,7 @@ def segment_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None
 def segment_subscribers_seeded(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                report_format: str = "parquet") -> DataFrame:
     """The monthly segmentation with reproducible k-means (given starts, 20 steps)."""
-    out_dir = out_dir or job_dir(spark, "segmentation", "given_starts")
+    out_dir = out_dir or result_dir(spark, data_dir, "segmentation", "given_starts")
     settings = SegmentationSettings("given_starts", report_format)
     settings.check()
     return segment(kpis(spark, data_dir), out_dir, settings)
@@ -182,7 +201,7 @@ def usage_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_kpi_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the update feed into the extract; the current snapshot is written as a table."""
-    out_dir = out_dir or job_dir(spark, "snapshot", "batch")
+    out_dir = out_dir or result_dir(spark, data_dir, "snapshot", "batch")
     extract = read_table(spark, data_dir, "subscriber_kpis")
     merged = merge_updates(extract, read_table(spark, data_dir, "kpi_updates"))
     sinks.write_table(merged, out_dir)
@@ -191,12 +210,33 @@ def merge_kpi_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def segment_current_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the update feed to the extract, then run the reproducible segmentation on it."""
-    out_dir = out_dir or job_dir(spark, "segmentation", "current_snapshot")
+    out_dir = out_dir or result_dir(spark, data_dir, "segmentation", "current_snapshot")
     snapshot = merge_kpi_updates(spark, data_dir, posixpath.join(out_dir, "snapshot"))
     return segment(snapshot.drop("update_id"), posixpath.join(out_dir, "segmentation"),
                    SegmentationSettings("given_starts"))
 
 
+def train_and_score_next_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit this month's segments, save the model and give next month's subscribers the same segments.
+
+    Next month's extract is this month's with the update feed applied. It is prepared with its own
+    imputation means; scaling and centres come from the saved tables.
+    """
+    out_dir = out_dir or result_dir(spark, data_dir, "segmentation", "handover")
+    rows = filled_logged_features(prep.select_features(prep.prepare_kpis(kpis(spark, data_dir))))
+    saved = save_model(spark, model_folder(out_dir), *fit_dimensions(rows, SegmentationSettings("given_starts")))
+    model = load_model(spark.read.parquet(saved["feature_scaling"]), spark.read.parquet(saved["segment_centres"]))
+    next_month = merge_kpi_updates(spark, data_dir, posixpath.join(out_dir, "next_month")).drop("update_id")
+    return score(prep.prepare_kpis(next_month), model)
+
+
+def segment_quality(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """Size, cost and separation of every segment of the reproducible segmentation."""
+    rows = filled_logged_features(prep.select_features(prep.prepare_kpis(kpis(spark, data_dir))))
+    with fitted_dimensions(rows, SegmentationSettings("given_starts", partitions=partitions)) as (standard, _, models):
+        return cluster_quality(standard, list(models.values()))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _EXTRACT = ", ".join(spec.EXTRACT_COLUMNS)

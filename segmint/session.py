@@ -6,6 +6,7 @@ names in `spark.checkpoint.dir`; the package never picks a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -28,3 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A stable sub-folder of the shared folder for one job's outputs."""
     return posixpath.join(shared_dir(spark), "segmint", *parts)
+
+
+def result_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A stable sub-folder for what a job makes of one data folder: a re-run replaces it, other data do not."""
+    return job_dir(spark, *parts, hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12])

@@ -20,7 +20,6 @@ once before the stream starts and enter the plan as literals.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,7 @@ from segmint import spec
 from segmint.operators import prepare as prep
 from segmint.operators.updates import ORDER_COLUMNS, merge_into_snapshot
 from segmint.plans.scoring import read_model, score
-from segmint.session import job_dir
+from segmint.session import result_dir
 from segmint.sources.tables import read_table, table_path
 
 # Part of every default stream folder: a change to a query's plan takes a new
@@ -40,8 +39,7 @@ PLAN_VERSION = 2
 
 
 def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return job_dir(spark, "streams", f"{name}-v{PLAN_VERSION}", digest)
+    return result_dir(spark, data_dir, "streams", f"{name}-v{PLAN_VERSION}")
 
 
 def exact_glob(path: str) -> str:
