@@ -58,6 +58,16 @@ def ln1p(c: Column | str) -> Column:
     return F.ln(c.cast("double") + F.lit(1.0))
 
 
+def utc_day(c: Column | str) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c) if isinstance(c, str) else c) / F.lit(86400)).cast("int"))
+
+
+def utc_month(c: Column | str) -> Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_day(c), "month")
+
+
 def zero_if_missing(c: Column | str) -> Column:
     """A double value with NULL and NaN replaced by 0.0."""
     c = (F.col(c) if isinstance(c, str) else c).cast("double")

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
@@ -74,13 +74,26 @@ def fit_imputer(df: DataFrame, columns: Sequence[str] = spec.IMPUTED_COLUMNS) ->
 
     Raises ValueError naming every column that has no present value at all.
     """
+    return _imputer(df.agg(*_imputer_exprs(df, columns)).first(), _types(df), columns)
+
+
+def fit_imputers(df: DataFrame, group: str, columns: Sequence[str] = spec.IMPUTED_COLUMNS) -> dict:
+    """`fit_imputer` for each value of `group`, of which there should be few, in one aggregate."""
+    rows = df.groupBy(group).agg(*_imputer_exprs(df, columns)).collect()
+    return {row[group]: _imputer(row, _types(df), columns) for row in rows}
+
+
+def _imputer_exprs(df: DataFrame, columns: Sequence[str]):
     types = _types(df)
     aggs = list(_mean_exprs(df, columns))
     for c in columns:
         if not is_floating(types[c]):
             aggs.append(F.sum(F.col(c).cast(DecimalType(38, 0))).alias(f"sum_{c}"))
         aggs.append(F.count(present(c, types[c])).alias(f"n_{c}"))
-    row = df.agg(*aggs).first()
+    return aggs
+
+
+def _imputer(row: Row, types: Mapping[str, DataType], columns: Sequence[str]) -> ImputationMeans:
     empty = [c for c in columns if row[f"n_{c}"] == 0]
     if empty:
         raise ValueError(f"cannot impute: no present value in column(s) {', '.join(empty)}")

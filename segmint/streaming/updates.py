@@ -21,12 +21,14 @@ once before the stream starts and enter the plan as literals.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from segmint import spec
+from segmint.functions.columns import utc_day
 from segmint.operators import prepare as prep
 from segmint.operators.updates import ORDER_COLUMNS, merge_into_snapshot
 from segmint.plans.scoring import read_model, score
@@ -60,7 +62,7 @@ def update_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1
             .parquet(exact_glob(path)))
 
 
-def scored_updates(spark: SparkSession, data_dir: str, updates: DataFrame) -> DataFrame:
+def scored_updates(spark: SparkSession, data_dir: str, updates: DataFrame, carry: Sequence[str] = ("update_id", "measured_at")) -> DataFrame:
     """Distinct keyed messages, prepared with the extract's means and labelled by the saved model.
 
     A message counts however late it arrives, so the ids of all messages are kept as
@@ -70,21 +72,7 @@ def scored_updates(spark: SparkSession, data_dir: str, updates: DataFrame) -> Da
     model = read_model(spark, data_dir)
     distinct = (updates.where(F.col(spec.KEY).isNotNull())
                 .dropDuplicates(["update_id"]))
-    carried = distinct.select("update_id", "measured_at", *spec.REQUIRED_COLUMNS)
-    return score(_prepare_keeping(carried, state), model, keep=["update_id", spec.KEY, "measured_at"])
-
-
-def _prepare_keeping(rows: DataFrame, state: prep.ImputationMeans) -> DataFrame:
-    """The preparation steps applied in place, keeping the message columns."""
-    return (rows.transform(prep.recode_sentinel)
-            .transform(prep.fill_constant)
-            .transform(lambda d: prep.impute(d, state))
-            .transform(prep.ratio_share)
-            .transform(prep.ratio_per_record)
-            .transform(prep.ratio_part)
-            .transform(prep.rescale)
-            .transform(prep.convert_units)
-            .transform(prep.indicator_flags))
+    return score(prep.prepare_kpis(distinct, state, carry), model, keep=[carry[0], spec.KEY, *carry[1:]])
 
 
 def stream_score_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,16 +87,11 @@ def stream_score_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(sink)
 
 
-def _day(c: str):
-    """UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(c)) / F.lit(86400)).cast("int"))
-
-
 def segment_counts(scored: DataFrame) -> DataFrame:
     """(day, dimension, cluster, updates) over scored messages."""
     pairs = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.col(d.label).alias("cluster"))
                       for d in spec.CLUSTERED_DIMENSIONS])
-    return (scored.select(_day("measured_at").alias("day"), F.inline(pairs))
+    return (scored.select(utc_day("measured_at").alias("day"), F.inline(pairs))
             .groupBy("day", "dimension", "cluster").agg(F.count(F.lit(1)).alias("updates")))
 
 
