@@ -2,11 +2,12 @@
 
 Texts are compared by shingles of five lower-case words, in windows as long as the
 item. A window that is similar to an item shares shingles with it, so windows are
-laid only where a shared shingle lines up with its place in the item; the other windows have
-nothing in common with any item. Windows and items get 64-bit SimHash fingerprints.
-Fingerprints are indexed by more blocks of bits than the radius allows bits to
-differ, so two within the radius agree in a whole block and meet in a join. The pairs are then
-compared exactly, by shingles weighted with how often they occur.
+laid only where a shared shingle lines up with its place in the item. Where the text ends before a window
+does, windows also start at every shared shingle. No other window is more similar. Every window is then compared exactly, by shingles weighted
+with how often they occur.
+
+Fingerprints such as SimHash take no part. Similar short texts differ in so many bits that a radius which keeps
+them all would keep most unrelated windows too.
 
 All work is on distinct texts; copies only take part in the final join.
 """
@@ -20,8 +21,6 @@ from segmint.llm.storage import stored
 from segmint.sources.tables import read_table
 
 WORDS = 5
-RADIUS = 20  # at similarity 0.8, about 10 bits differ, and more than 20 once in thousands
-BLOCKS = RADIUS + 1
 BROADCAST_ROWS = 500_000
 
 
@@ -39,35 +38,14 @@ def split_words(text: Column) -> Column:
 
 
 def shingles(texts: DataFrame, key: str, sizes: list[int]) -> DataFrame:
-    """Rows (key, at, size, hash): every run of words of each length in `sizes`, from place 1."""
+    """Rows (key, n_words, at, size, hash): every run of words of each length in `sizes`, from place 1."""
     def runs(size: int) -> Column:
         starts = F.when(F.size("words") >= size, F.sequence(F.lit(1), F.size("words") - size + 1)).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda i: F.struct(i.alias("at"), F.lit(size).alias("size"), F.xxhash64(F.slice("words", i, F.lit(size))).alias("hash")))
 
     # The words are a column of their own: inside the function above they would be split anew for each run.
     held = texts.select(key, split_words(F.col("text")).alias("words"))
-    return held.select(key, F.explode(F.concat(*map(runs, sizes))).alias("s")).select(key, "s.at", "s.size", "s.hash")
-
-
-def fingerprint(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """SimHash of the column `hash` for each key: a bit is set if most hashes have it."""
-    pair = 0x0000000100000001  # two counters in a long
-    sums = [F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(F.lit(pair))).alias(f"_{bit}") for bit in range(32)]
-    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *sums)
-    bits = F.lit(0).cast("long")
-    for bit in range(32):
-        low, high = F.col(f"_{bit}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"_{bit}", 32)
-        for half, place in ((low, bit), (high, bit + 32)):
-            bits = bits.bitwiseOR(F.when(half * 2 > F.col("_n"), F.shiftleft(F.lit(1).cast("long"), place)).otherwise(0))
-    return counted.select(*keys, bits.alias("print"))
-
-
-def _blocks(prints: DataFrame) -> DataFrame:
-    """One row for each block of bits of a fingerprint."""
-    cuts = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
-    parts = [F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("print", a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"))
-             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
-    return prints.withColumn("part", F.explode(F.array(*parts))).select("*", "part.block", "part.bits").drop("part")
+    return held.select(key, F.size("words").alias("n_words"), F.explode(F.concat(*map(runs, sizes))).alias("s")).select(key, "n_words", "s.at", "s.size", "s.hash")
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -91,22 +69,20 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
     lengths = parts.groupBy("item", "size").agg(F.count(F.lit(1)).alias("length"))
 
     texts = documents.where("text is not null").select(text_key().alias("text_key"), "text")
-    lined_up = shingles(texts, "text_key", sizes).join(sized(parts.withColumnRenamed("at", "item_at")), ["hash", "size"])
-    windows = stored(lined_up.select("text_key", "item", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start")).distinct()
+    lined_up = shingles(texts, "text_key", sizes).join(sized(parts.withColumnsRenamed({"at": "item_at", "n_words": "item_words"})), ["hash", "size"])
+    starts = F.array(F.greatest(F.col("at") - F.col("item_at"), F.lit(0)),
+                     F.when(F.col("at") - 1 + F.col("item_words") > F.col("n_words"), F.col("at") - 1))
+    windows = stored(lined_up.select("text_key", "item", F.explode(F.array_compact(starts)).alias("start")).distinct()
                      .join(lengths, "item"), "benchmark-windows")
 
     touched = windows.select("text_key").distinct()
     held = shingles(texts.join(sized(touched), "text_key", "left_semi").dropDuplicates(["text_key"]), "text_key", sizes)
     places = windows.withColumn("at", F.explode(F.expr("sequence(start + 1, start + int(length))")))
-    inside = stored(places.join(held, ["text_key", "at", "size"]).select("text_key", "item", "start", "length", "hash"), "benchmark-contents")
+    inside = places.join(held, ["text_key", "at", "size"]).select("text_key", "item", "start", "length", "hash")
 
     window = ["text_key", "item", "start", "length"]
-    index = _blocks(fingerprint(parts, ["item"])).withColumnRenamed("print", "item_print")
-    near = (_blocks(fingerprint(inside, window)).join(index, ["item", "block", "bits"])
-            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select(*window).distinct())
-
     in_item = parts.groupBy("item", "hash").agg(F.count(F.lit(1)).alias("there"))
-    in_window = inside.join(near, window, "left_semi").groupBy(*window, "hash").agg(F.count(F.lit(1)).alias("here"))
+    in_window = inside.groupBy(*window, "hash").agg(F.count(F.lit(1)).alias("here"))
     compared = (in_window.join(in_item, ["item", "hash"], "left").groupBy(*window)
                 .agg(F.sum(F.least("here", F.coalesce("there", F.lit(0)))).alias("both"), F.sum("here").alias("here"))
                 .withColumn("similarity", F.col("both") / (F.col("here") + F.col("length") - F.col("both")))
@@ -118,9 +94,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no passage like a benchmark item."""
+    """The documents that hold no passage like a benchmark item; further columns may have any names."""
     leaked = stored(contaminated(documents, benchmark).select("text_key").distinct(), "leaked-texts")
-    return documents.withColumn("_key", text_key()).join(sized(leaked), F.col("_key") == leaked["text_key"], "left_anti").drop("_key")
+    return documents.join(sized(leaked), F.xxhash64(F.lower(documents["text"])) == leaked["text_key"], "left_anti")
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from segmint.llm.components import components
 from segmint.llm.decontaminate import sized
-from segmint.llm.storage import stored
+from segmint.llm.storage import free_name, stored
 from segmint.llm.words import shingle_sets, word_slices
 from segmint.sources.tables import read_table
 
@@ -252,12 +252,13 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     Documents without words have no family; of those with equal doc_id and text, one stays.
     """
     found = stored(near_duplicates(documents), "families")
-    marked = documents.withColumn("_id", F.struct("doc_id", F.xxhash64("text").alias("key")))
-    row = F.struct("doc_id", "key").alias("_id")
+    row_id = free_name(documents, "row_id")
+    marked = documents.withColumn(row_id, F.struct("doc_id", F.xxhash64("text").alias("key")))
+    row = F.struct("doc_id", "key").alias(row_id)
     other = found.where(~F.col("leads")).select(row).distinct()
     again = found.where("leads").groupBy("doc_id", "key").count().where("count > 1").select(row)
-    kept = marked.join(sized(stored(other.unionByName(again), "dropped-rows")), "_id", "left_anti")
-    return kept.unionByName(marked.join(sized(stored(again, "repeated-rows")), "_id", "left_semi").dropDuplicates(["_id"])).drop("_id")
+    kept = marked.join(sized(stored(other.unionByName(again), "dropped-rows")), row_id, "left_anti")
+    return kept.unionByName(marked.join(sized(stored(again, "repeated-rows")), row_id, "left_semi").dropDuplicates([row_id])).drop(row_id)
 
 
 def document_families(spark: SparkSession, data_dir: str) -> DataFrame:

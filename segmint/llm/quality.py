@@ -161,10 +161,10 @@ def train_scorer(documents: DataFrame, ratings: DataFrame, sample: int = SAMPLE)
     return fit_scorer(rows, np.concatenate([*lists, np.zeros(0, np.int32)]), votes[:, 1:], bad)
 
 
-def with_quality(documents: DataFrame, scorer: Scorer, threshold: float = 0.5) -> DataFrame:
+def with_quality(documents: DataFrame, scorer: Scorer, threshold: float = 0.5, badness: str = "badness", rejected: str = "rejected") -> DataFrame:
     """Add `badness` (0 to 1) and `rejected` to every document; one without words is rejected.
 
-    Columns of these names are replaced.
+    Columns of these names are replaced; others can be given.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,10 +172,10 @@ def with_quality(documents: DataFrame, scorer: Scorer, threshold: float = 0.5) -
                 part = batch.slice(words.first, words.last - words.first)
                 bad = scorer.score(*features(words), fired(words).astype(float))
                 bad[np.diff(words.bounds) == 0] = 1.0
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(bad), pa.array(bad >= threshold)], [*part.schema.names, "badness", "rejected"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(bad), pa.array(bad >= threshold)], [*part.schema.names, badness, rejected])
 
-    kept = documents.drop("badness", "rejected")
-    return kept.mapInArrow(score, extended(kept, badness="double", rejected="boolean"))
+    kept = documents.drop(badness, rejected)
+    return kept.mapInArrow(score, extended(kept, **{badness: "double", rejected: "boolean"}))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

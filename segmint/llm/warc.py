@@ -27,6 +27,7 @@ from segmint.sources.tables import read_table
 
 FRAME_BYTES = 256 << 10
 BUNDLE_BYTES = 256 << 20
+TASK_BYTES = 16 << 20  # compressed, for each task that reads
 REVISIT_FROM_BYTES = 100
 DATE = "1970-01-01T00:00:00Z"
 
@@ -78,12 +79,17 @@ def record_bytes(row: dict) -> bytes:
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the path within it; Hadoop's names for S3 are understood."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+
+
 class _Bundle:
     """A bundle being written: frames, then the seek table."""
 
     def __init__(self, folder: str):
         self.path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        store, local = fs.FileSystem.from_uri(self.path)
+        store, local = _store(self.path)
         store.create_dir(local.rpartition("/")[0], recursive=True)
         self.out, self.at, self.frames = store.open_output_stream(local, compression=None), 0, []
         self.codec = zstandard.ZstdCompressor(level=3, write_checksum=True)
@@ -167,15 +173,18 @@ def parse_record(raw: bytes) -> tuple:
 def read_records(index: DataFrame) -> DataFrame:
     """Fetch the indexed records, a frame at a time, check their payloads and return PAGES.
 
-    `index` may be any selection of rows of a stored index.
+    `index` may be any selection of rows of a stored index. Frames are dealt by the size of the
+    archives; the index itself is so small that Spark would read them all in one task.
     """
-    frames = index.groupBy("bundle", "frame_start", "frame_bytes").agg(F.collect_list(F.struct("start", "bytes")).alias("at"))
+    size = index.select("bundle", "frame_start", "frame_bytes").distinct().agg(F.sum("frame_bytes")).first()[0] or 0
+    dealt = index.repartition(size // TASK_BYTES + 1, "bundle", "frame_start")
+    frames = dealt.groupBy("bundle", "frame_start", "frame_bytes").agg(F.collect_list(F.struct("start", "bytes")).alias("at"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = zstandard.ZstdDecompressor()
         for batch in batches:
             for row in batch.to_pylist():
-                store, local = fs.FileSystem.from_uri(row["bundle"])
+                store, local = _store(row["bundle"])
                 with store.open_input_file(local) as file:
                     file.seek(row["frame_start"])
                     raw = codec.decompress(file.read(row["frame_bytes"]))
@@ -186,7 +195,7 @@ def read_records(index: DataFrame) -> DataFrame:
 
 def seek_table(bundle: str) -> list[tuple[int, int]]:
     """Compressed and plain size of each frame, from the footer of one bundle."""
-    store, local = fs.FileSystem.from_uri(bundle)
+    store, local = _store(bundle)
     with store.open_input_file(local) as file:
         file.seek(file.size() - 9)
         frames, _, magic = struct.unpack("<IBI", file.read(9))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import os
 import random
@@ -218,3 +219,29 @@ def test_checksums_are_those_of_utf8(spark, small_dir):
     row = sharding.shard_documents(spark, small_dir).orderBy("doc_id").first()
     text = spark.read.parquet(f"{small_dir}/documents.parquet").orderBy("doc_id").first().text
     assert (row.size, row.text_crc32) == (len(text.encode()) + 1, zlib.crc32(text.encode()))
+
+
+def test_short_items_are_found_in_every_similar_window(spark):
+    rng = random.Random(9)
+    name = lambda: "".join(rng.choices("abcdefghijkl", k=5))
+    items = [[name() for _ in range(rng.choice([3, 5, 6, 9, 9, 9, 14, 30, 60]))] for _ in range(3000)]
+    docs = []
+    for words in items:  # cut short, with a word more, less or changed, or as they are
+        some = list(words)
+        at = rng.randrange(len(some))
+        change = rng.choice(["end", "more", "less", "other", "none"])
+        some = some[:-1] if change == "end" else some[:at] + [name()] * (change != "less") + some[at + (change != "more"):] if change != "none" else some
+        docs.append([name() for _ in range(rng.randint(0, 9))] + some + [name() for _ in range(rng.choice([0, 0, 7]))])
+    counted = lambda words, size: collections.Counter(tuple(words[i:i + size]) for i in range(len(words) - size + 1))
+    expected = set()
+    for i, (item, doc) in enumerate(zip(items, docs, strict=True)):
+        size = min(5, len(item))
+        wanted = counted(item, size)
+        for start in range(len(doc)):
+            window = counted(doc[start:start + len(item)], size)
+            both = (wanted & window).total()
+            if both and both / (wanted.total() + window.total() - both) >= 0.8:
+                expected.add((i, i))
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], f"{key} long, text string").repartition(4)
+    found = decontaminate.contaminated(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert len(expected) > 1000 and {(r.doc_id, r.item_id) for r in found} == expected
