@@ -15,14 +15,16 @@ from segmint.llm.decontaminate import without_leaks
 from segmint.llm.jaccard import one_of_each
 from segmint.llm.pii import mask_spans, personal_spans, train_span_model
 from segmint.llm.quality import train_scorer, with_quality
-from segmint.llm.storage import stored
+from segmint.llm.storage import free_name, stored
 from segmint.sources.tables import read_table
 
 
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk and toxic documents."""
     scorer = train_scorer(docs, read_table(spark, sf_dir, "labels"))
-    return with_quality(docs, scorer).where("not rejected").select(docs.columns)
+    rejected = free_name(docs, "rejected")
+    scored = with_quality(docs, scorer, badness=free_name(docs, "badness"), rejected=rejected)
+    return scored.where(~F.col(rejected)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +39,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the kind of data in place of e-mail addresses, phone numbers, cards and the like."""
-    found = personal_spans(docs, train_span_model(docs), output="_spans")
-    masked = found.withColumn("text", mask_spans(F.col("text"), F.col("_spans")))
+    spans = free_name(docs, "spans")
+    found = personal_spans(docs, train_span_model(docs), output=spans)
+    masked = found.withColumn("text", mask_spans(F.col("text"), F.col(spans)))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
