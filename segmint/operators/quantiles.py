@@ -1,186 +1,84 @@
-"""Exact quantiles by distributed selection.
-
-The exact q-quantile here is the smallest value v with at least q n of the n
-present values <= v, i.e. the value of rank ceil(q n). Sorting the column or
-holding all its values in one task does not scale, so the rank is found by
-narrowing a value range:
-
-1. `percentile_approx` (rank error <= n / accuracy) proposes two pivots around
-   the target rank inside the current range; targets on the same column and
-   range share one sketch, so the first round builds one sketch per column;
-2. exact counts below and within the new range check that it still holds the
-   target rank (otherwise the range keeps the side that does);
-3. once a range holds few values, or stops shrinking, its distinct values with
-   their counts are collected (bounded) and the rank is read off exactly;
-4. if the rounds run out, the remaining range is sorted (distributed) and the
-   value at the rank is taken, so nothing unbounded reaches the driver.
-
-Each round is one aggregate over all columns and quantiles at once, and each
-round shrinks a range by a factor of about accuracy / 4, so a few rounds reach
-the exact answer at any size (about four rounds for 10^12 values at the default
-accuracy). The caller persists the input when it is expensive to recompute.
+"""Exact quantiles by counting on successive bits.
+
+The exact q-quantile here is the smallest value v with at least q n of the n present values <= v, i.e.
+the value of rank ceil(q n). The 64 bits of a double, read as a whole number in the right order, sort like
+the doubles themselves. Each pass counts the values by their next few bits, among those that share the
+bits found so far, and so fixes these bits of the value at the rank. After six passes all bits are known,
+whatever the size and distribution of the data. A task passes on its counts alone, and no values
+are sorted or collected. The caller persists the input when it is expensive to recompute.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BITS = 11  # counted in each pass
+_SIGN = np.uint64(1 << 63)
 
-@dataclass
-class _Target:
-    column: str
-    q: float
-    rank: int
-    lo: float | None = None
-    lo_inclusive: bool = True
-    hi: float | None = None
-    below: int = 0
-    inside: int = 0
-    stalled: bool = False
-    value: float | None = None
-    done: bool = False
-
-    def in_range(self, c):
-        cond = F.col(self.column).isNotNull()
-        if self.lo is not None:
-            cond = cond & ((F.col(self.column) >= self.lo) if self.lo_inclusive else (F.col(self.column) > self.lo))
-        if self.hi is not None:
-            cond = cond & (F.col(self.column) <= self.hi)
-        return cond
 
+def ordered_keys(values: np.ndarray) -> np.ndarray:
+    """Unsigned integers in the order of the doubles; -0.0 counts as 0.0."""
+    bits = (values + 0.0).view(np.uint64)
+    return np.where(bits & _SIGN, ~bits, bits | _SIGN)
 
-def exact_quantiles(values: DataFrame, columns: Sequence[str], qs: Sequence[float],
-                    accuracy: int = 1_000, max_candidates: int = 50_000,
-                    max_rounds: int = 12, counts: dict[str, int] | None = None
-                    ) -> dict[tuple[str, float], float | None]:
-    """Exact quantiles of double columns whose missing values are NULL.
-
-    `counts` (present values per column) saves a pass when the caller has them.
-    """
-    if counts is None:
-        counts = values.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
-    targets: list[_Target] = []
-    out: dict[tuple[str, float], float | None] = {}
-    for c in columns:
-        n = int(counts[c])
-        for q in qs:
-            if n == 0:
-                out[(c, q)] = None
-                continue
-            frac = Fraction(q).limit_denominator(1_000_000)
-            rank = max(1, math.ceil(frac * n))
-            targets.append(_Target(c, q, rank, inside=n))
-
-    for _ in range(max_rounds):
-        active = [t for t in targets if not t.done]
-        if not active:
-            break
-        _resolve(values, [t for t in active if t.inside <= max_candidates or t.stalled], max_candidates)
-        active = [t for t in targets if not t.done]
-        if not active:
-            break
-        _narrow(values, active, accuracy)
-    else:
-        for t in targets:
-            if not t.done:
-                _select_by_sorting(values, t)
 
-    for t in targets:
-        out[(t.column, t.q)] = t.value
-    return out
+def key_value(key: int) -> float:
+    """The double of an ordered key."""
+    key = np.uint64(key)
+    return float(np.array([key ^ _SIGN if key & _SIGN else ~key], np.uint64).view(np.float64)[0])
 
 
-def _select_by_sorting(values: DataFrame, t: _Target) -> None:
-    """Last resort when narrowing stalls: a distributed sort of the range, then the value at the rank."""
-    position = t.rank - t.below - 1
-    ranked = (values.where(t.in_range(t.column)).select(t.column).orderBy(t.column).rdd
-              .zipWithIndex().filter(lambda pair: pair[1] == position).map(lambda pair: pair[0][0]))
-    found = ranked.take(1)
-    t.value, t.done = (float(found[0]) if found else None), True
+def _count_bits(values: DataFrame, known: Sequence[tuple[str, int]], shift: int, width: int) -> dict[tuple[str, int], dict[int, int]]:
+    """For each (column, leading bits), how many values have them, by the `width` bits that follow, down to `shift`."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros(1 << width, np.int64) for _ in known]
+        for batch in batches:
+            keys = {}
+            for total, (column, start) in zip(totals, known, strict=True):
+                if column not in keys:
+                    present = batch[column].to_numpy(zero_copy_only=False).astype(float)
+                    keys[column] = ordered_keys(present[~np.isnan(present)]) >> np.uint64(shift)
+                here = keys[column]
+                here = here[here >> np.uint64(width) == np.uint64(start)]
+                total += np.bincount((here & np.uint64((1 << width) - 1)).astype(np.int64), minlength=1 << width)
+        for i, total in enumerate(totals):
+            some = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), i, np.int32)), pa.array(some.astype(np.int32)), pa.array(total[some])], ["i", "bits", "n"])
 
+    columns = list(dict.fromkeys(c for c, _ in known))
+    rows = values.select(*columns).mapInArrow(count, "i int, bits int, n long").groupBy("i", "bits").agg(F.sum("n").alias("n")).collect()
+    found: dict[tuple[str, int], dict[int, int]] = {k: {} for k in known}
+    for r in sorted(rows, key=lambda r: r["bits"]):
+        found[known[r["i"]]][r["bits"]] = r["n"]
+    return found
 
-def _resolve(values: DataFrame, targets: list[_Target], limit: int) -> None:
-    """Collect the distinct values (with counts) in each target's range and read off the rank."""
-    if not targets:
-        return
-    pairs = F.array(*[F.when(t.in_range(t.column), F.struct(F.lit(i).alias("t"), F.col(t.column).alias("v")))
-                      for i, t in enumerate(targets)])
-    grouped = (values.select(F.explode(pairs).alias("p")).where(F.col("p").isNotNull())
-               .select("p.t", "p.v").groupBy("t", "v").count())
-    per_target: dict[int, list[tuple[float, int]]] = {}
-    rows = grouped.limit(limit * len(targets) + 1).collect()
-    if len(rows) > limit * len(targets):
-        # Too many distinct values for a bounded collect: keep narrowing instead.
-        for t in targets:
-            t.stalled = False
-        return
-    for r in rows:
-        per_target.setdefault(r["t"], []).append((r["v"], r["count"]))
-    for i, t in enumerate(targets):
-        seen = t.below
-        for v, n in sorted(per_target.get(i, [])):
-            seen += n
-            if seen >= t.rank:
-                t.value, t.done = float(v), True
-                break
-        else:
-            t.stalled = False
 
+def exact_quantiles(values: DataFrame, columns: Sequence[str], qs: Sequence[float],
+                    counts: dict[str, int] | None = None) -> dict[tuple[str, float], float | None]:
+    """Exact quantiles of double columns whose missing values are NULL; NULL for a column without values.
 
-def _narrow(values: DataFrame, targets: list[_Target], accuracy: int) -> None:
-    """One round: approximate pivots around each target rank, then exact counts to check them."""
-    margin = 2.0 / accuracy
-    sketches: dict[tuple, list[int]] = {}
-    for i, t in enumerate(targets):
-        sketches.setdefault((t.column, t.lo, t.lo_inclusive, t.hi), []).append(i)
-    aggs, percentages = [], []
-    for j, members in enumerate(sketches.values()):
-        fractions = []
-        for i in members:
-            t = targets[i]
-            rel = (t.rank - t.below) / t.inside
-            fractions += [max(0.0, rel - margin), min(1.0, rel + margin)]
-        t = targets[members[0]]
-        aggs.append(F.percentile_approx(F.when(t.in_range(t.column), F.col(t.column)), fractions, accuracy)
-                    .alias(f"s{j}"))
-        percentages.append(members)
-    row = values.agg(*aggs).first()
-    pivots: dict[str, list | None] = {}
-    for j, members in enumerate(percentages):
-        got = row[f"s{j}"]
-        for n, i in enumerate(members):
-            pivots[f"p{i}"] = None if got is None else got[2 * n: 2 * n + 2]
-    checks = []
-    for i, t in enumerate(targets):
-        p = pivots[f"p{i}"]
-        if p is None:
-            t.stalled = True
-            continue
-        c = F.col(t.column)
-        checks += [F.count(F.when(c < p[0], 1)).alias(f"lt_lo{i}"), F.count(F.when(c <= p[0], 1)).alias(f"le_lo{i}"),
-                   F.count(F.when(c <= p[1], 1)).alias(f"le_hi{i}")]
-    counted = values.agg(*checks).first() if checks else None
-    for i, t in enumerate(targets):
-        p = pivots[f"p{i}"]
-        if p is None:
-            continue
-        lt_lo, le_lo, le_hi = counted[f"lt_lo{i}"], counted[f"le_lo{i}"], counted[f"le_hi{i}"]
-        before = t.inside
-        if t.rank <= lt_lo:
-            t.hi, t.inside = float(p[0]), le_lo - t.below
-        elif t.rank <= le_hi:
-            if p[0] == p[1]:
-                t.value, t.done = float(p[0]), True
-                continue
-            t.lo, t.lo_inclusive, t.hi = float(p[0]), True, float(p[1])
-            t.below, t.inside = lt_lo, le_hi - lt_lo
-        else:
-            t.inside = t.inside - (le_hi - t.below)
-            t.lo, t.lo_inclusive, t.below = float(p[1]), False, le_hi
-        t.stalled = t.inside >= before
+    `counts` (present values per column) saves a pass when the caller has them.
+    """
+    if counts is None:
+        counts = values.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
+    # For each quantile, its rank among the values that share the bits found so far, and these bits.
+    state = {(c, q): (max(1, math.ceil(Fraction(q).limit_denominator(1_000_000) * int(counts[c]))), 0) for c in columns for q in qs if counts[c]}
+    left = 64
+    while left and state:
+        width = min(BITS, left)
+        left -= width
+        found = _count_bits(values, list(dict.fromkeys((c, start) for (c, _), (_, start) in state.items())), left, width)
+        for (c, q), (rank, start) in state.items():
+            for bits, n in found[c, start].items():
+                if rank <= n:
+                    state[c, q] = rank, start << width | bits
+                    break
+                rank -= n
+    return {(c, q): key_value(state[c, q][1]) if (c, q) in state else None for c in columns for q in qs}

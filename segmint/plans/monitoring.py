@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from segmint import spec
-from segmint.functions.columns import missing, utc_month
+from segmint.functions.columns import missing, present, utc_month
 from segmint.operators import prepare as prep
 from segmint.operators.correlations import correlations
 from segmint.operators.drift import distribution_gaps
 from segmint.operators.features import filled_features
-from segmint.operators.labels import skew_safe_join
+from segmint.operators.labels import current_labels, skew_safe_join
 from segmint.operators.updates import winning_updates
 from segmint.plans.common import kpis, selected
 from segmint.plans.scoring import DimensionModel, read_model, score
@@ -98,6 +98,41 @@ def monthly_segment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_trend(kpis(spark, data_dir), read_table(spark, data_dir, "kpi_updates"), read_model(spark, data_dir))
 
 
+# ---------------------------------------------------------------- follow-up
+
+
+def labels_as_of(rows: DataFrame, labels: DataFrame, at: str, key: str = spec.KEY) -> DataFrame:
+    """Rows with the labels that their key had at the time in `at`; rows without any earlier labels drop out.
+
+    A key's label rows, one for each run, are brought together first, so the join has one row for each key.
+    """
+    each_run = labels.withColumn("run", F.struct(key, "labelled_at"))
+    runs = (current_labels(each_run, "run").groupBy(F.col(f"run.{key}").alias(key))
+            .agg(F.sort_array(F.collect_list(F.struct("labelled_at", *spec.LABELS)), asc=False).alias("runs")))
+    joined = skew_safe_join(rows, runs, key, "inner")
+    earlier = F.filter("runs", lambda run: run["labelled_at"] <= F.col(at))
+    return joined.withColumn("labels", F.get(earlier, F.lit(0))).where("labels is not null").select(*rows.columns, "labels.*").drop("labelled_at")
+
+
+def follow_up(updates: DataFrame, labels: DataFrame, key: str = spec.KEY) -> DataFrame:
+    """(month, dimension, cluster, updates, avg_...): contract descriptors measured after labelling, for each segment.
+
+    A message counts once, in the month it was measured and for the labels its subscriber had then. A NULL label is a segment.
+    """
+    messages = prep.indicator_flags(updates.where(F.col(key).isNotNull()).dropDuplicates(["update_id"]))
+    messages = messages.select(key, "measured_at", utc_month("measured_at").alias("month"), *spec.DESCRIPTORS)
+    labelled = labels_as_of(messages, labels.where(F.col(key).isNotNull()), "measured_at", key)
+    pairs = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.col(d.label).alias("cluster")) for d in spec.CLUSTERED_DIMENSIONS])
+    means = [F.avg(present(c, messages.schema[c].dataType)).alias(f"avg_{c}") for c in spec.DESCRIPTORS]
+    return (labelled.select("month", *spec.DESCRIPTORS, F.inline(pairs)).groupBy("month", "dimension", "cluster")
+            .agg(F.count(F.lit(1)).alias("updates"), *means))
+
+
+def segment_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, options and cancellations of each segment's subscribers in the months after they were labelled."""
+    return follow_up(read_table(spark, data_dir, "kpi_updates"), read_table(spark, data_dir, "segment_labels"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 
@@ -129,5 +164,22 @@ gaps AS (SELECT month, feature, abs(sum(step) OVER (PARTITION BY month, feature
 SELECT month, feature, any_value(updates) AS updates, max(gap) AS distance FROM gaps JOIN months USING (month) GROUP BY month, feature"""
 
 
+def _follow_up_sql() -> str:
+    from segmint.plans.labelled import _avg_sql
+    means = ", ".join(f"{_avg_sql(c)} AS avg_{c}" for c in spec.DESCRIPTORS)
+    parts = "\nUNION ALL\n".join(f"SELECT month, '{d.name}' AS dimension, {d.label} AS cluster, count(*) AS updates, {means} FROM labelled GROUP BY 1, 3"
+                                 for d in spec.CLUSTERED_DIMENSIONS)
+    order = ", ".join(f"l.{c} NULLS LAST" for c in spec.LABELS)
+    return f"""WITH messages AS (SELECT DISTINCT ON (update_id) * FROM kpi_updates WHERE user_id IS NOT NULL ORDER BY update_id),
+labelled AS MATERIALIZED (
+  SELECT * FROM (
+    SELECT m.*, CAST(date_trunc('month', timezone('UTC', m.measured_at)) AS DATE) AS month, {", ".join(f"l.{c}" for c in spec.LABELS)},
+           CASE WHEN kuendigung3_12 = 3 THEN 1 ELSE 0 END AS kuendigung3_12_3, CASE WHEN kuendigung3_12 = 13 THEN 1 ELSE 0 END AS kuendigung3_12_13,
+           row_number() OVER (PARTITION BY m.update_id ORDER BY l.labelled_at DESC, {order}) AS nth
+    FROM messages m JOIN segment_labels l ON l.user_id = m.user_id AND l.labelled_at <= m.measured_at) WHERE nth = 1)
+{parts}"""
+
+
+SEGMENT_FOLLOW_UP_SQL = _follow_up_sql()
 FEATURE_CORRELATIONS_SQL = _correlations_sql()
 FEATURE_DRIFT_SQL = _drift_sql()

@@ -121,21 +121,30 @@ def score_current_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
     return score(prepared_rows, read_model(spark, data_dir), keep=[spec.KEY, "update_id"])
 
 
-def migration(previous: DataFrame, current: DataFrame, key: str = spec.KEY) -> DataFrame:
-    """(dimension, previous_cluster, current_cluster, rows) over rows with a previous label row."""
-    prev = previous.select(key, *[F.col(d.label).alias(f"prev_{d.label}") for d in spec.CLUSTERED_DIMENSIONS])
-    joined = skew_safe_join(current, prev, key, "inner")
-    pairs = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.col(f"prev_{d.label}").alias("previous_cluster"),
+def migration(scored: DataFrame) -> DataFrame:
+    """(dimension, previous_cluster, current_cluster, rows) over rows with earlier and current labels."""
+    pairs = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.col(f"earlier_{d.label}").alias("previous_cluster"),
                                F.col(d.label).alias("current_cluster")) for d in spec.CLUSTERED_DIMENSIONS])
-    return (joined.select(F.inline(pairs))
+    return (scored.select(F.inline(pairs))
             .groupBy("dimension", "previous_cluster", "current_cluster")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def _earlier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_labels(read_table(spark, data_dir, "segment_labels")).select(
+        spec.KEY, *[F.col(d.label).alias(f"earlier_{d.label}") for d in spec.CLUSTERED_DIMENSIONS])
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How subscribers move from the last kept labels to the saved model's labels."""
-    previous = current_labels(read_table(spark, data_dir, "segment_labels"))
-    return migration(previous, score_subscribers(spark, data_dir))
+    """How subscribers move from the last kept labels to the saved model's labels.
+
+    The earlier labels are joined to the raw rows, so that rows are labelled once, after the join.
+    """
+    rows = kpis(spark, data_dir)
+    state = prep.fit_imputer(rows)
+    both = skew_safe_join(rows, _earlier_labels(spark, data_dir), spec.KEY, "inner")
+    earlier = [f"earlier_{d.label}" for d in spec.CLUSTERED_DIMENSIONS]
+    return migration(score(prep.prepare_kpis(both, state, carry=earlier), read_model(spark, data_dir), keep=earlier))
 
 
 def segment_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +155,7 @@ def segment_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     are unlabelled there); the current one is the saved model. Per dimension,
     segment and profile column: both means, the change and both segment sizes.
     """
-    stored = current_labels(read_table(spark, data_dir, "segment_labels")).select(
-        spec.KEY, *[F.col(d.label).alias(f"earlier_{d.label}") for d in spec.CLUSTERED_DIMENSIONS])
+    stored = _earlier_labels(spark, data_dir)
     rows = selected(kpis(spark, data_dir)).where(F.col(spec.KEY).isNotNull())
     both = skew_safe_join(rows, stored, spec.KEY, "left")
     scored = score(both, read_model(spark, data_dir), keep=both.columns)

@@ -10,9 +10,9 @@ stop resumes where it left off:
 * running counts are a streaming aggregation in complete mode (its state is a
   few rows per day, dimension and segment), written by `foreachBatch` with
   overwrite, so a replayed batch rewrites the same table;
-* snapshot upserts write a new snapshot version per micro-batch from the
-  previous one and then move a one-row pointer to it; replaying a batch rebuilds
-  the same version, so no update is lost or applied twice.
+* snapshot upserts write each micro-batch's winning updates as a delta and merge
+  the deltas into the base table from time to time, so a micro-batch costs its own
+  size; replaying a batch rewrites its delta, so no update is lost or applied twice.
 
 All static inputs (imputation means of the extract, the saved model) are fitted
 once before the stream starts and enter the plan as literals.
@@ -30,14 +30,16 @@ from pyspark.sql.utils import AnalysisException
 from segmint import spec
 from segmint.functions.columns import utc_day
 from segmint.operators import prepare as prep
-from segmint.operators.updates import ORDER_COLUMNS, merge_into_snapshot
+from segmint.operators.updates import ORDER_COLUMNS, merge_into_snapshot, winning_updates
 from segmint.plans.scoring import read_model, score
 from segmint.session import result_dir
 from segmint.sources.tables import read_table, table_path
 
 # Part of every default stream folder: a change to a query's plan takes a new
 # number, so a restart never resumes from a checkpoint of a different plan.
-PLAN_VERSION = 2
+PLAN_VERSION = 3
+# Micro-batches between two merges of the snapshot's base table.
+MERGE_EVERY = 20
 
 
 def _stream_dir(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -113,52 +115,67 @@ def stream_segment_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
 # ---------------------------------------------------------------- snapshot upserts
 
 
-def _version_path(root: str, version: int) -> str:
-    return posixpath.join(root, "versions", f"v{version + 1:09d}")
-
-
-def _current_version(spark: SparkSession, root: str) -> int | None:
+def _base(spark: SparkSession, root: str) -> tuple[int, int] | None:
+    """The last micro-batch that the base table holds, and the table's slot; NULL before the first write."""
     try:
-        row = spark.read.parquet(posixpath.join(root, "current")).first()
+        row = spark.read.parquet(posixpath.join(root, "bases")).agg(F.max(F.struct("batch", "slot")).alias("last")).first()
     except AnalysisException as err:
-        # The pointer does not exist before the first write.
         if "PATH_NOT_FOUND" in str(err):
             return None
         raise
-    return None if row is None else int(row["version"])
+    return None if row["last"] is None else (row["last"]["batch"], row["last"]["slot"])
+
 
+def _write_base(table: DataFrame, root: str, batch_id: int, slot: int) -> None:
+    """Write the slot that is not in use; readers move over once a row about it is added."""
+    table.write.mode("overwrite").parquet(posixpath.join(root, f"base{slot}"))
+    table.sparkSession.createDataFrame([(batch_id, slot)], "batch long, slot int").write.mode("append").parquet(posixpath.join(root, "bases"))
 
-def _point_to(spark: SparkSession, root: str, version: int) -> None:
-    spark.createDataFrame([(version,)], "version long").write.mode("overwrite").parquet(posixpath.join(root, "current"))
+
+def _write_delta(batch: DataFrame, root: str, batch_id: int, merge_every: int) -> None:
+    """Keep the winning updates of a micro-batch; a slot is free again once the base holds what it had."""
+    delta = winning_updates(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+    delta.write.mode("overwrite").parquet(posixpath.join(root, "deltas", f"slot={batch_id % (2 * merge_every)}"))
 
 
 def init_snapshot(spark: SparkSession, extract: DataFrame, root: str) -> None:
-    """Version -1 of the snapshot: the extract, with empty ordering columns."""
-    if _current_version(spark, root) is not None:
-        return
-    types = {"measured_at": "timestamp", "arrived_at": "timestamp", "update_id": "long"}
-    initial = extract.select(*spec.EXTRACT_COLUMNS, *[F.lit(None).cast(types[c]).alias(c) for c in ORDER_COLUMNS])
-    initial.write.mode("overwrite").parquet(_version_path(root, -1))
-    _point_to(spark, root, -1)
+    """Start with the extract, with empty ordering columns, unless there is a snapshot already."""
+    if _base(spark, root) is None:
+        types = {"measured_at": "timestamp", "arrived_at": "timestamp", "update_id": "long"}
+        _write_base(extract.select(*spec.EXTRACT_COLUMNS, *[F.lit(None).cast(types[c]).alias(c) for c in ORDER_COLUMNS]), root, -1, 0)
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    version = _current_version(spark, root)
-    if version is None:
+    """The current rows: the base table with later updates applied."""
+    found = _base(spark, root)
+    if found is None:
         raise RuntimeError(f"no snapshot under {root}")
-    return spark.read.parquet(_version_path(root, version))
+    batch_id, slot = found
+    base = spark.read.parquet(posixpath.join(root, f"base{slot}"))
+    try:
+        deltas = spark.read.parquet(posixpath.join(root, "deltas"))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):  # no micro-batch yet
+            return base
+        raise
+    return merge_into_snapshot(base, deltas.where(F.col("batch") > batch_id))
 
 
-def stream_merge_kpi_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the feed as a stream to a snapshot that starts as the extract; return the snapshot."""
+def stream_merge_kpi_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Apply the feed as a stream to a snapshot that starts as the extract; return the snapshot.
+
+    A micro-batch writes only its own updates. After `merge_every` of them, they are merged into the base table.
+    """
+    if merge_every < 1:
+        raise ValueError("merge_every must be at least 1")
     root = out_dir or _stream_dir(spark, "snapshot", data_dir)
     init_snapshot(spark, read_table(spark, data_dir, "subscriber_kpis"), root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = spark.read.parquet(_version_path(root, batch_id - 1))
-        merged = merge_into_snapshot(previous, batch)
-        merged.write.mode("overwrite").parquet(_version_path(root, batch_id))
-        _point_to(spark, root, batch_id)
+        _write_delta(batch, root, batch_id, merge_every)
+        merged, slot = _base(spark, root)
+        if batch_id - merged >= merge_every:
+            _write_base(read_snapshot(spark, root), root, batch_id, 1 - slot)
 
     query = (update_stream(spark, data_dir).writeStream.foreachBatch(upsert)
              .option("checkpointLocation", posixpath.join(root, "checkpoint"))

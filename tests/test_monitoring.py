@@ -26,7 +26,7 @@ SCALES = pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 
 
 @SCALES
-@pytest.mark.parametrize("name", ["feature_drift", "feature_correlations"])
+@pytest.mark.parametrize("name", ["feature_drift", "feature_correlations", "segment_follow_up"])
 def test_job_matches_sql(spark, name, scale):
     data_dir = os.path.join(data_root(), scale)
     found = getattr(monitoring, name)(spark, data_dir)

@@ -175,12 +175,14 @@ def _feed_in_parts(small_dir: str, parts: int) -> str:
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_stream_merge_over_several_batches_equals_batch_merge(spark, scale):
+@pytest.mark.parametrize("merge_every", [1, 3, 20])
+def test_stream_merge_over_several_batches_equals_batch_merge(spark, scale, merge_every):
     from conftest import data_root
     data_dir = _feed_in_parts(os.path.join(data_root(), scale), 4)
     out = _fresh()
-    streamed = streams.stream_merge_kpi_updates(spark, data_dir, out)
-    assert len(os.listdir(os.path.join(out, "versions"))) == 5  # the extract, then one per micro-batch
+    streamed = streams.stream_merge_kpi_updates(spark, data_dir, out, merge_every)
+    assert spark.read.parquet(os.path.join(out, "deltas")).agg(F.max("batch")).first()[0] == 3  # four micro-batches
+    assert spark.read.parquet(os.path.join(out, "bases")).count() == 1 + 4 // merge_every  # the extract, then one per merge
     batch = segmentation.merge_kpi_updates(spark, data_dir, _fresh())
 
     def rows(df):

@@ -30,22 +30,21 @@ def test_exact_quantiles_match_sorting(spark, seed):
     b = rng.integers(0, 3, size=5000).astype(float)  # heavy ties
     rows = [(float(x), float(y) if i % 7 else None) for i, (x, y) in enumerate(zip(a, b))]
     df = spark.createDataFrame(rows, "a double, b double")
-    got = exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75], accuracy=100, max_candidates=200)
+    got = exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75])
     present_b = [y for _, y in rows if y is not None]
     for q in (0.25, 0.5, 0.75):
         assert got[("a", q)] == _lower_quantile(a, q)
         assert got[("b", q)] == _lower_quantile(present_b, q)
 
 
-@pytest.mark.parametrize("rounds", [0, 1])
-def test_exact_quantiles_when_rounds_run_out(spark, rounds):
-    # No round, or one round that cannot finish: the sorted range gives the exact value.
+def test_exact_quantiles_of_awkward_values(spark):
+    # Neighbouring doubles, both signs, both zeros, infinities and very small and large values.
     rng = np.random.default_rng(7)
-    a = rng.normal(size=3000)
-    df = spark.createDataFrame([(float(x),) for x in a] + [(None,)], "a double")
-    got = exact_quantiles(df, ["a"], [0.1, 0.5, 0.9], accuracy=10, max_candidates=5, max_rounds=rounds)
-    for q in (0.1, 0.5, 0.9):
-        assert got[("a", q)] == _lower_quantile(a, q)
+    close = 1.0 + np.arange(500) * 2.0**-52
+    a = np.concatenate([close, -close, rng.normal(size=900) * 10.0 ** rng.integers(-300, 300, 900), [0.0, -0.0, 5e-324, np.inf, -np.inf] * 20])
+    df = spark.createDataFrame([(float(x),) for x in rng.permutation(a)] + [(None,)], "a double").repartition(5)
+    qs = [0.0, 0.1, 1 / 3, 0.4, 0.5, 0.6, 0.9, 1.0]
+    assert exact_quantiles(df, ["a"], qs) == {("a", q): _lower_quantile(a, q) for q in qs}
 
 
 def test_exact_quantiles_of_empty_column(spark):
