@@ -31,7 +31,7 @@ def test_seeded_segmentation_outputs(spark, small_dir, seeded):
     assert table.columns == [*spec.SELECTED_COLUMNS, *spec.LABELS]
     keyed = selected(kpis(spark, small_dir)).where(F.col(spec.KEY).isNotNull()).count()
     assert table.count() == keyed
-    assert sorted(os.listdir(out)) == ["cross_counts", "labelled", "profile_All", "profile_cpx",
+    assert sorted(os.listdir(out)) == ["cross_counts", "labelled", "model", "profile_All", "profile_cpx",
                                        "profile_usage", "summary"]
     for d in spec.CLUSTERED_DIMENSIONS:
         labels = [r[0] for r in table.select(d.label).distinct().collect()]
