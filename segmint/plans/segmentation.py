@@ -168,19 +168,19 @@ def segment(kpi_rows: DataFrame, out_dir: str, settings: SegmentationSettings =
 
 
 def segment_subscribers(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        report_format: str = "parquet") -> DataFrame:
+                        report_format: str = "parquet", partitions: int | None = None) -> DataFrame:
     """The monthly segmentation with MLlib k-means (seed 1): k = 10, 10 and 20."""
     out_dir = out_dir or result_dir(spark, data_dir, "segmentation", "mllib")
-    settings = SegmentationSettings("mllib", report_format)
+    settings = SegmentationSettings("mllib", report_format, partitions=partitions)
     settings.check()
     return segment(kpis(spark, data_dir), out_dir, settings)
 
 
 def segment_subscribers_seeded(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               report_format: str = "parquet") -> DataFrame:
+                               report_format: str = "parquet", partitions: int | None = None) -> DataFrame:
     """The monthly segmentation with reproducible k-means (given starts, 20 steps)."""
     out_dir = out_dir or result_dir(spark, data_dir, "segmentation", "given_starts")
-    settings = SegmentationSettings("given_starts", report_format)
+    settings = SegmentationSettings("given_starts", report_format, partitions=partitions)
     settings.check()
     return segment(kpis(spark, data_dir), out_dir, settings)
 
