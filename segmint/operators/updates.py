@@ -63,3 +63,24 @@ def merge_into_snapshot(snapshot: DataFrame, batch: DataFrame, columns: Sequence
                 .select(*columns, *ORDER_COLUMNS))
     kept = skew_safe_join(snapshot, accepted.select(key), key, "left_anti")
     return accepted.unionByName(kept.select(*columns, *ORDER_COLUMNS))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_EXTRACT = ", ".join(spec.EXTRACT_COLUMNS)
+
+WINNERS_CTE = """
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id
+                                 ORDER BY measured_at DESC, arrived_at DESC, update_id DESC) AS rn
+    FROM kpi_updates WHERE user_id IS NOT NULL) WHERE rn = 1
+)"""
+
+MERGED_SELECT = f"""
+SELECT {_EXTRACT}, update_id FROM winners
+UNION ALL
+SELECT {", ".join("k." + c for c in spec.EXTRACT_COLUMNS)}, CAST(NULL AS BIGINT) AS update_id
+FROM subscriber_kpis k
+WHERE k.user_id IS NULL OR k.user_id NOT IN (SELECT user_id FROM winners)
+"""

@@ -7,7 +7,7 @@ that each fit ended with. All are model-sized and written as one file each.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +21,14 @@ CENTRES = "dimension string, cluster int, centre array<double>"
 COSTS = "dimension string, cost double"
 
 
-def save_model(spark: SparkSession, folder: str, scaler: Scaler, models: Mapping[str, Model]) -> dict[str, str]:
-    """Write the three tables under `folder`, replacing an earlier model; return their paths."""
+def save_model(spark: SparkSession, folder: str, scaler: Scaler, models: Mapping[str, Model],
+               numbers: Mapping[str, Sequence[int]] | None = None) -> dict[str, str]:
+    """Write the three tables under `folder`, replacing an earlier model; return their paths.
+
+    Clusters count from 0, unless `numbers` has other numbers for them.
+    """
     scaling = [(name, i, f, f not in spec.NOT_LOGGED, scaler.means[f], scaler.stddevs[f]) for name, m in models.items() for i, f in enumerate(m.features)]
-    centres = [(name, i, [float(v) for v in c]) for name, m in models.items() for i, c in enumerate(m.centres)]
+    centres = [(name, numbers[name][i] if numbers else i, [float(v) for v in c]) for name, m in models.items() for i, c in enumerate(m.centres)]
     costs = [(name, m.cost) for name, m in models.items()]
     return write_report_set({"feature_scaling": spark.createDataFrame(scaling, SCALING), "segment_centres": spark.createDataFrame(centres, CENTRES),
                              "fit_costs": spark.createDataFrame(costs, COSTS)}, folder)

@@ -207,7 +207,7 @@ SCORE_SUBSCRIBERS_SQL = score_sql()
 
 
 def _snapshot_score_sql() -> str:
-    from segmint.plans.segmentation import MERGED_SELECT, WINNERS_CTE
+    from segmint.operators.updates import MERGED_SELECT, WINNERS_CTE
     labels = ", ".join(d.label for d in spec.CLUSTERED_DIMENSIONS)
     scored = score_sql("snapshot", ("update_id",),
                        WINNERS_CTE.strip() + ",\nsnapshot AS MATERIALIZED (" + MERGED_SELECT + "),", "snapshot")

@@ -36,8 +36,11 @@ from segmint.operators import features as feat
 from segmint.operators import kmeans as km
 from segmint.operators import prepare as prep
 from segmint.operators import reports
+from segmint.operators import rules
+from segmint.operators.labels import current_labels
+from segmint.operators.renumber import kept_numbers, renumbered
 from segmint.operators.separation import cluster_quality
-from segmint.operators.updates import merge_updates
+from segmint.operators.updates import MERGED_SELECT, WINNERS_CTE, merge_updates
 from segmint.plans.common import filled_logged_features, kpis
 from segmint.plans.saved_model import model_folder, save_model
 from segmint.plans.scoring import load_model, score
@@ -129,9 +132,12 @@ def label_in_place(rows: DataFrame, scaler: feat.Scaler, models: dict[str, km.Mo
 
 
 def segment(kpi_rows: DataFrame, out_dir: str, settings: SegmentationSettings = SegmentationSettings(),
-            key: str = spec.KEY) -> DataFrame:
+            key: str = spec.KEY, previous: DataFrame | None = None) -> DataFrame:
     """Run the segmentation and write its outputs under `out_dir`; return the labelled table.
 
+    With `previous`, one row of earlier labels per key, the clusters of each dimension are numbered so
+    that as many keys as possible keep their label, in all outputs.
+
     Outputs: summary/, model/ (scaler, centres and costs), labelled/ (Parquet), profile_cpx/,
     profile_usage/, profile_All/, cross_counts/ (reports in the chosen format).
     """
@@ -144,9 +150,16 @@ def segment(kpi_rows: DataFrame, out_dir: str, settings: SegmentationSettings =
     sinks.write_report(reports.summary_stats(selected), posixpath.join(out_dir, "summary"), fmt)
 
     scaler, models = fit_dimensions(filled_logged_features(selected, key), settings, key)
-    save_model(kpi_rows.sparkSession, model_folder(out_dir), scaler, models)
-    labelled = label_in_place(selected.where(F.col(key).isNotNull()), scaler, models)
-    labelled = labelled.select(*spec.SELECTED_COLUMNS, *[spec.dimension(n).label for n in models])
+    keyed = selected.where(F.col(key).isNotNull())
+    labels = {name: spec.dimension(name).label for name in models}
+    labelled = label_in_place(keyed, scaler, models)
+    numbers = None
+    if previous is not None:
+        fitted = label_in_place(keyed.select(key, *spec.ALL_FEATURES), scaler, models)
+        numbers = kept_numbers(fitted, previous, {labels[name]: k for name, k in settings.k}, key)
+        labelled = labelled.withColumns({c: renumbered(c, n) for c, n in numbers.items()})
+    save_model(kpi_rows.sparkSession, model_folder(out_dir), scaler, models, numbers and {name: numbers[c] for name, c in labels.items()})
+    labelled = labelled.select(*spec.SELECTED_COLUMNS, *labels.values())
     table = posixpath.join(out_dir, "labelled")
     sinks.write_table(labelled, table)
     written = labelled.sparkSession.read.parquet(table)
@@ -237,25 +250,39 @@ def segment_quality(spark: SparkSession, data_dir: str, partitions: int | None =
         return cluster_quality(standard, list(models.values()))
 
 
-# ---------------------------------------------------------------- reference SQL
+def refit_stable_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int | None = None) -> DataFrame:
+    """The reproducible segmentation under last month's segment numbers: every row's key and labels.
 
-_EXTRACT = ", ".join(spec.EXTRACT_COLUMNS)
-
-WINNERS_CTE = """
-winners AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id
-                                 ORDER BY measured_at DESC, arrived_at DESC, update_id DESC) AS rn
-    FROM kpi_updates WHERE user_id IS NOT NULL) WHERE rn = 1
-)"""
-
-MERGED_SELECT = f"""
-SELECT {_EXTRACT}, update_id FROM winners
-UNION ALL
-SELECT {", ".join("k." + c for c in spec.EXTRACT_COLUMNS)}, CAST(NULL AS BIGINT) AS update_id
-FROM subscriber_kpis k
-WHERE k.user_id IS NULL OR k.user_id NOT IN (SELECT user_id FROM winners)
-"""
+    Model, reports and labelled table are written under these numbers too.
+    """
+    out_dir = out_dir or result_dir(spark, data_dir, "segmentation", "stable")
+    previous = current_labels(read_table(spark, data_dir, "segment_labels"))
+    labelled = segment(kpis(spark, data_dir), out_dir, SegmentationSettings("given_starts", partitions=partitions), previous=previous)
+    return labelled.select(spec.KEY, *spec.LABELS)
+
+
+def segment_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None, most: int = 40, partitions: int | None = None) -> DataFrame:
+    """The segments of the reproducible segmentation as at most `most` threshold rules per dimension.
+
+    Limits apply to the prepared values before the log; a missing value counts as 0, as it does in the
+    model.
+    """
+    out_dir = out_dir or result_dir(spark, data_dir, "segment_rules")
+    selected = prep.select_features(prep.prepare_kpis(kpis(spark, data_dir)))
+    scaler, models = fit_dimensions(filled_logged_features(selected), SegmentationSettings("given_starts", partitions=partitions))
+    values = selected.where(F.col(spec.KEY).isNotNull()).select(*[zero_if_missing(c).alias(c) for c in spec.ALL_FEATURES])
+    table = posixpath.join(out_dir, "labelled")
+    sinks.write_table(label_in_place(values, scaler, models), table)
+    rows = spark.read.parquet(table)
+    trees = {}
+    for name, m in models.items():
+        d = spec.dimension(name)
+        tree = rules.grow_tree(rows, d.label, m.k, d.features, posixpath.join(out_dir, f"tree_{name}"))
+        trees[name] = d.label, rules.cut_back(tree, most)
+    return rules.describe_rules(rows, trees)
+
+
+# ---------------------------------------------------------------- reference SQL
 
 MERGE_KPI_UPDATES_SQL = "WITH" + WINNERS_CTE + MERGED_SELECT
 
