@@ -10,7 +10,7 @@ anchor, the 8-word run in it with the smallest hash. Equal windows have equal
 anchors, so windows whose anchor occurs once in all texts cannot repeat.
 
 Blocks are read in sorted order as streams, so no group is held in memory.
-Repeated windows of one slice of texts are settled on the spot, and only the first one is sent.
+A task settles on the spot what it can tell from its own texts, and sends one place of a common passage.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm.words import Words, mix, run_hashes, word_slices
+from segmint.llm.words import Words, run_hashes, word_slices
 from segmint.sources.tables import read_table
 
 WINDOW = 20
@@ -66,49 +66,98 @@ def _column(values: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values, kind)
 
 
-def _sent(hashes: np.ndarray, doc_ids: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """Rows for the index. Of equal hashes the earliest place is sent to its block; the others are known
-    to be later and are spread evenly."""
-    order = np.lexsort((starts, doc_ids, hashes))
-    hashes, doc_ids, keys, starts = (x[order] for x in (hashes, doc_ids, keys, starts))
-    same = np.zeros(len(hashes), bool)
-    same[1:] = hashes[1:] == hashes[:-1]
-    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(hashes))))
-    later = same & ((doc_ids != doc_ids[first]) | (starts != starts[first]))
-    hashes = np.where(later, mix(keys.view(np.uint64) + starts.astype(np.uint64)), hashes)
-    return pa.RecordBatch.from_arrays([_column(hashes), pa.array(doc_ids), pa.array(keys), pa.array(starts.astype(np.int32)), pa.array(later)], _NAMES)
+class Common:
+    """Hashes that one task has met several times within a slice, with the earliest place of each.
+
+    It spares later slices from sending them again. It is small and starts anew when it is full: whatever it
+    has forgotten is sent once more, which changes no result.
+    """
+
+    LIMIT = 1 << 15
+
+    def __init__(self) -> None:
+        self.hashes, self.doc_ids, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each hash is known, and its earliest place."""
+        if not len(self.hashes):
+            none = np.zeros(len(hashes), np.int64)
+            return none.astype(bool), none, none
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.hashes[at] == hashes, self.doc_ids[at], self.starts[at]
+
+    def add(self, hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> None:
+        if len(self.hashes) + len(hashes) <= self.LIMIT:
+            hashes, doc_ids, starts = (np.concatenate(x) for x in ((self.hashes, hashes), (self.doc_ids, doc_ids), (self.starts, starts)))
+        order = np.lexsort((starts, doc_ids, hashes))
+        order = order[np.append(True, np.diff(hashes[order]) != 0)] if len(order) else order
+        self.hashes, self.doc_ids, self.starts = hashes[order], doc_ids[order], starts[order]
+
+
+def _sent(hashes: np.ndarray, doc_ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, common: Common, all_places: bool) -> pa.RecordBatch:
+    """Rows of one slice for the index; see `_repeated`.
+
+    What the task can tell by itself is settled here (`later`) and goes with its document. Only one place
+    of a hash is sent to the block of the hash, so passages that very many texts share burden no block.
+    """
+    order = np.lexsort((keys, starts, doc_ids, hashes))
+    again = np.zeros(len(order), bool)  # equal rows of the table have equal results: one is enough
+    again[1:] = np.logical_and.reduce([x[order[1:]] == x[order[:-1]] for x in (hashes, keys, starts)])
+    hashes, doc_ids, keys, starts = (x[order[~again]] for x in (hashes, doc_ids, keys, starts))
+    fresh = np.ones(len(hashes), bool)
+    fresh[1:] = hashes[1:] != hashes[:-1]
+    several = ~fresh | np.append(~fresh[1:], False)[:len(fresh)]
+    known, known_doc, known_start = common.find(hashes)
+    if all_places:
+        settled = several | known
+        told = np.flatnonzero(fresh & several & ~known)  # sent too, for places that other tasks have
+        common.add(hashes[told], doc_ids[told], starts[told])
+    else:
+        first = np.maximum.accumulate(np.where(fresh, np.arange(len(hashes)), 0))
+        after = lambda doc, start: (doc_ids > doc) | ((doc_ids == doc) & (starts > start))
+        settled = after(doc_ids[first], starts[first]) | (known & after(known_doc, known_start))
+        least = np.flatnonzero(fresh & several & ~settled)
+        common.add(hashes[least], doc_ids[least], starts[least])
+        told = np.zeros(0, np.int64)
+    blocks = np.where(settled, keys.view(np.uint64), hashes)
+    return pa.RecordBatch.from_arrays(
+        [_column(np.append(blocks, hashes[told])), pa.array(np.append(doc_ids, doc_ids[told])), pa.array(np.append(keys, keys[told])),
+         pa.array(np.append(starts, starts[told]).astype(np.int32)), pa.array(np.append(settled, np.zeros(len(told), bool)))], _NAMES)
+
+
+def _scan(batches: Iterator[pa.RecordBatch], all_places: bool) -> Iterator[pa.RecordBatch]:
+    """Read a block in order of hash and place, and give out the places that `_repeated` wants."""
+    held = None  # hash, doc_id, start, key of the first place of the last hash, and whether it was given out
+    for batch in batches:
+        hashes, doc_ids, keys, starts, later = (batch[c].to_numpy(zero_copy_only=False) for c in _NAMES)
+        if not len(hashes):
+            continue
+        n = len(hashes)
+        fresh = np.ones(n, bool)
+        fresh[1:] = hashes[1:] != hashes[:-1]
+        fresh[0] = held is None or held[0] != hashes[0]
+        first = np.maximum.accumulate(np.where(fresh, np.arange(n), -1))
+        known = first >= 0
+        first_doc = np.where(known, doc_ids[first], held[1] if held else 0)
+        first_start = np.where(known, starts[first], held[2] if held else 0)
+        out = later | ~fresh if all_places else later | (~fresh & ((doc_ids != first_doc) | (starts != first_start)))
+        more_keys, more_starts = [], []
+        if all_places:  # the first place repeats too if another follows
+            follows = np.append(~fresh[1:], False)
+            out |= fresh & follows
+            if not fresh[0] and not held[4]:
+                more_keys, more_starts = [held[3]], [held[2]]
+        last = first[-1]
+        held = ((hashes[last], doc_ids[last], starts[last], keys[last], bool(out[last])) if last >= 0 else (*held[:4], True))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(keys[out], np.array(more_keys, np.int64)), pa.int64()),
+             pa.array(np.append(starts[out], np.array(more_starts, np.int32)), pa.int32())], ["key", "start"])
 
 
 def _repeated(rows: DataFrame, all_places: bool) -> DataFrame:
     """Places (key, start) whose hash occurs earlier, or with `all_places` all places whose hash repeats."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # hash, doc_id, start, key of the first place of the last hash, and whether it was given out
-        for batch in batches:
-            hashes, doc_ids, keys, starts, later = (batch[c].to_numpy(zero_copy_only=False) for c in _NAMES)
-            if not len(hashes):
-                continue
-            n = len(hashes)
-            fresh = np.ones(n, bool)
-            fresh[1:] = hashes[1:] != hashes[:-1]
-            fresh[0] = held is None or held[0] != hashes[0]
-            first = np.maximum.accumulate(np.where(fresh, np.arange(n), -1))
-            known = first >= 0
-            first_doc = np.where(known, doc_ids[first], held[1] if held else 0)
-            first_start = np.where(known, starts[first], held[2] if held else 0)
-            out = later | ~fresh if all_places else later | (~fresh & ((doc_ids != first_doc) | (starts != first_start)))
-            more_keys, more_starts = [], []
-            if all_places:  # the first place repeats too if another follows
-                follows = np.append(~fresh[1:], False)
-                out |= fresh & follows
-                if not fresh[0] and not held[4]:
-                    more_keys, more_starts = [held[3]], [held[2]]
-            last = first[-1]
-            held = ((hashes[last], doc_ids[last], starts[last], keys[last], bool(out[last])) if last >= 0 else (*held[:4], True))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(keys[out], np.array(more_keys, np.int64)), pa.int64()),
-                 pa.array(np.append(starts[out], np.array(more_starts, np.int32)), pa.int32())], ["key", "start"])
-
-    return rows.repartition("hash").sortWithinPartitions("hash", "doc_id", "start").mapInArrow(scan, "key long, start int")
+    ordered = rows.repartition("hash").sortWithinPartitions("hash", "doc_id", "start")
+    return ordered.mapInArrow(lambda batches: _scan(batches, all_places), "key long, start int")
 
 
 def _per_document(places: DataFrame) -> DataFrame:
@@ -136,18 +185,17 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     texts = source.repartition("key")  # both joins below need the same columns, so Spark deals the texts once
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = Common()
         for batch in batches:
             orders, keys = batch["doc_id"].fill_null(none).to_numpy(), batch["key"].to_numpy()
             for words in word_slices(batch["text"]):
                 runs, chosen, _, _ = anchors(words)
                 at = np.flatnonzero(chosen)
                 row = words.word_rows()[at]
-                # Every place is needed here, so none is settled on the spot; only its hash is spread.
-                yield pa.RecordBatch.from_arrays(
-                    [_column(runs[at]), pa.array(orders[words.first + row]), pa.array(keys[words.first + row]),
-                     pa.array((at - words.bounds[row]).astype(np.int32)), pa.array(np.zeros(len(at), bool))], _NAMES)
+                yield _sent(runs[at], orders[words.first + row], keys[words.first + row], at - words.bounds[row], common, True)
 
     def send_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = Common()
         for batch in batches:
             orders, keys, places = batch["doc_id"].fill_null(none).to_numpy(), batch["key"].to_numpy(), batch["places"]
             for words in word_slices(batch["text"]):
@@ -159,7 +207,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                 found = _sliding(marked, WINDOW - ANCHOR + 1, np.minimum)[starts] == least
                 hashes, first = run_hashes(words, WINDOW)
                 row = words.word_rows()[first[found]]
-                yield _sent(hashes[found], orders[words.first + row], keys[words.first + row], first[found] - words.bounds[row])
+                yield _sent(hashes[found], orders[words.first + row], keys[words.first + row], first[found] - words.bounds[row], common, False)
 
     marked = texts.join(_per_document(_repeated(source.mapInArrow(find_anchors, _PLACES), True)), "key")
     windows = marked.select("doc_id", "text", "key", "places").mapInArrow(send_windows, _PLACES)
