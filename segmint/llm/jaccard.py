@@ -31,6 +31,7 @@ from segmint.llm.components import components
 from segmint.llm.decontaminate import sized
 from segmint.llm.storage import free_name, stored
 from segmint.llm.words import shingle_sets, word_slices
+from segmint.operators.labels import skew_safe_join
 from segmint.sources.tables import read_table
 
 WORDS = 5
@@ -236,14 +237,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shingles = stored(held.mapInArrow(pack, "key long, shingles binary"), "region-shingles")
     links = (bounded_regions(regions, shingles).join(shingles, "key").select("region", "key", "shingles")
              .groupBy("region").applyInArrow(_region_links, "a long, b long"))
-    groups = components(links)
-    named = (sizes.join(groups, sizes["key"] == groups["node"], "left")
-             .select("doc_id", "n_shingles", "key", F.when(F.col("n_shingles") > 0, F.coalesce("component", "key")).alias("group")))
+    return _named(sizes, components(links))
+
+
+def _named(sizes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give every row of `sizes` the smallest doc_id of its component; `groups` has (node, component) for linked texts.
+
+    Copies become one row per text before the joins, and hot texts and families stay out of the shuffles.
+    """
     pair = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-    smallest = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"), F.min(pair).alias("leader"))
-    return named.join(smallest, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "key",
-        (F.col("group").isNull() | F.col("leader").eqNullSafe(pair)).alias("leads"))
+    worded = F.col("n_shingles") > 0
+    texts = sizes.where(worded).groupBy("key").agg(F.min(pair).alias("first"))
+    texts = stored(texts.join(groups.withColumnRenamed("node", "key"), "key", "left")
+                   .select("key", "first", F.coalesce("component", "key").alias("family")), "families-of-texts")
+    # Texts that link with nothing lead themselves; only larger families need a join.
+    leaders = texts.groupBy("family").agg(F.min("first").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    led = skew_safe_join(texts, stored(leaders, "leaders"), "family", "left").select("key", F.coalesce("leader", "first").alias("leader"))
+    rows = skew_safe_join(sizes.where(worded), stored(led, "led-texts"), "key")
+    found = rows.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "key", F.col("leader").eqNullSafe(pair).alias("leads"))
+    return found.unionByName(sizes.where(~worded).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "key", F.lit(True).alias("leads")))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
