@@ -27,7 +27,7 @@ from segmint.sources.tables import read_table
 BLOCK_ROWS = 128
 PACK_ROWS = 8192
 QUERY_ROWS = 1024
-LANES = 64
+LARGEST = 2**63 - 1024  # the largest double that fits in 64 bits
 
 _PACK = "pack long, width int, ids binary, own binary, vectors binary"
 _HITS = "query_own long, query_id long, vec_id long, own long, score long"
@@ -65,9 +65,10 @@ def pack_vectors(rows: DataFrame, scale: int) -> DataFrame:
         for width in np.unique(widths):
             at = np.flatnonzero(widths == width)
             values = lists.take(pa.array(at)).flatten()
-            grid = np.floor(scale * np.asarray(values.to_numpy(zero_copy_only=False), np.float64)).reshape(len(at), width)
+            grid = np.asarray(values.to_numpy(zero_copy_only=False), np.float64).reshape(len(at), width)
             good = np.isfinite(grid).all(1)
-            at, grid = at[good], grid[good].astype(np.int64)
+            with np.errstate(over="ignore"):
+                at, grid = at[good], np.clip(np.floor(scale * grid[good]), -LARGEST, LARGEST).astype(np.int64)
             order = _arrange(grid)
             ids, own = (np.asarray(table[c].to_numpy(), np.int64)[at][order] for c in ("vec_id", "own"))
             grid = grid[order]
@@ -87,24 +88,27 @@ def _unpack(row: dict, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products: in floating point while every sum stays below 2**53."""
+    """Exact inner products: in floating point while every sum stays below 2**53; cut to LARGEST beyond 64 bits."""
     most = lambda x: float(np.abs(x).max(initial=0))
-    if most(a) * most(b) * max(1, a.shape[1]) < 2**53:
+    bound = most(a) * most(b) * max(1, a.shape[1])
+    if bound < 2**53:
         return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
-    return a @ b.T
+    if bound < 2**62:
+        return a @ b.T
+    return np.clip(a.astype(object) @ b.T.astype(object), -LARGEST, LARGEST).astype(np.int64)
 
 
 def best_in_pack(queries: np.ndarray, query_own: np.ndarray, ids: np.ndarray, own: np.ndarray, vectors: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray]:
+                 k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and scores (queries x k) of each query's best vectors; position -1 where there are fewer.
 
-    Equal scores go to the smaller id; a query's own row is no candidate.
+    Equal scores go to the smaller id; a query's own row is no candidate. Blocks that cannot reach a query's `least` score are left out.
     """
     width = min(queries.shape[1], vectors.shape[1])  # components that one side lacks count as zero
     queries, vectors = queries[:, :width], vectors[:, :width]
     starts = np.arange(0, len(ids), BLOCK_ROWS)
     high, low = (f.reduceat(vectors, starts, axis=0) for f in (np.maximum, np.minimum))
-    bounds = _products(np.maximum(queries, 0), high) + _products(np.minimum(queries, 0), low)
+    bounds = _products(np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]), np.hstack([high, low]))
     turns = np.argsort(-bounds, axis=1, kind="stable")
     lowest = -np.iinfo(np.int64).max
     scores = np.full((len(queries), k), lowest)
@@ -112,7 +116,7 @@ def best_in_pack(queries: np.ndarray, query_own: np.ndarray, ids: np.ndarray, ow
     going = np.arange(len(queries))
     for turn in range(len(starts)):
         block = turns[going, turn]
-        alive = bounds[going, block] >= scores[going, -1]
+        alive = bounds[going, block] >= np.maximum(scores[going, -1], least[going])
         going, block = going[alive], block[alive]
         if not len(going):
             break
@@ -135,23 +139,30 @@ def top_k(rows: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> Da
     Returns query_id, rank (from 1), vec_id and score; equal scores rank by
     vec_id. Rows may repeat a vec_id: each is a query and a candidate of its
     own. Components that the shorter of two vectors lacks count as zero. Rows
-    with a NULL vec_id take no part.
+    with a NULL vec_id take no part. Components and scores beyond 64 bits count as the
+    largest number that fits, with their sign.
     """
     packs = stored(pack_vectors(rows.select("vec_id", "embedding"), scale), "vector-packs")
     queries = pack_queries(packs, is_query)
-    lanes = queries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
-    blocks = packs.withColumn("lane", F.pmod(F.xxhash64("pack", "width"), F.lit(LANES)).cast("int"))
+    # Queries are copied to as many lanes as the cluster can work on, but not to more than there are packs.
+    n_lanes = max(1, min(packs.count(), 4 * rows.sparkSession.sparkContext.defaultParallelism))
+    lanes = queries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    blocks = packs.withColumn("lane", F.pmod(F.xxhash64("pack", "width"), F.lit(n_lanes)).cast("int"))
     meetings = lanes.select("lane", *(F.col(c).alias("q_" + c) for c in ("ids", "own", "vectors"))).join(
         blocks.select("lane", "ids", "own", "vectors"), "lane")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, least = None, None  # the queries of the row before and the scores that k vectors reach already
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 q_ids, q_own, q = _unpack(row, "q_")
                 ids, own, vectors = _unpack(row, "")
-                found, scores = best_in_pack(q, q_own, ids, own, vectors, k)
-                who, at = np.nonzero(found >= 0)
+                if row["q_own"] != before:
+                    before, least = row["q_own"], np.full(len(q), -LARGEST)
+                found, scores = best_in_pack(q, q_own, ids, own, vectors, k, least)
+                who, at = np.nonzero((found >= 0) & (scores >= least[:, None]))
+                least = np.maximum(least, scores[:, -1])
                 hit = found[who, at]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (q_own[who], q_ids[who], ids[hit], own[hit], scores[who, at])],
