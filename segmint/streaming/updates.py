@@ -38,6 +38,8 @@ from segmint.sources.tables import read_table, table_path
 # Part of every default stream folder: a change to a query's plan takes a new
 # number, so a restart never resumes from a checkpoint of a different plan.
 PLAN_VERSION = 3
+# A waiting feed is read in at most this many micro-batches, however many files it has.
+BACKLOG_BATCHES = 4
 # Micro-batches between two merges of the snapshot's base table.
 MERGE_EVERY = 20
 
@@ -56,11 +58,16 @@ def exact_glob(path: str) -> str:
     return posixpath.join(head, f"[{name[0]}]{name[1:]}")
 
 
-def update_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The update feed as a stream, in arrival (file) order."""
+def update_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The update feed as a stream, in arrival (file) order.
+
+    Each micro-batch has a cost of its own and may read what earlier ones kept, so its number of
+    files grows with the feed unless `files_per_trigger` is given.
+    """
     path = table_path(data_dir, "kpi_updates")
-    schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    feed = spark.read.parquet(path)
+    files = files_per_trigger or max(1, -(-len(feed.inputFiles()) // BACKLOG_BATCHES))
+    return (spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files)
             .parquet(exact_glob(path)))
 
 
