@@ -81,11 +81,17 @@ def report_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = No
 
 
 def report_set_roundtrip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the three profiles, one Parquet folder each, and read them back in long form."""
+    """Write the three profiles, one Parquet folder each, and read them back in long form.
+
+    The rows are labelled and aggregated once for all profiles.
+    """
     folder = folder or result_dir(spark, data_dir, "reports", "profiles")
-    labelled = attach_labels(spark, data_dir)
     dims = {d.name: d for d in spec.CLUSTERED_DIMENSIONS}
-    paths = sinks.write_report_set({name: reports.cluster_profile(labelled, d) for name, d in dims.items()}, folder)
+    per_segment = reports.segment_aggregates(attach_labels(spark, data_dir)).persist()
+    try:
+        paths = sinks.write_report_set({name: reports.profile_from_segments(per_segment, d) for name, d in dims.items()}, folder)
+    finally:
+        per_segment.unpersist()
     return reports.profiles_to_long([(dims[name], spark.read.parquet(p)) for name, p in paths.items()])
 
 

@@ -150,3 +150,17 @@ def test_profiles_cut_from_one_aggregate_equal_single_reports(spark):
         got = [tuple(_norm(v) for v in r) for r in cut.collect()]
         want = [tuple(_norm(v) for v in r) for r in alone.collect()]
         assert got == want
+
+
+def test_report_set_aggregates_the_rows_once(spark, small_dir, tmp_path, monkeypatch, capsys):
+    write = labelled.sinks.write_report_set
+
+    def explained(found, folder):
+        for report in found.values():
+            report.explain()
+        return write(found, folder)
+
+    monkeypatch.setattr(labelled.sinks, "write_report_set", explained)
+    assert labelled.report_set_roundtrip(spark, small_dir, str(tmp_path)).count() > 0
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert len(plans) == 3 and all("InMemoryTableScan" in plan for plan in plans)
