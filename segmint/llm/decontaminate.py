@@ -48,6 +48,16 @@ def shingles(texts: DataFrame, key: str, sizes: list[int]) -> DataFrame:
     return held.select(key, F.size("words").alias("n_words"), F.explode(F.concat(*map(runs, sizes))).alias("s")).select(key, "n_words", "s.at", "s.size", "s.hash")
 
 
+def window_shingles(windows: DataFrame, held: DataFrame) -> DataFrame:
+    """Rows (text_key, item, start, length, hash): the shingles of every window, out of those of its text.
+
+    Each window has as many places as its item has shingles. Spark expects no more places than windows
+    and would send them all through the driver, so the kind of join is given.
+    """
+    places = windows.withColumn("at", F.explode(F.expr("sequence(start + 1, start + int(length))")))
+    return places.hint("merge").join(held, ["text_key", "at", "size"]).select("text_key", "item", "start", "length", "hash")
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Rows (doc_id, item_id, start, similarity, text_key): documents with a window like a benchmark item.
 
@@ -77,8 +87,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
 
     touched = windows.select("text_key").distinct()
     held = shingles(texts.join(sized(touched), "text_key", "left_semi").dropDuplicates(["text_key"]), "text_key", sizes)
-    places = windows.withColumn("at", F.explode(F.expr("sequence(start + 1, start + int(length))")))
-    inside = places.join(held, ["text_key", "at", "size"]).select("text_key", "item", "start", "length", "hash")
+    inside = window_shingles(windows, held)
 
     window = ["text_key", "item", "start", "length"]
     in_item = parts.groupBy("item", "hash").agg(F.count(F.lit(1)).alias("there"))
