@@ -28,7 +28,8 @@ def waiting_feed(small_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query", [changes.stream_segment_changes, streams.stream_segment_counts, streams.stream_score_updates])
+@pytest.mark.parametrize("query", [changes.stream_segment_changes, streams.stream_segment_counts,
+                                   streams.stream_score_updates, streams.stream_merge_kpi_updates])
 def test_micro_batches_do_not_grow_with_the_files(spark, waiting_feed, small_dir, tmp_path, query):
     found = query(spark, waiting_feed, str(tmp_path / "parts"))
     whole = query(spark, small_dir, str(tmp_path / "whole"))
