@@ -14,6 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructType
 
+# Rows whose distances are estimated at once, which bounds the memory for the estimates.
+BLOCK_ROWS = 16384
+
 
 @dataclass(frozen=True)
 class Labeller:
@@ -33,6 +36,40 @@ def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return d
 
 
+def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Index of every row's nearest centre by `squared_distances`, ties to the lowest.
+
+    A matrix product estimates the distances. Rows where another centre is as near within the
+    estimate's rounding error are measured exactly, so the labels are those of the exact distances.
+    """
+    labels = np.empty(len(x), np.intp)
+    half = (centres * centres).sum(axis=1)[:, None] / 2
+    held = np.empty(len(centres) * BLOCK_ROWS)
+    for at in range(0, len(x), BLOCK_ROWS):
+        rows = x[at:at + BLOCK_ROWS]
+        estimate = np.matmul(centres, rows.T, out=held[:len(centres) * len(rows)].reshape(len(centres), len(rows)))
+        np.subtract(half, estimate, out=estimate)
+        error = 1e-14 * (centres.shape[1] + 4) * (distances_to(rows, np.zeros((1, centres.shape[1]))) + 2 * half.max())
+        found = estimate.argmin(axis=0)
+        each = np.arange(len(rows))
+        with np.errstate(invalid="ignore"):
+            least = estimate[found, each] + error
+        estimate[found, each] = np.inf
+        unsure = np.flatnonzero(~(estimate.min(axis=0) > least))  # also rows with values that are not finite
+        found[unsure] = squared_distances(rows[unsure], centres).argmin(axis=1)
+        labels[at:at + BLOCK_ROWS] = found
+    return labels
+
+
+def distances_to(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every row to the centre in the same row (or the only one), added as in `squared_distances`."""
+    d = np.zeros(len(x))
+    for j in range(x.shape[1]):
+        diff = x[:, j] - centres[:, j]
+        d += diff * diff
+    return d
+
+
 def add_labels(df: DataFrame, labellers: Mapping[str, Labeller], drop: Sequence[str] = ()) -> DataFrame:
     """Append one int column per labeller with the nearest centre's id, ties to the lowest; leave out `drop`."""
     plans = []
@@ -57,7 +94,7 @@ def add_labels(df: DataFrame, labellers: Mapping[str, Labeller], drop: Sequence[
             columns = [batch[n] for n in names[:len(names) - len(plans)]]
             for features, centres, ids in plans:
                 x = np.column_stack([batch[f].to_numpy(zero_copy_only=False).astype(float) for f in features])
-                columns.append(pa.array(ids[squared_distances(x, centres).argmin(axis=1)]))
+                columns.append(pa.array(ids[nearest(x, centres)]))
             yield pa.RecordBatch.from_arrays(columns, names)
 
     return df.mapInArrow(label, schema)

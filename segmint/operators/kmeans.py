@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmint import spec
-from segmint.functions.vectors import Labeller, add_labels, squared_distances
+from segmint.functions.vectors import Labeller, add_labels, distances_to, nearest
 from segmint.operators.features import to_ml_vector
 
 Centres = list[list[float]]
@@ -94,6 +94,8 @@ def first_distinct_vectors(df: DataFrame, features: Sequence[str], k: int,
     def firsts(batches):
         held = None
         for pdf in batches:
+            if held is not None and len(held) == k:  # a later key has no place among the first k
+                pdf = pdf[~(pdf[key] > held[key].iloc[-1])]
             rows = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
             held = rows.sort_values(names, na_position="last").drop_duplicates(list(features)).head(k)
         if held is not None:
@@ -105,10 +107,10 @@ def first_distinct_vectors(df: DataFrame, features: Sequence[str], k: int,
     return [[float(r[c]) for c in features] for r in merged]
 
 
-def _partition_stats(models: Sequence[Model]):
+def _partition_stats(models: Sequence[Model], with_cost: bool):
     """A mapInPandas function: per-partition counts, sums and costs of every model's clusters.
 
-    Distances are those of the final labels.
+    Distances are those of the final labels. Without `with_cost`, costs are 0.
     """
     plans = [(list(m.features), np.asarray(m.centres, dtype=float)) for m in models]
     width = max(len(m.features) for m in models)
@@ -118,15 +120,18 @@ def _partition_stats(models: Sequence[Model]):
         cnt = [np.zeros(len(c), dtype=np.int64) for _, c in plans]
         cost = [np.zeros(len(c)) for _, c in plans]
         for pdf in batches:
+            vectors = {}  # models of the same features share them
             for i, (cols, centres) in enumerate(plans):
-                x = pdf[cols].to_numpy(dtype=float)
-                d = squared_distances(x, centres)
-                lab = d.argmin(axis=1)
+                if tuple(cols) not in vectors:
+                    vectors[tuple(cols)] = np.asfortranarray(pdf[cols].to_numpy(dtype=float))
+                x = vectors[tuple(cols)]
+                lab = nearest(x, centres)
                 k = len(centres)
                 for j in range(len(cols)):
                     acc[i][:, j] += np.bincount(lab, weights=x[:, j], minlength=k)
                 cnt[i] += np.bincount(lab, minlength=k)
-                cost[i] += np.bincount(lab, weights=d[np.arange(len(x)), lab], minlength=k)
+                if with_cost:
+                    cost[i] += np.bincount(lab, weights=distances_to(x, centres[lab]), minlength=k)
         frames = []
         for i in range(len(plans)):
             frame = {"m": np.full(len(cnt[i]), i, dtype=np.int32),
@@ -139,14 +144,14 @@ def _partition_stats(models: Sequence[Model]):
     return run, schema, width
 
 
-def cluster_stats(df: DataFrame, models: Sequence[Model]) -> list[dict]:
-    """Rows, coordinate sums and cost per (model, nearest centre), in one pass over `df`.
+def cluster_stats(df: DataFrame, models: Sequence[Model], with_cost: bool = True) -> list[dict]:
+    """Rows, coordinate sums and cost (if wanted, else 0) per (model, nearest centre), in one pass over `df`.
 
     Each task reduces its partition to k x d partial sums per model (map-side
     combine), so the shuffle carries a few hundred rows whatever the input size.
     """
     columns = list(dict.fromkeys(c for m in models for c in m.features))
-    run, schema, width = _partition_stats(models)
+    run, schema, width = _partition_stats(models, with_cost)
     rows = (df.select(*columns).mapInPandas(run, schema)
             .groupBy("m", "c")
             .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
@@ -181,7 +186,7 @@ def lloyd(df: DataFrame, models: Sequence[Model], steps: int,
     current = [Model(m.name, tuple(m.features), [list(c) for c in m.centres]) for m in models]
     for done in range(steps):
         moved = False
-        stats = cluster_stats(df, current)
+        stats = cluster_stats(df, current, with_cost=trace is not None)
         if trace is not None:
             step_cost = [0.0] * len(current)
             for r in stats:
