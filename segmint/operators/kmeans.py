@@ -24,7 +24,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,38 +108,55 @@ def first_distinct_vectors(df: DataFrame, features: Sequence[str], k: int,
     return [[float(r[c]) for c in features] for r in merged]
 
 
-def _partition_stats(models: Sequence[Model], with_cost: bool):
-    """A mapInPandas function: per-partition counts, sums and costs of every model's clusters.
+class _Sums:
+    """Counts, coordinate sums and costs of every model's clusters, added up over blocks of vectors.
 
     Distances are those of the final labels. Without `with_cost`, costs are 0.
     """
-    plans = [(list(m.features), np.asarray(m.centres, dtype=float)) for m in models]
+
+    def __init__(self, models: Sequence[Model], columns: Sequence[str], with_cost: bool):
+        self.plans = [([columns.index(f) for f in m.features], np.asarray(m.centres, dtype=float)) for m in models]
+        self.width = max(len(m.features) for m in models)
+        self.with_cost = with_cost
+        # One row per cluster, model by model: count, cost, sums.
+        self.firsts = np.cumsum([0, *[m.k for m in models]])
+        self.table = np.zeros((self.firsts[-1], 2 + self.width))
+
+    def add(self, block: np.ndarray) -> None:
+        """`block` has one row per vector and the columns in the given order, each stored in one piece."""
+        vectors = {}  # models of the same features share them
+        for (positions, centres), first in zip(self.plans, self.firsts):
+            if tuple(positions) not in vectors:
+                vectors[tuple(positions)] = block if positions == list(range(block.shape[1])) else block.T[positions].T
+            x = vectors[tuple(positions)]
+            k = len(centres)
+            lab = nearest(x, centres)
+            out = self.table[first:first + k]
+            out[:, 0] += np.bincount(lab, minlength=k)
+            if self.with_cost:
+                out[:, 1] += np.bincount(lab, weights=distances_to(x, centres[lab]), minlength=k)
+            for j in range(len(positions)):
+                out[:, 2 + j] += np.bincount(lab, weights=x[:, j], minlength=k)
+
+
+def _columns(models: Sequence[Model]) -> list[str]:
+    return list(dict.fromkeys(c for m in models for c in m.features))
+
+
+def _partition_stats(models: Sequence[Model], with_cost: bool):
+    """A mapInPandas function: per-partition counts, sums and costs of every model's clusters."""
+    columns = _columns(models)
     width = max(len(m.features) for m in models)
 
     def run(batches):
-        acc = [np.zeros((len(c), width)) for _, c in plans]
-        cnt = [np.zeros(len(c), dtype=np.int64) for _, c in plans]
-        cost = [np.zeros(len(c)) for _, c in plans]
+        sums = _Sums(models, columns, with_cost)
         for pdf in batches:
-            vectors = {}  # models of the same features share them
-            for i, (cols, centres) in enumerate(plans):
-                if tuple(cols) not in vectors:
-                    vectors[tuple(cols)] = np.asfortranarray(pdf[cols].to_numpy(dtype=float))
-                x = vectors[tuple(cols)]
-                lab = nearest(x, centres)
-                k = len(centres)
-                for j in range(len(cols)):
-                    acc[i][:, j] += np.bincount(lab, weights=x[:, j], minlength=k)
-                cnt[i] += np.bincount(lab, minlength=k)
-                if with_cost:
-                    cost[i] += np.bincount(lab, weights=distances_to(x, centres[lab]), minlength=k)
-        frames = []
-        for i in range(len(plans)):
-            frame = {"m": np.full(len(cnt[i]), i, dtype=np.int32),
-                     "c": np.arange(len(cnt[i]), dtype=np.int32), "n": cnt[i], "cost": cost[i]}
-            frame.update({f"s{j}": acc[i][:, j] for j in range(width)})
-            frames.append(pd.DataFrame(frame))
-        yield pd.concat(frames, ignore_index=True)
+            sums.add(np.asfortranarray(pdf[columns].to_numpy(dtype=float)))
+        sizes = np.diff(sums.firsts)
+        yield pd.DataFrame({"m": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes),
+                            "c": np.concatenate([np.arange(k, dtype=np.int32) for k in sizes]),
+                            "n": sums.table[:, 0].astype(np.int64), "cost": sums.table[:, 1],
+                            **{f"s{j}": sums.table[:, 2 + j] for j in range(width)}})
 
     schema = "m int, c int, n long, cost double, " + ", ".join(f"s{j} double" for j in range(width))
     return run, schema, width
@@ -150,9 +168,8 @@ def cluster_stats(df: DataFrame, models: Sequence[Model], with_cost: bool = True
     Each task reduces its partition to k x d partial sums per model (map-side
     combine), so the shuffle carries a few hundred rows whatever the input size.
     """
-    columns = list(dict.fromkeys(c for m in models for c in m.features))
     run, schema, width = _partition_stats(models, with_cost)
-    rows = (df.select(*columns).mapInPandas(run, schema)
+    rows = (df.select(*_columns(models)).mapInPandas(run, schema)
             .groupBy("m", "c")
             .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"),
                  *[F.sum(f"s{j}").alias(f"s{j}") for j in range(width)])
@@ -169,14 +186,40 @@ def costs(df: DataFrame, models: Sequence[Model]) -> list[float]:
     return total
 
 
+def packed_vectors(df: DataFrame, columns: Sequence[str]) -> RDD[bytes]:
+    """The columns as blocks of doubles, column after column, of some thousand rows each.
+
+    A pass over blocks costs a copy of their bytes; one over a persisted DataFrame converts every value anew.
+    """
+    def pack(batches):
+        for batch in batches:
+            data = b"".join(batch[c].to_numpy(zero_copy_only=False).astype(float).tobytes() for c in columns)
+            yield pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["block"])
+
+    return df.select(*columns).mapInArrow(pack, "block binary").rdd.map(lambda row: bytes(row["block"]))
+
+
+def _packed_stats(blocks: RDD[bytes], columns: Sequence[str], models: Sequence[Model], with_cost: bool) -> list[np.ndarray]:
+    """For each model a table with a row per cluster: count, cost, sums. Tasks send one table each."""
+    def run(part):
+        sums = _Sums(models, columns, with_cost)
+        for block in part:
+            sums.add(np.frombuffer(block).reshape((-1, len(columns)), order="F"))
+        yield sums.table
+
+    zero = _Sums(models, columns, with_cost)
+    return np.split(blocks.mapPartitions(run).fold(zero.table, np.add), zero.firsts[1:-1])
+
+
 def lloyd(df: DataFrame, models: Sequence[Model], steps: int,
-          trace: list[list[float]] | None = None) -> list[Model]:
+          trace: list[list[float]] | None = None, tolerance: float = 0.0) -> list[Model]:
     """Run `steps` Lloyd steps on every model at once; return the moved models.
 
     A step assigns each row to its nearest centre (ties to the lowest index) and
-    moves each centre to the mean of its rows; a centre without rows stays. The
-    loop ends early once no centre moves, which leaves the result unchanged.
-    `df` should be persisted by the caller: it is scanned once per step.
+    moves each centre to the mean of its rows; a centre without rows stays. A model
+    is left out of further steps once none of its centres moved by more than
+    `tolerance`; with 0, this leaves the result unchanged.
+    The vectors are packed and kept once, and every step reads the packed ones.
 
     With `trace`, the cost of every model's centres after 0, 1, ..., `steps`
     steps is appended to it (one list per step). The assignment pass of a step
@@ -184,26 +227,33 @@ def lloyd(df: DataFrame, models: Sequence[Model], steps: int,
     centres need one more pass.
     """
     current = [Model(m.name, tuple(m.features), [list(c) for c in m.centres]) for m in models]
-    for done in range(steps):
-        moved = False
-        stats = cluster_stats(df, current, with_cost=trace is not None)
-        if trace is not None:
-            step_cost = [0.0] * len(current)
-            for r in stats:
-                step_cost[r["m"]] += r["cost"]
-            trace.append(step_cost)
-        for r in stats:
-            m = current[r["m"]]
-            new = [r[f"s{j}"] / r["n"] for j in range(len(m.features))]
-            if new != m.centres[r["c"]]:
-                m.centres[r["c"]] = new
-                moved = True
-        if not moved:
+    columns = _columns(current)
+    blocks = packed_vectors(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    moving = list(range(len(current)))
+    cost = [0.0] * len(current)
+    try:
+        for _ in range(steps):
+            if moving:
+                stats = _packed_stats(blocks, columns, [current[i] for i in moving], trace is not None)
+                still = []
+                for i, table in zip(moving, stats):
+                    m = current[i]
+                    cost[i] = float(table[:, 1].sum())
+                    old = np.asarray(m.centres, dtype=float)
+                    new = np.where(table[:, :1] > 0, table[:, 2:2 + len(m.features)] / np.maximum(table[:, :1], 1), old)
+                    m.centres = new.tolist()
+                    if (((new - old) ** 2).sum(axis=1) > tolerance**2).any():
+                        still.append(i)
+                moving = still
             if trace is not None:
-                trace.extend([list(trace[-1]) for _ in range(steps - done)])
-            return current
-    if trace is not None:
-        trace.append(costs(df, current))
+                trace.append(list(cost))
+        if trace is not None:
+            if moving:
+                for i, table in zip(moving, _packed_stats(blocks, columns, [current[i] for i in moving], True)):
+                    cost[i] = float(table[:, 1].sum())
+            trace.append(list(cost))
+    finally:
+        blocks.unpersist()
     return current
 
 
