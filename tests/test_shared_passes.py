@@ -1,10 +1,12 @@
-"""K-means steps read their rows once."""
+"""K-means steps read their rows once, and the steps of several fits share their passes."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from segmint.operators import kmeans as km
+from segmint.operators.features import to_ml_vector
 
 
 @pytest.fixture
@@ -34,3 +36,17 @@ def test_a_model_of_some_columns_gets_its_own(points):
     together = km.lloyd(points, models, 4)
     assert [m.centres for m in together] == [km.lloyd(points, [m], 4)[0].centres for m in models]
     assert together[0].centres == [pytest.approx(c[::-1]) for c in together[1].centres]
+
+
+def test_seeded_fits_share_their_steps(points, monkeypatch):
+    """All fits make their steps in the same passes, and end where MLlib ends with the same seed."""
+    together = []
+    plain = km.lloyd
+    monkeypatch.setattr(km, "lloyd", lambda df, models, *args, **kwargs: together.append(len(models)) or plain(df, models, *args, **kwargs))
+    rows = points.persist()
+    fitted = km.fit_mllib_many(rows, [("3", ("x", "y"), 3), ("5", ("x", "y"), 5)], seed=1)
+    assert together == [2]
+    vectors = to_ml_vector(rows.select("x", "y"), ["x", "y"]).select("features").persist()
+    for m in fitted:
+        for found, wanted in zip(m.centres, KMeans(k=m.k, seed=1).fit(vectors).clusterCenters(), strict=True):
+            assert found == pytest.approx(list(wanted))
