@@ -85,27 +85,38 @@ def fit_mllib(df: DataFrame, features: Sequence[str], k: int, seed: int = 1) ->
 
 def first_distinct_vectors(df: DataFrame, features: Sequence[str], k: int,
                            key: str = spec.KEY) -> Centres:
-    """The first k distinct vectors when rows are ordered by key, then by the elements.
+    """The first k distinct vectors when rows are ordered by key, then by the elements."""
+    (found,) = first_distinct_of_each(df, [(features, k)], key)
+    return found
 
-    Each task passes on the first k distinct vectors of its rows; those of all tasks
+
+def first_distinct_of_each(df: DataFrame, wanted: Sequence[tuple[Sequence[str], int]],
+                           key: str = spec.KEY) -> list[Centres]:
+    """The `first_distinct_vectors` of each (features, k).
+
+    One pass serves all of them. Each task passes on the first k distinct vectors of its rows; those of all tasks
     are then merged.
     """
-    names = [key, *features]
-
     def firsts(batches):
-        held = None
+        held = [None] * len(wanted)
         for pdf in batches:
-            if held is not None and len(held) == k:  # a later key has no place among the first k
-                pdf = pdf[~(pdf[key] > held[key].iloc[-1])]
-            rows = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
-            held = rows.sort_values(names, na_position="last").drop_duplicates(list(features)).head(k)
-        if held is not None:
-            yield held
-
-    rows = df.select(*names)
-    merged = (rows.mapInPandas(firsts, rows.schema).groupBy(*features).agg(F.min(key).alias(key))
-              .orderBy(F.col(key).asc_nulls_last(), *[F.col(c).asc() for c in features]).limit(k).collect())
-    return [[float(r[c]) for c in features] for r in merged]
+            for i, (features, k) in enumerate(wanted):
+                rows = pdf
+                if held[i] is not None and len(held[i]) == k:  # a later key has no place among the first k
+                    rows = pdf[~(pdf[key] > held[i][key].iloc[-1])]
+                if len(rows):
+                    names = [key, *features]
+                    rows = rows[names] if held[i] is None else pd.concat([held[i], rows[names]], ignore_index=True)
+                    held[i] = rows.sort_values(names, na_position="last").drop_duplicates(list(features)).head(k)
+        for i, (features, _) in enumerate(wanted):
+            if held[i] is not None:
+                yield pd.DataFrame({"i": i, "first": held[i][key], "vector": list(held[i][list(features)].to_numpy(dtype=float))})
+
+    rows = df.select(key, *dict.fromkeys(f for features, _ in wanted for f in features))
+    merged = (rows.mapInPandas(firsts, f"i int, first {rows.schema[key].dataType.simpleString()}, vector array<double>")
+              .groupBy("i", "vector").agg(F.min("first").alias("first"))
+              .orderBy("i", F.col("first").asc_nulls_last(), "vector").collect())
+    return [[list(r["vector"]) for r in merged if r["i"] == i][:k] for i, (_, k) in enumerate(wanted)]
 
 
 class _Sums:
@@ -212,14 +223,15 @@ def _packed_stats(blocks: RDD[bytes], columns: Sequence[str], models: Sequence[M
 
 
 def lloyd(df: DataFrame, models: Sequence[Model], steps: int,
-          trace: list[list[float]] | None = None, tolerance: float = 0.0) -> list[Model]:
+          trace: list[list[float]] | None = None, tolerance: float = 0.0, with_cost: bool = False) -> list[Model]:
     """Run `steps` Lloyd steps on every model at once; return the moved models.
 
     A step assigns each row to its nearest centre (ties to the lowest index) and
     moves each centre to the mean of its rows; a centre without rows stays. A model
     is left out of further steps once none of its centres moved by more than
     `tolerance`; with 0, this leaves the result unchanged.
-    The vectors are packed and kept once, and every step reads the packed ones.
+    The vectors are packed and kept once, and every step reads the packed ones. With `with_cost`,
+    one more pass over them gives the moved models their costs.
 
     With `trace`, the cost of every model's centres after 0, 1, ..., `steps`
     steps is appended to it (one list per step). The assignment pass of a step
@@ -252,6 +264,9 @@ def lloyd(df: DataFrame, models: Sequence[Model], steps: int,
                 for i, table in zip(moving, _packed_stats(blocks, columns, [current[i] for i in moving], True)):
                     cost[i] = float(table[:, 1].sum())
             trace.append(list(cost))
+        if with_cost:
+            for m, table in zip(current, _packed_stats(blocks, columns, current, True)):
+                m.cost = float(table[:, 1].sum())
     finally:
         blocks.unpersist()
     return current
@@ -260,14 +275,14 @@ def lloyd(df: DataFrame, models: Sequence[Model], steps: int,
 def given_start_models(df: DataFrame, specs: Sequence[tuple[str, Sequence[str], int]],
                        key: str = spec.KEY) -> list[Model]:
     """Starting models: for each (name, features, k), the first k distinct vectors."""
-    return [Model(name, tuple(features), first_distinct_vectors(df, features, k, key))
-            for name, features, k in specs]
+    starts = first_distinct_of_each(df, [(features, k) for _, features, k in specs], key)
+    return [Model(name, tuple(features), centres) for (name, features, _), centres in zip(specs, starts)]
 
 
 def fit_given_starts(df: DataFrame, specs: Sequence[tuple[str, Sequence[str], int]], steps: int,
-                     key: str = spec.KEY) -> list[Model]:
+                     key: str = spec.KEY, with_cost: bool = False) -> list[Model]:
     """Reproducible k-means for several (name, features, k) at once."""
-    return lloyd(df, given_start_models(df, specs, key), steps)
+    return lloyd(df, given_start_models(df, specs, key), steps, with_cost=with_cost)
 
 
 def cost_sweep_given_starts(df: DataFrame, features: Sequence[str], lower: int, upper: int, steps: int,
@@ -279,12 +294,12 @@ def cost_sweep_given_starts(df: DataFrame, features: Sequence[str], lower: int,
     """
     starts = first_distinct_vectors(df, features, upper, key)
     models = [Model(str(k), tuple(features), [list(c) for c in starts[:k]]) for k in range(lower, upper + 1)]
-    fitted = lloyd(df, models, steps)
-    return list(zip(range(lower, upper + 1), costs(df, fitted)))
+    fitted = lloyd(df, models, steps, with_cost=True)
+    return [(k, m.cost) for k, m in zip(range(lower, upper + 1), fitted)]
 
 
 def fit_mllib_many(df: DataFrame, specs: Sequence[tuple[str, Sequence[str], int]], seed: int = 1,
-                   concurrency: int = FIT_CONCURRENCY) -> list[Model]:
+                   concurrency: int = FIT_CONCURRENCY, with_cost: bool = False) -> list[Model]:
     """MLlib fits with a seed and default settings, several at once.
 
     MLlib chooses the starting centres of each fit (k-means||), from a few driver threads side by
@@ -308,11 +323,11 @@ def fit_mllib_many(df: DataFrame, specs: Sequence[tuple[str, Sequence[str], int]
         for column in vectors.values():
             column.unpersist()
     defaults = KMeans()
-    return lloyd(df, starts, defaults.getMaxIter(), tolerance=defaults.getTol())
+    return lloyd(df, starts, defaults.getMaxIter(), tolerance=defaults.getTol(), with_cost=with_cost)
 
 
 def cost_sweep_mllib(df: DataFrame, features: Sequence[str], lower: int, upper: int,
                      seed: int = 1) -> list[tuple[int, float]]:
     """MLlib k-means for every k in [lower, upper]; costs from the returned centres, in one pass."""
-    models = fit_mllib_many(df, [(str(k), features, k) for k in range(lower, upper + 1)], seed)
-    return list(zip(range(lower, upper + 1), costs(df, models)))
+    models = fit_mllib_many(df, [(str(k), features, k) for k in range(lower, upper + 1)], seed, with_cost=True)
+    return [(k, m.cost) for k, m in zip(range(lower, upper + 1), models)]

@@ -91,7 +91,7 @@ def z_expressions(scaler: feat.Scaler, features: tuple[str, ...]) -> list[Column
 
 @contextmanager
 def fitted_dimensions(filled: DataFrame, settings: SegmentationSettings,
-                      key: str = spec.KEY) -> Iterator[tuple[DataFrame, feat.Scaler, dict[str, km.Model]]]:
+                      key: str = spec.KEY, with_cost: bool = False) -> Iterator[tuple[DataFrame, feat.Scaler, dict[str, km.Model]]]:
     """Fit the scaler once over all features, then one k-means model per dimension.
 
     Gives the standardised rows too, which stay persisted within the context.
@@ -104,9 +104,9 @@ def fitted_dimensions(filled: DataFrame, settings: SegmentationSettings,
     try:
         dims = [(spec.dimension(name), k) for name, k in settings.k]
         if settings.fit == "mllib":
-            models = km.fit_mllib_many(rows, [(d.name, d.features, k) for d, k in dims], settings.seed)
+            models = km.fit_mllib_many(rows, [(d.name, d.features, k) for d, k in dims], settings.seed, with_cost=with_cost)
         else:
-            models = km.fit_given_starts(rows, [(d.name, d.features, k) for d, k in dims], settings.steps, key)
+            models = km.fit_given_starts(rows, [(d.name, d.features, k) for d, k in dims], settings.steps, key, with_cost)
         yield rows, scaler, {m.name: m for m in models}
     finally:
         rows.unpersist()
@@ -115,10 +115,8 @@ def fitted_dimensions(filled: DataFrame, settings: SegmentationSettings,
 def fit_dimensions(filled: DataFrame, settings: SegmentationSettings,
                    key: str = spec.KEY) -> tuple[feat.Scaler, dict[str, km.Model]]:
     """The scaler and the model of each dimension, with the cost of each fit."""
-    with fitted_dimensions(filled, settings, key) as (rows, scaler, models):
-        for m, cost in zip(models.values(), km.costs(rows, list(models.values()))):
-            m.cost = cost
-    return scaler, models
+    with fitted_dimensions(filled, settings, key, with_cost=True) as (_, scaler, models):
+        return scaler, models
 
 
 def label_in_place(rows: DataFrame, scaler: feat.Scaler, models: dict[str, km.Model]) -> DataFrame:

@@ -29,6 +29,28 @@ def test_steps_read_the_rows_once(spark, points):
     assert moved.centres != start.centres
 
 
+def test_starts_and_costs_of_all_models_come_from_one_pass_each(spark, points):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = points.mapInArrow(counted, "user_id long, x double, y double")
+    specs = [("xy", ("x", "y"), 5), ("y", ("y",), 7), ("x", ("x",), 3)]
+    fitted = km.fit_given_starts(rows, specs, 3, with_cost=True)
+    assert read.value == 2000  # the starting centres, then the packed vectors
+    assert [m.cost for m in fitted] == pytest.approx(km.costs(points, fitted))
+
+
+def test_starts_are_the_first_distinct_vectors_by_key_and_elements(spark):
+    rows = [(None, 0.0, 0.0), (7, 3.0, 1.0), (2, 5.0, 2.0), (2, 4.0, 9.0), (2, 5.0, 1.0), (3, 4.0, 9.0), (9, 8.0, 8.0)]
+    df = spark.createDataFrame(rows, "user_id long, x double, y double").repartition(3)
+    starts = km.given_start_models(df, [("xy", ("x", "y"), 4), ("y", ("y",), 9), ("yx", ("y", "x"), 2)])
+    assert [m.centres for m in starts] == [[[4.0, 9.0], [5.0, 1.0], [5.0, 2.0], [3.0, 1.0]], [[1.0], [2.0], [9.0], [8.0], [0.0]], [[1.0, 5.0], [2.0, 5.0]]]
+
+
 def test_a_model_of_some_columns_gets_its_own(points):
     """Models that use other columns, or the same ones in another order, are fitted as if they were alone."""
     models = [km.Model("xy", ("x", "y"), [[0.0, 5.0], [60.0, 50.0]]), km.Model("yx", ("y", "x"), [[5.0, 0.0], [50.0, 60.0]]),
