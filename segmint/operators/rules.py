@@ -7,12 +7,16 @@ right cluster. Each leaf is a rule: a lower and an upper limit for some of the f
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmint.operators.features import to_ml_vector
@@ -66,19 +70,33 @@ def cut_back(tree: Node, leaves: int) -> Node:
     return max(options(tree), key=lambda t: t.right_rows)  # of equally good ones the smallest
 
 
-def numbered_rules(tree: Node) -> tuple[Column, list[list[tuple[str, float | None, float | None]]]]:
-    """The number of the rule that a row meets, and the limits (feature, lower, upper) of each rule."""
+def rule_limits(tree: Node) -> list[list[tuple[str, float | None, float | None]]]:
+    """The limits (feature, lower, upper) of each rule, from the lowest leaf to the highest."""
     rules = []
 
-    def visit(node: Node, limits: Mapping[str, tuple[float | None, float | None]]) -> Column:
+    def visit(node: Node, limits: Mapping[str, tuple[float | None, float | None]]) -> None:
         if not node.feature:
             rules.append([(f, *limit) for f, limit in limits.items()])
-            return F.lit(len(rules) - 1)
+            return
         lower, upper = limits.get(node.feature, (None, None))
-        low = visit(node.low, {**limits, node.feature: (lower, node.threshold)})
-        return F.when(F.col(node.feature) <= node.threshold, low).otherwise(visit(node.high, {**limits, node.feature: (node.threshold, upper)}))
+        visit(node.low, {**limits, node.feature: (lower, node.threshold)})
+        visit(node.high, {**limits, node.feature: (node.threshold, upper)})
 
-    return visit(tree, {}), rules
+    visit(tree, {})
+    return rules
+
+
+def rules_met(tree: Node, values: Mapping[str, np.ndarray], rows: int) -> np.ndarray:
+    """For each of the rows, the number of the rule that it meets, in the order of `rule_limits`."""
+    numbers = itertools.count()
+
+    def visit(node: Node) -> np.ndarray | int:
+        if not node.feature:
+            return next(numbers)
+        low, high = visit(node.low), visit(node.high)
+        return np.where(values[node.feature] <= node.threshold, low, high)
+
+    return np.broadcast_to(visit(tree), rows)
 
 
 def describe_rules(rows: DataFrame, trees: Mapping[str, tuple[str, Node]]) -> DataFrame:
@@ -87,12 +105,23 @@ def describe_rules(rows: DataFrame, trees: Mapping[str, tuple[str, Node]]) -> Da
     `trees` has the label column and the tree of each dimension. `cluster` is the most frequent label of the rule's rows, on a
     tie the lowest, and `share` the part of them that has it.
     """
-    met, limits = [], []
-    for name, (label, tree) in trees.items():
-        number, rules = numbered_rules(tree)
-        met.append(F.struct(F.lit(name).alias("dimension"), number.alias("rule"), F.col(label).alias("cluster")))
-        limits += [(name, i, r) for i, r in enumerate(rules)]
-    counts = rows.select(F.inline(F.array(*met))).groupBy("dimension", "rule", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    limits = [(name, i, r) for name, (_, tree) in trees.items() for i, r in enumerate(rule_limits(tree))]
+    features = list(dict.fromkeys(f for _, _, r in limits for f, _, _ in r))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
+        for batch in batches:
+            values = {f: batch[f].to_numpy(zero_copy_only=False) for f in features}
+            for name, (label, tree) in trees.items():
+                pairs = (rules_met(tree, values, batch.num_rows).astype(np.int64) << 32) + batch[label].to_numpy(zero_copy_only=False)
+                for pair, n in zip(*np.unique(pairs, return_counts=True)):
+                    found[name, int(pair) >> 32, int(pair) & 0xFFFFFFFF] += int(n)
+        rows = [(*key, n) for key, n in found.items()]
+        yield pa.RecordBatch.from_pylist([dict(zip(counted.names, r)) for r in rows], counted)
+
+    counted = pa.schema([("dimension", pa.string()), ("rule", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64())])
+    counts = (rows.select(*features, *[label for label, _ in trees.values()]).mapInArrow(count, "dimension string, rule int, cluster int, n long")
+              .groupBy("dimension", "rule", "cluster").agg(F.sum("n").alias("n")))
     best = counts.groupBy("dimension", "rule").agg(F.max(F.struct("n", (-F.col("cluster")).alias("minus"))).alias("best"), F.sum("n").alias("rows"))
     conditions = rows.sparkSession.createDataFrame(limits, f"dimension string, rule int, conditions {CONDITIONS}")
     return best.join(conditions, ["dimension", "rule"]).select(
