@@ -18,6 +18,7 @@ needs no join and no shuffle of the rows. Steps and labels share one distance fu
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -305,22 +306,25 @@ def fit_mllib_many(df: DataFrame, specs: Sequence[tuple[str, Sequence[str], int]
     MLlib chooses the starting centres of each fit (k-means||), from a few driver threads side by
     side, which keeps the executors busy between one fit's small jobs. Its 20 iterations at most, until no centre of
     a fit moves by more than 1e-4, are then made for all fits in the same passes.
-    Fits of the same features share one cached column of vectors;
-    MLlib would cache a copy for each fit otherwise.
+
+    The block solver chooses the same starts as the row solver, but reads the rows once for them and keeps the vectors in
+    memory until they are found. Fits of the same features read one cached column of vectors; other fits read `df`
+    itself, a few times, so the caller persists it.
     """
-    vectors = {f: to_ml_vector(df.select(*f), f).select("features").persist(StorageLevel.MEMORY_AND_DISK)
-               for f in {tuple(features) for _, features, _ in specs}}
+    uses = Counter(tuple(features) for _, features, _ in specs)
+    vectors = {f: to_ml_vector(df.select(*f), f).select("features") for f in uses}
+    shared = [vectors[f].persist(StorageLevel.MEMORY_AND_DISK) for f, n in uses.items() if n > 1]
 
     def fit(item):
         name, features, k = item
-        model = KMeans(k=k, seed=seed, maxIter=0).fit(vectors[tuple(features)])
+        model = KMeans(k=k, seed=seed, maxIter=0, solver="block").fit(vectors[tuple(features)])
         return Model(name, tuple(features), [[float(v) for v in c] for c in model.clusterCenters()])
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             starts = list(pool.map(fit, specs))
     finally:
-        for column in vectors.values():
+        for column in shared:
             column.unpersist()
     defaults = KMeans()
     return lloyd(df, starts, defaults.getMaxIter(), tolerance=defaults.getTol(), with_cost=with_cost)

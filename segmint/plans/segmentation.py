@@ -104,7 +104,8 @@ def fitted_dimensions(filled: DataFrame, settings: SegmentationSettings,
     try:
         dims = [(spec.dimension(name), k) for name, k in settings.k]
         if settings.fit == "mllib":
-            models = km.fit_mllib_many(rows, [(d.name, d.features, k) for d, k in dims], settings.seed, with_cost=with_cost)
+            # One by one, so that MLlib keeps the vectors of one dimension at a time.
+            models = km.fit_mllib_many(rows, [(d.name, d.features, k) for d, k in dims], settings.seed, concurrency=1, with_cost=with_cost)
         else:
             models = km.fit_given_starts(rows, [(d.name, d.features, k) for d, k in dims], settings.steps, key, with_cost)
         yield rows, scaler, {m.name: m for m in models}

@@ -72,3 +72,17 @@ def test_seeded_fits_share_their_steps(points, monkeypatch):
     for m in fitted:
         for found, wanted in zip(m.centres, KMeans(k=m.k, seed=1).fit(vectors).clusterCenters(), strict=True):
             assert found == pytest.approx(list(wanted))
+
+
+def test_seeded_starts_keep_their_vectors_in_memory(points, monkeypatch):
+    """MLlib's block solver does so while it looks for starts; the row solver decodes every vector anew in each pass."""
+    solvers = []
+
+    class Recorded(KMeans):
+        def fit(self, dataset, params=None):
+            solvers.append(self.getSolver())
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(km, "KMeans", Recorded)
+    km.fit_mllib_many(points.persist(), [("3", ("x", "y"), 3), ("2", ("x",), 2)], seed=1)
+    assert solvers == ["block", "block"]
