@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from segmint import spec
@@ -39,11 +39,14 @@ def current_labels(labels: DataFrame, key: str = spec.KEY, time_col: str = "labe
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Keys holding at least `share` of the rows (at most 1 / share of them)."""
-    threshold = max(1, math.ceil(df.count() * share))
-    rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-            .where(F.col("count") >= threshold).select(key).collect())
-    return [r[key] for r in rows]
+    """Keys holding at least `share` of the rows (at most 1 / share of them); NULL counts as a key.
+
+    The number of rows is summed from the counts as they pass, so the rows are read once.
+    """
+    seen = Observation()
+    counts = df.groupBy(key).count().observe(seen, F.sum("count").alias("rows"))
+    most = counts.orderBy(F.desc("count")).limit(math.ceil(1 / share)).collect()
+    return [r[key] for r in most if r["count"] >= seen.get["rows"] * share]
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
@@ -54,21 +57,20 @@ def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner
     joined against a broadcast of `small`'s rows for those keys (at most
     1 / share rows); all other rows take the ordinary shuffle join, with
     adaptive skew handling as a second line of defence. Rows without a key match
-    nothing, so they never enter a join.
+    nothing: they drop out early or, if they are many, stay out of the shuffle too.
     """
     if how not in ("inner", "left", "left_anti", "left_semi"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(big, key, share)
-    keyed = big.where(F.col(key).isNotNull())
-    if hot:
-        is_hot = F.col(key).isin(hot)
-        joined = (keyed.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-                  .unionByName(keyed.where(~is_hot).join(small.where(~is_hot), key, how)))
-    else:
-        joined = keyed.join(small, key, how)
     if how in ("inner", "left_semi"):
-        return joined
-    return joined.unionByName(big.where(F.col(key).isNull()), allowMissingColumns=True)
+        big = big.where(F.col(key).isNotNull())
+    hot = hot_keys(big, key, share)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isNotNull() & F.col(key).isin([k for k in hot if k is not None])
+    if None in hot:
+        is_hot = is_hot | F.col(key).isNull()
+    return (big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
+            .unionByName(big.where(~is_hot).join(small.where(~is_hot), key, how)))
 
 
 def attach_labels(rows: DataFrame, labels: DataFrame, key: str = spec.KEY) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -42,21 +42,33 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- monthly trend
 
 
-def monthly_versions(extract: DataFrame, updates: DataFrame, months: list, key: str = spec.KEY) -> DataFrame:
-    """KPI rows with the months `since` to `until` (exclusive) in which they are current, counted from 1.
+def monthly_winners(updates: DataFrame, key: str = spec.KEY) -> DataFrame:
+    """The last update of each key in every `month` that it has one in, with the key's `first` and the `following` such month."""
+    dated = updates.where(F.col(key).isNotNull()).withColumn("month", utc_month("measured_at"))
+    best = winning_updates(dated.withColumn("who", F.struct(key, "month")), spec.REQUIRED_COLUMNS, "who")
+    history = Window.partitionBy(key).orderBy("month")
+    return (best.select(*spec.REQUIRED_COLUMNS, "who.month")
+            .withColumns({"first": F.min("month").over(history), "following": F.lead("month").over(history)}))
 
-    Month 0 is the extract without updates. A row of the extract is current until its key's first
-    update, and an update until the key's next month with one. Late messages count where they were measured.
+
+def month_number(month: str, months: list) -> Column:
+    return F.array_position(F.array(*[F.lit(m) for m in months]), F.col(month)).cast("int")
+
+
+def updated_versions(winners: DataFrame, months: list) -> DataFrame:
+    """Updates with the months `since` to `until` (exclusive) in which they are current, counted from 1.
+
+    An update is current until its key's next month with one. Late messages count where they were measured.
     """
-    number = F.array_position(F.array(*[F.lit(m) for m in months]), utc_month("measured_at")).cast("int")
-    dated = updates.where(F.col(key).isNotNull()).withColumn("since", number)
-    best = winning_updates(dated.withColumn("who", F.struct(key, "since")), spec.REQUIRED_COLUMNS, "who")
-    winners = best.select(*spec.REQUIRED_COLUMNS, "who.since")
-    following = F.lead("since").over(Window.partitionBy(key).orderBy("since"))
-    winners = winners.withColumn("until", F.coalesce(following, F.lit(len(months) + 1)))
-    first = dated.groupBy(key).agg(F.min("since").alias("until"))
-    kept = skew_safe_join(extract, first, key, "left")
-    return winners.unionByName(kept.select(*spec.REQUIRED_COLUMNS, F.lit(0).alias("since"), F.coalesce("until", F.lit(len(months) + 1)).alias("until")))
+    until = F.coalesce(month_number("following", months), F.lit(len(months) + 1))
+    return winners.select(*spec.REQUIRED_COLUMNS, month_number("month", months).alias("since"), until.alias("until"))
+
+
+def original_versions(extract: DataFrame, winners: DataFrame, months: list, key: str = spec.KEY) -> DataFrame:
+    """Rows of the extract, current from month 0, which has no updates, until their key's first update."""
+    first = winners.where("month = first").select(key, month_number("first", months).alias("until"))
+    until = F.coalesce("until", F.lit(len(months) + 1))
+    return skew_safe_join(extract, first, key, "left").select(*spec.REQUIRED_COLUMNS, F.lit(0).alias("since"), until.alias("until"))
 
 
 def segment_trend(extract: DataFrame, updates: DataFrame, model: dict[str, DimensionModel], key: str = spec.KEY) -> DataFrame:
@@ -65,12 +77,15 @@ def segment_trend(extract: DataFrame, updates: DataFrame, model: dict[str, Dimen
     Each version of a row is labelled once, except where a missing value takes the mean, which differs by month.
     """
     spark = extract.sparkSession
-    months = [r["month"] for r in updates.where(F.col(key).isNotNull()).select(utc_month("measured_at").alias("month")).distinct().orderBy("month").collect()]
     schema = "month date, dimension string, cluster int, subscribers long, change long"
-    if not months:
-        return spark.createDataFrame([], schema)
-    versions = monthly_versions(extract, updates, months, key).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = monthly_winners(updates, key).persist(StorageLevel.MEMORY_AND_DISK)
+    originals = None
     try:
+        months = [r["month"] for r in winners.select("month").distinct().orderBy("month").collect()]
+        if not months:
+            return spark.createDataFrame([], schema)
+        originals = original_versions(extract, winners, months, key).persist(StorageLevel.MEMORY_AND_DISK)
+        versions = updated_versions(winners, months).unionByName(originals)
         each = F.sequence("since", F.col("until") - 1)
         states = prep.fit_imputers(versions.withColumn("number", F.explode(each)), "number")
         types = {f.name: f.dataType for f in versions.schema.fields}
@@ -86,7 +101,9 @@ def segment_trend(extract: DataFrame, updates: DataFrame, model: dict[str, Dimen
         numbers = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["since"], s["until"] - 1))))
         counts = covered.select("dimension", "cluster", F.explode(numbers).alias("number")).groupBy("number", "dimension", "cluster").count().collect()
     finally:
-        versions.unpersist()
+        winners.unpersist()
+        if originals is not None:
+            originals.unpersist()
     found = {(r["number"], r["dimension"], r["cluster"]): r["count"] for r in counts}
     table = [(month, d.name, c, found.get((i, d.name, c), 0), found.get((i, d.name, c), 0) - found.get((i - 1, d.name, c), 0))
              for i, month in enumerate(months, 1) for d in spec.CLUSTERED_DIMENSIONS for c in model[d.name].clusters]

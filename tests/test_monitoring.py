@@ -66,6 +66,19 @@ def test_trend_counts_the_snapshot_of_each_month(spark, scale):
         before = counts
 
 
+def test_trend_reads_the_updates_once(spark, small_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    updates, model = read_table(spark, small_dir, "kpi_updates"), read_model(spark, small_dir)
+    found = monitoring.segment_trend(read_table(spark, small_dir, "subscriber_kpis"), updates.mapInArrow(counted, updates.schema), model)
+    assert found.count() and read.value == updates.count()
+
+
 def test_previous_rows_cross_days(spark):
     start = datetime.datetime(2026, 10, 1)
     rows = [(key, start + datetime.timedelta(hours=h), i) for i, (key, h) in enumerate([(1, 0), (1, 5), (1, 6), (1, 30), (1, 80), (1, 81), (2, 3), (2, 100)])]

@@ -77,6 +77,28 @@ def test_skew_safe_join_splits_hot_key(spark):
     assert anti.count() == big.where("user_id <> 42").count()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
+@pytest.mark.parametrize("keys", ["nullif(id % 9, 0)", "if(id % 50 = 0, null, id)", "if(id % 3 = 0, null, id)", "if(id % 3 = 0, 42, nullif(id, 1))", "id"])
+def test_skew_safe_join_equals_a_plain_join_and_reads_its_rows_at_most_three_times(spark, keys, how):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(600).selectExpr(f"{keys} as user_id", "id as v")
+    small = spark.range(0, 600, 2).selectExpr("id as user_id", "id * 2 as w").unionByName(spark.sql("select null as user_id, 0 as w"))
+    found = lab.skew_safe_join(rows.mapInArrow(counted, "user_id long, v long"), small, "user_id", how, share=0.1)
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.join(small, "user_id", how).collect()))
+    assert read.value <= 1800  # to count the keys, then frequent keys and the others
+
+
+def test_skew_safe_join_of_an_empty_table(spark):
+    rows = spark.createDataFrame([], "user_id long, v long")
+    assert lab.skew_safe_join(rows, spark.range(3).withColumnRenamed("id", "user_id"), "user_id", "left").count() == 0
+
+
 def test_repeated_keys_are_not_multiplied(spark):
     rows = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, 3.0), (None, 4.0)], "user_id bigint, x double")
     labels = spark.createDataFrame([(1, 5), (2, 6)], "user_id bigint, cluster_cpx int")
