@@ -71,6 +71,19 @@ def original_versions(extract: DataFrame, winners: DataFrame, months: list, key:
     return skew_safe_join(extract, first, key, "left").select(*spec.REQUIRED_COLUMNS, F.lit(0).alias("since"), until.alias("until"))
 
 
+def subscribers_by_month(labelled: DataFrame, last: int, key: str = spec.KEY) -> DataFrame:
+    """(dimension, cluster, month_0, ..., month_`last`): keys with a row of that label that is current in the month.
+
+    A key has one flag for each month, so one with many rows shrinks to few before the shuffle.
+    A row without a time takes its key out of its segments.
+    """
+    months = {f"month_{i}": (F.col("since") <= i) & (F.col("until") > i) for i in range(last + 1)}
+    pairs = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.col(d.label).alias("cluster")) for d in spec.CLUSTERED_DIMENSIONS])
+    covered = (labelled.select(key, "since", "until", F.inline(pairs)).groupBy(key, "dimension", "cluster")
+               .agg(F.bool_and(F.col("since").isNotNull()).alias("timed"), *[F.bool_or(current).alias(m) for m, current in months.items()]))
+    return covered.where("timed").groupBy("dimension", "cluster").agg(*[F.count_if(m).alias(m) for m in months])
+
+
 def segment_trend(extract: DataFrame, updates: DataFrame, model: dict[str, DimensionModel], key: str = spec.KEY) -> DataFrame:
     """(month, dimension, cluster, subscribers, change) for every month with updates and every cluster of the model.
 
@@ -94,17 +107,12 @@ def segment_trend(extract: DataFrame, updates: DataFrame, model: dict[str, Dimen
         spans = F.when(unsure, F.transform(each, lambda m: F.struct(m.alias("since"), (m + 1).alias("until")))).otherwise(F.array(F.struct("since", "until")))
         rows = versions.withColumn("span", F.explode(spans)).withColumns({"since": F.col("span.since"), "until": F.col("span.until")})
         labelled = score(prep.prepare_kpis(rows, prep.ImputationMeans({}, fills), carry=["since", "until"]), model, keep=[key, "since", "until"], key=key)
-        pairs = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.col(d.label).alias("cluster")) for d in spec.CLUSTERED_DIMENSIONS])
-        # A key with many rows has few different spans, so it shrinks before the shuffle.
-        covered = (labelled.select(key, "since", "until", F.inline(pairs)).groupBy(key, "dimension", "cluster")
-                   .agg(F.collect_set(F.struct("since", "until")).alias("spans")))
-        numbers = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["since"], s["until"] - 1))))
-        counts = covered.select("dimension", "cluster", F.explode(numbers).alias("number")).groupBy("number", "dimension", "cluster").count().collect()
+        counts = subscribers_by_month(labelled, len(months), key).collect()
     finally:
         winners.unpersist()
         if originals is not None:
             originals.unpersist()
-    found = {(r["number"], r["dimension"], r["cluster"]): r["count"] for r in counts}
+    found = {(i, r["dimension"], r["cluster"]): r[f"month_{i}"] for r in counts for i in range(len(months) + 1)}
     table = [(month, d.name, c, found.get((i, d.name, c), 0), found.get((i, d.name, c), 0) - found.get((i - 1, d.name, c), 0))
              for i, month in enumerate(months, 1) for d in spec.CLUSTERED_DIMENSIONS for c in model[d.name].clusters]
     return spark.createDataFrame(table, schema)

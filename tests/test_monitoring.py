@@ -79,6 +79,15 @@ def test_trend_reads_the_updates_once(spark, small_dir):
     assert found.count() and read.value == updates.count()
 
 
+def test_subscribers_count_once_in_each_month_of_their_segment(spark):
+    rows = [(1, 0, 2, 5), (1, 0, 2, 5), (1, 1, 3, 5), (1, 0, 1, 6), (2, 0, 1, 5), (2, 2, 4, 5), (3, 0, 4, 5), (3, None, 2, 5), (4, 1, 2, 6), (4, 3, 4, None)]
+    labelled = spark.createDataFrame(rows, f"user_id int, since int, until int, {spec.LABELS[0]} int").withColumns({c: F.lit(0) for c in spec.LABELS[1:]})
+    found = monitoring.subscribers_by_month(labelled.repartition(3), 3)
+    assert {r.cluster: r[2:] for r in found.collect() if r.dimension == "cpx"} == {5: (2, 1, 2, 1), 6: (1, 1, 0, 0), None: (0, 0, 0, 1)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan  # these sort the rows of all subscribers
+
+
 def test_previous_rows_cross_days(spark):
     start = datetime.datetime(2026, 10, 1)
     rows = [(key, start + datetime.timedelta(hours=h), i) for i, (key, h) in enumerate([(1, 0), (1, 5), (1, 6), (1, 30), (1, 80), (1, 81), (2, 3), (2, 100)])]
