@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,16 +60,15 @@ def summary_stats(df: DataFrame, columns: Sequence[str] | None = None, accuracy:
 
 
 def summary_stats_exact(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """As `summary_stats`, with exact quartiles: the smallest v with at least q n values <= v."""
+    """As `summary_stats`, with exact quartiles: the smallest v with at least q n values <= v.
+
+    The rows are read several times, so the caller persists what is expensive to read or recompute.
+    """
     columns = list(columns or df.columns)
     values = df.select(*[_present(df, c).cast("double").alias(c) for c in columns])
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        moments = values.agg(*_moment_aggs(values, columns)).first().asDict()
-        quartiles = exact_quantiles(values, columns, QUARTILES,
-                                    counts={c: moments[f"count__{c}"] for c in columns})
-    finally:
-        values.unpersist()
+    moments = values.agg(*_moment_aggs(values, columns)).first().asDict()
+    quartiles = exact_quantiles(values, columns, QUARTILES,
+                                known={c: tuple(moments[f"{s}__{c}"] for s in ("count", "min", "max")) for c in columns})
     spark = df.sparkSession
     one = spark.range(1).select(
         *[F.lit(v).cast("double").alias(k) for k, v in moments.items()],

@@ -7,6 +7,7 @@ tests compare the two.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from segmint import spec
@@ -86,8 +87,15 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_stats_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary report of the selected columns before the log, exact quartiles."""
-    return reports.summary_stats_exact(selected(kpis(spark, data_dir)))
+    """Summary report of the selected columns before the log, exact quartiles.
+
+    The extract is read once: the means that fill gaps and all passes of the report use the same stored rows.
+    """
+    rows = kpis(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return reports.summary_stats_exact(selected(rows))
+    finally:
+        rows.unpersist()
 
 
 # ---------------------------------------------------------------- reference SQL

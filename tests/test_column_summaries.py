@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from segmint.operators import reports
+from segmint.operators.quantiles import exact_quantiles
+from segmint.plans import preparation
 
 
 def test_quartiles_of_many_parts_stay_within_the_rank_error(spark):
@@ -54,3 +56,39 @@ def test_each_column_is_read_in_one_pass(spark):
 
     reports.summary_stats(spark.range(1000).mapInArrow(counted, "id long")).collect()
     assert read.value == 1000
+
+
+def test_exact_summary_reads_the_extract_once(spark, small_dir, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = preparation.kpis(spark, small_dir)
+    monkeypatch.setattr(preparation, "kpis", lambda *_: rows.mapInArrow(counted, rows.schema))
+    assert preparation.summary_stats_exact(spark, small_dir).count() == 8
+    assert read.value == rows.count()
+
+
+def test_exact_quantiles_narrow_their_ranges_in_few_passes(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    x = np.concatenate([np.random.default_rng(3).lognormal(3, 2, 4000), -np.random.default_rng(4).random(500), np.zeros(1500)])
+    rows = spark.createDataFrame([(float(v), float(v > 9), 7.0) for v in x], "x double, flag double, same double").repartition(3)
+    found = exact_quantiles(rows.mapInArrow(counted, rows.schema), rows.columns, [0.1, 0.5, 0.9])
+    assert found == {(c, q): float(np.sort(v)[math.ceil(q * 6000) - 1]) for c, v in (("x", x), ("flag", x > 9), ("same", x * 0 + 7)) for q in (0.1, 0.5, 0.9)}
+    assert read.value <= 5 * 6000  # one pass for the extremes
+
+
+@pytest.mark.parametrize("values", [[math.inf, -math.inf, 0.0, -0.0, 5e-324, -5e-324, 1.7e308, None], [-0.0, 0.0], [1.0, 1.0000000000000002], [None, None], []])
+def test_exact_quantiles_of_extreme_values(spark, values):
+    rows = spark.createDataFrame([(v,) for v in values], "x double").repartition(2)
+    there = sorted(v for v in values if v is not None)
+    assert exact_quantiles(rows, ["x"], [0.0, 0.3, 0.5, 1.0]) == {("x", q): there[max(1, math.ceil(q * len(there))) - 1] if there else None for q in (0.0, 0.3, 0.5, 1.0)}
