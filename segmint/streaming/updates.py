@@ -37,7 +37,7 @@ from segmint.sources.tables import read_table, table_path
 
 # Part of every default stream folder: a change to a query's plan takes a new
 # number, so a restart never resumes from a checkpoint of a different plan.
-PLAN_VERSION = 3
+PLAN_VERSION = 4
 # A waiting feed is read in at most this many micro-batches, however many files it has.
 BACKLOG_BATCHES = 4
 # Micro-batches between two merges of the snapshot's base table.
@@ -75,13 +75,13 @@ def scored_updates(spark: SparkSession, data_dir: str, updates: DataFrame, carry
     """Distinct keyed messages, prepared with the extract's means and labelled by the saved model.
 
     A message counts however late it arrives, so the ids of all messages are kept as
-    state; for long feeds use the RocksDB state store.
+    state; for long feeds use the RocksDB state store. Messages are labelled where they are
+    read, so only `carry`, the key and the labels go through the shuffle that finds redelivered ones.
     """
     state = prep.fit_imputer(read_table(spark, data_dir, "subscriber_kpis").select(*spec.REQUIRED_COLUMNS))
     model = read_model(spark, data_dir)
-    distinct = (updates.where(F.col(spec.KEY).isNotNull())
-                .dropDuplicates(["update_id"]))
-    return score(prep.prepare_kpis(distinct, state, carry), model, keep=[carry[0], spec.KEY, *carry[1:]])
+    keyed = updates.where(F.col(spec.KEY).isNotNull())
+    return score(prep.prepare_kpis(keyed, state, carry), model, keep=[carry[0], spec.KEY, *carry[1:]]).dropDuplicates(["update_id"])
 
 
 def stream_score_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

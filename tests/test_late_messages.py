@@ -6,10 +6,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from segmint import spec
+from segmint.operators import prepare as prep
 from segmint.operators.quality import input_check
 from segmint.plans import segmentation
+from segmint.plans.scoring import read_model, score
 from segmint.streaming import updates as streams
 
 
@@ -36,6 +39,20 @@ def test_no_message_is_too_late(spark, split_feed, tmp_path):
         assert scored.count() == scored.select("update_id").distinct().count() == messages
 
 
+def test_messages_are_labelled_before_the_shuffle_that_finds_repeated_ones(spark, small_dir):
+    feed = spark.read.parquet(f"{small_dir}/kpi_updates.parquet").dropDuplicates(["update_id"])
+    # Made up for the test: redelivered messages, one without a key and one without any value.
+    kpis = [c for c in spec.REQUIRED_COLUMNS if c != spec.KEY]
+    empty = feed.limit(1).withColumns({"update_id": F.lit(-1).cast("long"), spec.KEY: F.lit(5).cast("long"), **{c: F.lit(None).cast(feed.schema[c].dataType) for c in kpis}})
+    feed = feed.unionByName(empty).unionByName(empty.withColumns({"update_id": F.lit(-2).cast("long"), spec.KEY: F.lit(None).cast("long")}))
+    found = streams.scored_updates(spark, small_dir, feed.unionByName(feed.where("update_id % 3 = 0 or update_id < 0")).repartition(4))
+    means = prep.fit_imputer(spark.read.parquet(f"{small_dir}/subscriber_kpis.parquet").select(*spec.REQUIRED_COLUMNS))
+    once = score(prep.prepare_kpis(feed, means, ["update_id", "measured_at"]), read_model(spark, small_dir), keep=["update_id", spec.KEY, "measured_at"])
+    assert sorted(map(str, found.collect())) == sorted(map(str, once.collect()))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("MapInArrow")  # from the top down
+
+
 def test_empty_extract_has_no_rows(spark, small_dir):
     row = input_check(spark.read.parquet(f"{small_dir}/subscriber_kpis.parquet").limit(0)).first()
     assert (row.rows, row.repeated_rows, row.null_keys) == (0, 0, 0)
